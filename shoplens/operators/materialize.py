@@ -25,9 +25,13 @@ def checkpoint_dir(spark) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute df once and return a DataFrame that reads the stored result."""
-    if checkpoint_dir(df.sparkSession):
+def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
+    """Compute df once and return a DataFrame that reads the stored result.
+
+    ``reliable=False`` only persists, for small intermediate results (such
+    as histograms) that are cheaper to recompute than to write out.
+    """
+    if reliable and checkpoint_dir(df.sparkSession):
         cached = df.persist(StorageLevel.MEMORY_AND_DISK)
         stored = cached.checkpoint(eager=True)
         cached.unpersist()
@@ -35,3 +39,17 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def work_folder(spark, name: str) -> str:
+    """A new folder for one run's outputs and state, inside the session's checkpoint folder.
+
+    The checkpoint folder is the shared storage the cluster names for
+    lineage cuts, so every executor can reach what a job writes here.
+    """
+    import uuid
+
+    root = checkpoint_dir(spark)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and state")
+    return f"{root.rstrip('/')}/shoplens/{name}-{uuid.uuid4().hex}"

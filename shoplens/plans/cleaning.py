@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +85,7 @@ def _stage_histogram(grouped: DataFrame) -> DataFrame:
 
 def cleaning_stats(grouped: DataFrame) -> CleaningStats:
     """Row counts through each stage, the shipping-days median and the margin cap."""
-    hist = materialize(_stage_histogram(grouped))
+    hist = materialize(_stage_histogram(grouped), reliable=False)
     totals = {r["m"]: r for r in hist.groupBy("m").agg(
         F.sum("w").alias("w"), F.sum(F.when(F.col("v").isNotNull(), F.col("w"))).alias("nn")).collect()}
 
@@ -131,8 +132,18 @@ def apply_cleaning(kept: DataFrame, stats: CleaningStats) -> DataFrame:
     )
 
 
+def deduplicated(fact: DataFrame) -> DataFrame:
+    """Distinct fact rows with their copy counts, kept in the session cache.
+
+    The statistics pass and the cleaned output both read it, and every
+    report built on the cleaned fact in the same session reuses it, so the
+    join and the whole-row dedup shuffle run once.
+    """
+    return count_copies(fact).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def clean_with_stats(fact: DataFrame) -> tuple[DataFrame, CleaningStats]:
-    grouped = count_copies(fact)
+    grouped = deduplicated(fact)
     stats = cleaning_stats(grouped)
     kept = grouped.where(keep_condition()).drop("_copies")
     return apply_cleaning(kept, stats), stats
@@ -151,7 +162,7 @@ def rejected_sales_lines(fact: DataFrame) -> DataFrame:
     non-positive quantity is ``invalid_quantity``.  With the cleaned fact,
     these rows account for every input row.
     """
-    grouped = count_copies(fact)
+    grouped = deduplicated(fact)
     extra = repeat_rows(grouped.withColumn("_copies", F.col("_copies") - 1), "_copies")
     duplicates = extra.withColumn("reject_reason", F.lit("duplicate"))
     revenue_bad = F.coalesce(F.col("revenue") < 0, F.lit(True))
@@ -164,7 +175,7 @@ def rejected_sales_lines(fact: DataFrame) -> DataFrame:
 
 def cleaning_statistics(spark: SparkSession, fact: DataFrame) -> DataFrame:
     """One row: rows in, after dedup and kept; the shipping-days median and the margin cap."""
-    return cleaning_stats(count_copies(fact)).to_frame(spark)
+    return cleaning_stats(deduplicated(fact)).to_frame(spark)
 
 
 def standardized_labels(customers: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import CALENDAR_END, CALENDAR_START, as_date
 from shoplens.functions.money import growth_pct, safe_ratio
 from shoplens.operators.materialize import materialize
-from shoplens.plans.measures import in_calendar, period_grid, period_totals, with_prior_year
+from shoplens.operators.materialize import materialize
+from shoplens.plans.measures import in_calendar, period_grid, period_totals, with_prior_year, yoy
 from shoplens.plans.model import Slicers, slice_rows
 
 
@@ -121,7 +122,6 @@ def margin_by_category(fact: DataFrame) -> DataFrame:
     grouped = fact.groupBy("category").agg(F.sum("revenue").alias("revenue"),
                                            F.sum("profit").alias("profit"))
     with_margin = grouped.withColumn("margin_pct", safe_ratio("profit", "revenue", 100.0))
-    from pyspark.sql import Window
     rank = F.rank().over(Window.orderBy(F.col("margin_pct").desc()))
     return with_margin.withColumn("margin_rank", rank.cast("int"))
 
@@ -179,8 +179,6 @@ def category_profit_yoy(fact: DataFrame, start=CALENDAR_START, end=CALENDAR_END)
 
 
 def yearly_comparison(fact: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
-    from shoplens.operators.materialize import materialize
-from shoplens.plans.measures import yoy
     return yoy(fact, "year", start, end)
 
 

@@ -33,7 +33,7 @@ def _label(bin_col: Column, labels: list[str]) -> Column:
 
 def value_quartile(df: DataFrame, column: str) -> Column:
     """Quartile bin 1-4 of a column by minimum rank among its non-null values; null stays null."""
-    hist = materialize(histogram(df, column))
+    hist = materialize(histogram(df, column), reliable=False)
     n = hist.agg(F.sum("w")).first()[0] or 0
     edges = quartile_edges(hist, int(n))
     hist.unpersist()

@@ -1,10 +1,15 @@
 """Text standardisation for enum-like labels.
 
 Labels arrive with padding, tabs and mixed case.  Standardising strips
-surrounding Unicode white space and then upper-cases every letter that
+surrounding Unicode white space and then capitalises every letter that
 starts the text or follows a non-letter, lower-casing the other letters:
 ``children's shoes`` becomes ``Children'S Shoes`` and ``4k`` becomes ``4K``.
-Everything stays a JVM expression so it runs inside whole-stage codegen.
+
+Spark's ``initcap`` capitalises only after a space, so a marker and a
+space are inserted after every non-letter, ``initcap`` runs, and the
+inserted pairs are removed again.  Every step is a built-in expression
+that runs inside whole-stage codegen.  Letters with a separate title
+case (such as the digraph dz) take that form, as ``initcap`` does.
 """
 
 from __future__ import annotations
@@ -14,8 +19,8 @@ from pyspark.sql import functions as F
 
 # Leading or trailing Unicode white space.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
-# Zero-width split points: a letter preceded by a non-letter.
-_WORD_START = r"(?<=\P{L})(?=\p{L})"
+# A private-use character that never occurs in labels, followed by a space.
+_MARK = " "
 
 
 def strip_space(c) -> Column:
@@ -24,9 +29,6 @@ def strip_space(c) -> Column:
 
 
 def title_case(c) -> Column:
-    """Strip, then capitalise each run that starts with a letter after a non-letter."""
-    pieces = F.split(strip_space(c), _WORD_START)
-    return F.array_join(
-        F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)),
-                                               F.lower(F.substring(p, 2, 1 << 30)))),
-        "")
+    """Strip, then capitalise each letter at the start or after a non-letter; lower-case the rest."""
+    marked = F.regexp_replace(strip_space(c), r"(\P{L})", "$1" + _MARK)
+    return F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))

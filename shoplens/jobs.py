@@ -67,16 +67,20 @@ def rfm_base_gross(spark: SparkSession, path: str) -> DataFrame:
 
 # -- cleaning ----------------------------------------------------------------------------
 
+def _distinct_fact(spark: SparkSession, path: str) -> DataFrame:
+    return sales.distinct_sales_fact(_tables(spark, path))
+
+
 def clean_fact(spark: SparkSession, path: str) -> DataFrame:
-    return cleaning.clean_sales_fact(build_sales_fact(spark, path))
+    return cleaning.clean_sales_fact(_distinct_fact(spark, path))
 
 
 def rejected_sales_lines(spark: SparkSession, path: str) -> DataFrame:
-    return cleaning.rejected_sales_lines(build_sales_fact(spark, path))
+    return cleaning.rejected_sales_lines(_distinct_fact(spark, path))
 
 
 def cleaning_statistics(spark: SparkSession, path: str) -> DataFrame:
-    return cleaning.cleaning_statistics(spark, build_sales_fact(spark, path))
+    return cleaning.cleaning_statistics(spark, _distinct_fact(spark, path))
 
 
 def standardized_labels(spark: SparkSession, path: str) -> DataFrame:
@@ -335,7 +339,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, path: str) -> DataFr
 
 def approx_cleaning_statistics(spark: SparkSession, path: str) -> DataFrame:
     from shoplens.plans.approx import approx_cleaning_statistics as approx
-    return approx(build_sales_fact(spark, path))
+    return approx(_distinct_fact(spark, path))
 
 
 def approx_clv_tiers(spark: SparkSession, path: str) -> DataFrame:

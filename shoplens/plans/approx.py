@@ -43,7 +43,7 @@ def approx_distinct_customers_by_month(orders: DataFrame, items: DataFrame, rsd:
 
 def approx_cleaning_statistics(fact: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Exact stage row counts with sketch-based shipping-days median and margin cap, in one pass."""
-    grouped = count_copies(fact)
+    grouped = fact if "_copies" in fact.columns else count_copies(fact)
     kept = keep_condition()
     return grouped.agg(
         F.sum("_copies").cast("bigint").alias("rows_in"),

@@ -133,13 +133,16 @@ def apply_cleaning(kept: DataFrame, stats: CleaningStats) -> DataFrame:
 
 
 def deduplicated(fact: DataFrame) -> DataFrame:
-    """Distinct fact rows with their copy counts, kept in the session cache.
+    """Distinct rows of a sales fact with their copy counts, kept in the session cache.
 
-    The statistics pass and the cleaned output both read it, and every
-    report built on the cleaned fact in the same session reuses it, so the
-    join and the whole-row dedup shuffle run once.
+    ``fact`` is either raw sales-fact rows, deduplicated here by a
+    whole-row aggregate, or already distinct rows carrying ``_copies``
+    (see ``sales.distinct_sales_fact``).  The statistics pass and the
+    cleaned output both read the result, and every report built on the
+    cleaned fact in the same session reuses it.
     """
-    return count_copies(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    grouped = fact if "_copies" in fact.columns else count_copies(fact)
+    return grouped.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def clean_with_stats(fact: DataFrame) -> tuple[DataFrame, CleaningStats]:
@@ -150,7 +153,7 @@ def clean_with_stats(fact: DataFrame) -> tuple[DataFrame, CleaningStats]:
 
 
 def clean_sales_fact(fact: DataFrame) -> DataFrame:
-    """The cleaned report fact from raw sales-fact rows."""
+    """The cleaned report fact from sales-fact rows (raw, or distinct with ``_copies``)."""
     return clean_with_stats(fact)[0]
 
 

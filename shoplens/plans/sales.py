@@ -57,15 +57,9 @@ def joined_lines(t: Tables, with_returns: bool = True) -> DataFrame:
     return joined.join(t.products.select(*PRODUCT_ATTRS), "product_id")
 
 
-def sales_fact(t: Tables) -> DataFrame:
-    """The raw sales fact: one row per joined order line (and per matching return).
-
-    Calendar parts come from order_date, shipping_days is ship_date minus
-    order_date, money columns are rounded per line, the line margin divides
-    by cost, and order_status says whether a return matched.
-    """
-    j = joined_lines(t)
-    return j.select(
+def fact_columns() -> list:
+    """The sales-fact columns from joined lines carrying a ``_returned`` flag."""
+    return [
         "order_id", "order_date", "ship_date", "ship_mode", "region",
         F.year("order_date").alias("order_year"),
         F.month("order_date").alias("order_month"),
@@ -83,7 +77,46 @@ def sales_fact(t: Tables) -> DataFrame:
         r2(gain()).alias("profit"),
         ratio_r2(unit_net() - F.col("cost_price"), F.col("cost_price"), 100).alias("profit_margin_pct"),
         F.when(F.col("_returned"), F.lit("Returned")).otherwise(F.lit("Completed")).alias("order_status"),
-    )
+    ]
+
+
+def sales_fact(t: Tables) -> DataFrame:
+    """The raw sales fact: one row per joined order line (and per matching return).
+
+    Calendar parts come from order_date, shipping_days is ship_date minus
+    order_date, money columns are rounded per line, the line margin divides
+    by cost, and order_status says whether a return matched.
+    """
+    return joined_lines(t).select(*fact_columns())
+
+
+LINE_CONTENT = ["order_id", "product_id", "quantity", "unit_price", "discount"]
+
+
+def distinct_sales_fact(t: Tables, copies: str = "_copies") -> DataFrame:
+    """The distinct rows of the sales fact, each with how many raw fact rows equal it.
+
+    Every fact column is a function of a line's content (order, product,
+    quantity, price, discount), of an order row, or of a customer or
+    product key, and customers and products have unique keys.  So equal
+    fact rows are exactly equal (line content, order row) pairs, and the
+    raw multiplicity is line copies x order copies x max(1, returns of the
+    order).  Deduplicating lines on five narrow columns and orders on their
+    own columns before the joins replaces a whole-row aggregate over the
+    wide joined fact, and the joins then see each distinct row once.
+    """
+    lines = t.items.groupBy(*LINE_CONTENT).agg(F.count(F.lit(1)).alias("_line_copies"))
+    orders = t.orders.groupBy(*t.orders.columns).agg(F.count(F.lit(1)).alias("_order_copies"))
+    orders = orders.join(t.customers.select(*CUSTOMER_ATTRS), "customer_id")
+    returns = (t.returns.where(F.col("order_id").isNotNull()).groupBy("order_id")
+               .agg(F.count(F.lit(1)).alias("_returns")))
+    joined = (lines.join(orders, "order_id")
+              .join(returns, "order_id", "left")
+              .join(t.products.select(*PRODUCT_ATTRS), "product_id")
+              .withColumn("_returned", F.col("_returns").isNotNull()))
+    multiplicity = (F.col("_line_copies") * F.col("_order_copies")
+                    * F.greatest(F.coalesce(F.col("_returns"), F.lit(0)), F.lit(1)))
+    return joined.select(*fact_columns(), multiplicity.cast("bigint").alias(copies))
 
 
 def sales_fact_compact(t: Tables) -> DataFrame:

@@ -66,13 +66,15 @@ def _resolve_locally(pairs, base: int, targets, out: dict) -> None:
             break
 
 
-def locate(hist: DataFrame, positions: Sequence[int], buckets: int = BUCKETS,
-           local_rows: int = LOCAL_ROWS) -> dict[int, Located]:
+def locate(hist: DataFrame, positions: Sequence[int], buckets: int | None = None,
+           local_rows: int | None = None) -> dict[int, Located]:
     """Values at 0-based positions of the weighted ascending order of a histogram.
 
     ``hist`` has columns v (distinct, non-null) and w (weight); it should be
     stored (see ``materialize``) because each pass reads it again.
     """
+    buckets = buckets or BUCKETS
+    local_rows = local_rows or LOCAL_ROWS
     out: dict[int, Located] = {}
     fractions = [i / buckets for i in range(1, buckets)]
     pending = [(None, None, 0, sorted(set(int(p) for p in positions)))]

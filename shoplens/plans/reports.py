@@ -2,8 +2,7 @@
 
 Each function returns the table a visual draws: one grouped aggregate of
 the cleaned fact (values as cleaned), with shares and margins computed
-from the group sums.  Grand totals are one-row aggregates attached with a
-broadcast cross join.
+from the group sums.  Grand totals are scalar subqueries, computed once.
 """
 
 from __future__ import annotations
@@ -30,16 +29,17 @@ def _shift_year(d, years: int) -> dt.date:
         return d.replace(year=d.year + years, day=28)
 
 
-def _headline(rows: DataFrame, prior_revenue: DataFrame) -> DataFrame:
+def _headline(rows: DataFrame, prior_rows: DataFrame) -> DataFrame:
+    prior = prior_rows.agg(F.sum("revenue")).scalar()
     totals = rows.agg(
         F.sum("revenue").alias("total_revenue"),
         F.sum("profit").alias("total_profit"),
         F.countDistinct("order_id").alias("total_orders"),
         F.count_if(F.col("is_returned") == 1).alias("_returned_rows"),
     )
-    return totals.crossJoin(prior_revenue).select(
+    return totals.select(
         "total_revenue", "total_profit",
-        growth_pct("total_revenue", "_prior").alias("yoy_revenue_growth_pct"),
+        growth_pct(F.col("total_revenue"), prior).alias("yoy_revenue_growth_pct"),
         "total_orders",
         safe_ratio("total_revenue", "total_orders").alias("avg_order_value"),
         safe_ratio("_returned_rows", "total_orders", 100.0).alias("return_rate_pct"),
@@ -48,8 +48,7 @@ def _headline(rows: DataFrame, prior_revenue: DataFrame) -> DataFrame:
 
 def sales_kpis(fact: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
     """Headline cards over every row; growth compares with the calendar shifted back a year."""
-    prior = in_calendar(fact, start, _shift_year(end, -1)).agg(F.sum("revenue").alias("_prior"))
-    return _headline(fact, prior)
+    return _headline(fact, in_calendar(fact, start, _shift_year(end, -1)))
 
 
 def sales_kpis_sliced(fact: DataFrame, years: Sequence[int] = (2024,),
@@ -68,7 +67,7 @@ def sales_kpis_sliced(fact: DataFrame, years: Sequence[int] = (2024,),
             F.year("order_date").isin([y - 1 for y in years]))
     else:
         shifted = in_calendar(others, start, _shift_year(end, -1))
-    return _headline(rows, shifted.agg(F.sum("revenue").alias("_prior")))
+    return _headline(rows, shifted)
 
 
 def revenue_by(fact: DataFrame, column: str, with_share: bool = False) -> DataFrame:
@@ -76,9 +75,8 @@ def revenue_by(fact: DataFrame, column: str, with_share: bool = False) -> DataFr
     grouped = fact.groupBy(column).agg(F.sum("revenue").alias("revenue"))
     if not with_share:
         return grouped
-    total = fact.agg(F.sum("revenue").alias("_total"))
-    return grouped.crossJoin(F.broadcast(total)).select(
-        column, "revenue", safe_ratio("revenue", "_total", 100.0).alias("share_pct"))
+    total = fact.agg(F.sum("revenue")).scalar()
+    return grouped.select(column, "revenue", safe_ratio(F.col("revenue"), total, 100.0).alias("share_pct"))
 
 
 def revenue_trend(fact: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
@@ -166,8 +164,9 @@ def category_profit_yoy(fact: DataFrame, start=CALENDAR_START, end=CALENDAR_END)
     per_year = rows.groupBy(F.col("category").alias("_cat"), F.year("order_date").alias("_year")).agg(
         F.sum("profit").alias("profit"))
     per_year = materialize(per_year)
-    grid = (per_year.select(F.col("_cat").alias("category")).distinct()
-            .crossJoin(F.broadcast(period_grid(fact, "year", start, end))))
+    years = F.array(*[F.lit(y) for y in _calendar_years(start, end)])
+    grid = per_year.select(F.col("_cat").alias("category")).distinct().select(
+        "category", F.explode(years).alias("year"))
     current = grid.join(per_year, grid["category"].eqNullSafe(per_year["_cat"])
                         & (grid["year"] == per_year["_year"]), "left").select("category", "year", "profit")
     prior = per_year.select(F.col("_cat"), (F.col("_year") + 1).alias("_year"),
@@ -187,13 +186,13 @@ def profit_kpis(fact: DataFrame, target: float = 30.0, start=CALENDAR_START,
     """Margin against a target, year-over-year profit growth, and total cost against revenue."""
     totals = fact.agg(F.sum("revenue").alias("total_revenue"), F.sum("total_cost").alias("total_cost"),
                       F.sum("profit").alias("_profit"))
-    prior = in_calendar(fact, start, _shift_year(end, -1)).agg(F.sum("profit").alias("_prior"))
+    prior = in_calendar(fact, start, _shift_year(end, -1)).agg(F.sum("profit")).scalar()
     margin = safe_ratio("_profit", "total_revenue", 100.0)
-    return totals.crossJoin(prior).select(
+    return totals.select(
         margin.alias("avg_profit_margin_pct"),
         F.lit(float(target)).alias("target_pct"),
         (margin - F.lit(float(target))).alias("margin_gap_pct"),
-        growth_pct("_profit", "_prior").alias("yoy_profit_growth_pct"),
+        growth_pct(F.col("_profit"), prior).alias("yoy_profit_growth_pct"),
         "total_cost", "total_revenue")
 
 

@@ -252,8 +252,8 @@ def category_share(t: Tables) -> DataFrame:
     """Per category: orders, units, revenue, profit and share of all line revenue.
 
     The share's denominator is the net revenue of every order line, joined
-    or not, so shares can add to less than 100.  It is a one-row aggregate
-    attached by a broadcast cross join.
+    or not, so shares can add to less than 100.  It is a scalar subquery,
+    computed once.
     """
     lines = (t.items.select("order_id", "product_id", "quantity", "unit_price", "discount")
              .join(t.products.select("product_id", "category", "cost_price"), "product_id")
@@ -264,10 +264,10 @@ def category_share(t: Tables) -> DataFrame:
         F.sum(net()).alias("_sum_net"),
         F.sum(gain()).alias("_sum_gain"),
     )
-    grand = t.items.agg(F.sum(net()).alias("_grand"))
-    return per_category.crossJoin(F.broadcast(grand)).select(
+    grand = t.items.agg(F.sum(net())).scalar()
+    return per_category.select(
         "category", "total_orders", "total_units",
         r2("_sum_net").alias("total_revenue"),
         r2("_sum_gain").alias("total_profit"),
-        ratio_r2("_sum_net", "_grand", 100).alias("revenue_share_pct"),
+        ratio_r2(F.col("_sum_net"), grand, 100).alias("revenue_share_pct"),
     )

@@ -12,10 +12,10 @@ def table_report(name: str, df: DataFrame) -> DataFrame:
     """One row: table_name, rows, null_cells and repeated_rows (rows minus distinct rows)."""
     null_cells = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
     counts = df.agg(F.count(F.lit(1)).alias("rows"), null_cells.cast("bigint").alias("null_cells"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    return counts.crossJoin(distinct).select(
+    distinct = df.distinct().agg(F.count(F.lit(1))).scalar()
+    return counts.select(
         F.lit(name).alias("table_name"), "rows", "null_cells",
-        (F.col("rows") - F.col("_distinct")).alias("repeated_rows"))
+        (F.col("rows") - distinct).alias("repeated_rows"))
 
 
 def load_report(t: Tables) -> DataFrame:

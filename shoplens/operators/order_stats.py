@@ -21,6 +21,7 @@ by ``BUCKETS`` or ``LOCAL_ROWS`` rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cmp_to_key
 from typing import Any, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -197,6 +198,19 @@ def _after(c: Column, v: Any, key: SortKey) -> Column:
     return F.coalesce(beyond, F.lit(False))
 
 
+def _compare(a: Sequence[Any], b: Sequence[Any], keys: Sequence[SortKey]) -> int:
+    """Three-way comparison of two key tuples in the multi-column order."""
+    for x, y, key in zip(a, b, keys):
+        if x == y:
+            continue
+        if x is None or y is None:
+            x_first = (y is None) == key.nulls_last
+            return -1 if x_first else 1
+        smaller = x < y
+        return (-1 if smaller else 1) if key.ascending else (1 if smaller else -1)
+    return 0
+
+
 def rows_at(df: DataFrame, keys: Sequence[SortKey], positions: Sequence[int]) -> dict[int, list]:
     """Sort-key values of the rows at 0-based positions of a multi-column order.
 
@@ -204,7 +218,9 @@ def rows_at(df: DataFrame, keys: Sequence[SortKey], positions: Sequence[int]) ->
     semantics.  Each position is resolved key by key: the value of the first
     key is located exactly, rows before it are counted, and the search goes
     on inside the group of rows sharing that value.  When a group holds one
-    row the search stops early and returns a shorter prefix.  ``df`` should
+    row the search stops early and returns a shorter prefix; when it holds
+    at most ``LOCAL_ROWS`` rows their remaining sort keys are fetched and
+    the position is read from a local sort.  ``df`` should
     be stored because it is read once per key and position.
     """
     out: dict[int, list] = {}
@@ -219,6 +235,15 @@ def rows_at(df: DataFrame, keys: Sequence[SortKey], positions: Sequence[int]) ->
         c = F.col(key.name)
         counts = sub.agg(F.count(c).alias("nn"), F.count(F.lit(1)).alias("total")).first()
         nn, total = int(counts["nn"]), int(counts["total"])
+        if total <= LOCAL_ROWS:
+            # Few rows left: fetch only the remaining sort keys and finish locally.
+            rest = keys[level:]
+            table = sub.select(*[k.name for k in rest]).toArrow()
+            rows = list(zip(*[table.column(k.name).to_pylist() for k in rest]))
+            rows.sort(key=cmp_to_key(lambda a, b: _compare(a, b, rest)))
+            for original, pos in targets:
+                out[original] = prefix + list(rows[pos])
+            return
         nulls = total - nn
         null_targets, value_targets = [], []
         for original, pos in targets:

@@ -27,6 +27,7 @@ from shoplens.functions.text import title_case
 from shoplens.operators.duplicates import count_copies, repeat_rows
 from shoplens.operators.materialize import materialize
 from shoplens.operators.order_stats import exact_median, exact_quantiles
+from shoplens.plans.sales import STANDARD_PREFIX
 
 TEXT_COLUMNS = ["gender", "segment", "region", "ship_mode", "category", "sub_category", "order_status"]
 MARGIN_CAP_QUANTILE = 0.99
@@ -121,8 +122,11 @@ def apply_cleaning(kept: DataFrame, stats: CleaningStats) -> DataFrame:
         "shipping_days": shipping,
         "profit_margin_pct": margin,
     }
-    replaced.update({c: title_case(c) for c in TEXT_COLUMNS})
-    cleaned = kept.select(*[replaced.get(c, F.col(c)).alias(c) for c in kept.columns])
+    for c in TEXT_COLUMNS:
+        carried = STANDARD_PREFIX + c
+        replaced[c] = F.col(carried) if carried in kept.columns else title_case(c)
+    output = [c for c in kept.columns if not c.startswith(STANDARD_PREFIX)]
+    cleaned = kept.select(*[replaced.get(c, F.col(c)).alias(c) for c in output])
     return cleaned.select(
         "*",
         F.bround(F.col("discount") * 100, 1).cast("double").alias("discount_pct"),
@@ -166,6 +170,7 @@ def rejected_sales_lines(fact: DataFrame) -> DataFrame:
     these rows account for every input row.
     """
     grouped = deduplicated(fact)
+    grouped = grouped.drop(*[c for c in grouped.columns if c.startswith(STANDARD_PREFIX)])
     extra = repeat_rows(grouped.withColumn("_copies", F.col("_copies") - 1), "_copies")
     duplicates = extra.withColumn("reject_reason", F.lit("duplicate"))
     revenue_bad = F.coalesce(F.col("revenue") < 0, F.lit(True))

@@ -18,11 +18,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_date, month_name
 from shoplens.functions.money import MONEY, cost, gain, gross, net, r2, ratio_r2, unit_net
+from shoplens.functions.text import title_case
 from shoplens.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -91,6 +93,12 @@ def sales_fact(t: Tables) -> DataFrame:
 
 
 LINE_CONTENT = ["order_id", "product_id", "quantity", "unit_price", "discount"]
+STANDARD_PREFIX = "_std_"
+
+
+def standardized(*columns: str) -> list:
+    """Standardised copies of label columns, named _std_<column>."""
+    return [title_case(c).alias(STANDARD_PREFIX + c) for c in columns]
 
 
 def distinct_sales_fact(t: Tables, copies: str = "_copies") -> DataFrame:
@@ -104,19 +112,26 @@ def distinct_sales_fact(t: Tables, copies: str = "_copies") -> DataFrame:
     order).  Deduplicating lines on five narrow columns and orders on their
     own columns before the joins replaces a whole-row aggregate over the
     wide joined fact, and the joins then see each distinct row once.
+
+    The standardised form of each label (``_std_<column>``) is computed on
+    the customer, order and product rows before the joins and carried
+    along, so cleaning does not re-run text functions on every fact row.
     """
     lines = t.items.groupBy(*LINE_CONTENT).agg(F.count(F.lit(1)).alias("_line_copies"))
     orders = t.orders.groupBy(*t.orders.columns).agg(F.count(F.lit(1)).alias("_order_copies"))
-    orders = orders.join(t.customers.select(*CUSTOMER_ATTRS), "customer_id")
+    customers = t.customers.select(*CUSTOMER_ATTRS, *standardized("gender", "segment"))
+    orders = orders.select("*", *standardized("region", "ship_mode")).join(customers, "customer_id")
+    products = t.products.select(*PRODUCT_ATTRS, *standardized("category", "sub_category"))
     returns = (t.returns.where(F.col("order_id").isNotNull()).groupBy("order_id")
                .agg(F.count(F.lit(1)).alias("_returns")))
     joined = (lines.join(orders, "order_id")
               .join(returns, "order_id", "left")
-              .join(t.products.select(*PRODUCT_ATTRS), "product_id")
+              .join(products, "product_id")
               .withColumn("_returned", F.col("_returns").isNotNull()))
     multiplicity = (F.col("_line_copies") * F.col("_order_copies")
                     * F.greatest(F.coalesce(F.col("_returns"), F.lit(0)), F.lit(1)))
-    return joined.select(*fact_columns(), multiplicity.cast("bigint").alias(copies))
+    carried = [c for c in joined.columns if c.startswith(STANDARD_PREFIX)]
+    return joined.select(*fact_columns(), multiplicity.cast("bigint").alias(copies), *carried)
 
 
 def sales_fact_compact(t: Tables) -> DataFrame:
@@ -133,8 +148,9 @@ def customer_totals(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
 
     Lines are joined to their order (for customer and date) and aggregated
     per customer before the customer attributes are attached, so the
-    customer join happens at customer grain.  Each query selects the
-    measures it needs; Catalyst drops the other aggregates.
+    customer join happens at customer grain.  The customer-grain aggregate
+    is kept in the session cache, so the CLV, RFM and top-customer jobs of
+    one session share one join and aggregate; each selects what it needs.
     """
     lines = t.items.select("order_id", net().alias("_net"), gross().alias("_gross"))
     orders = t.orders.select("order_id", "customer_id", "order_date")
@@ -147,7 +163,8 @@ def customer_totals(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.max("order_date").alias("last_order_date"),
     )
     customers = t.customers.select(*CUSTOMER_ATTRS)
-    return per_customer.join(customers, "customer_id").select(
+    per_customer = per_customer.join(customers, "customer_id").persist(StorageLevel.MEMORY_AND_DISK)
+    return per_customer.select(
         *CUSTOMER_ATTRS,
         "total_orders",
         r2("_sum_net").alias("total_revenue"),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.text import title_case
 from shoplens.operators.duplicates import count_copies, repeat_rows
-from shoplens.operators.materialize import materialize
+from shoplens.operators.materialize import materialize, reuse
 from shoplens.operators.order_stats import exact_median, exact_quantiles
 from shoplens.plans.sales import STANDARD_PREFIX
 
@@ -86,6 +86,10 @@ def _stage_histogram(grouped: DataFrame) -> DataFrame:
 
 def cleaning_stats(grouped: DataFrame) -> CleaningStats:
     """Row counts through each stage, the shipping-days median and the margin cap."""
+    return reuse(grouped, _compute_stats)
+
+
+def _compute_stats(grouped: DataFrame) -> CleaningStats:
     hist = materialize(_stage_histogram(grouped), reliable=False)
     totals = {r["m"]: r for r in hist.groupBy("m").agg(
         F.sum("w").alias("w"), F.sum(F.when(F.col("v").isNotNull(), F.col("w"))).alias("nn")).collect()}

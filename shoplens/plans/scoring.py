@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.materialize import materialize
+from shoplens.operators.materialize import materialize, reuse
 from shoplens.operators.order_stats import (SortKey, histogram, position_bin, quartile_edges,
                                             rank_bin, rows_at)
 
@@ -42,6 +42,10 @@ def value_quartile(df: DataFrame, column: str) -> Column:
 
 def customer_clv_tiers(clv: DataFrame) -> DataFrame:
     """CLV table with nulls filled and each customer in a Bronze/Silver/Gold/Platinum quartile."""
+    return reuse(clv, _score_tiers)
+
+
+def _score_tiers(clv: DataFrame) -> DataFrame:
     filled = clv.withColumns({
         "clv_estimate": F.coalesce("clv_estimate", F.lit(0).cast("decimal(38,2)")).cast("decimal(38,2)"),
         "customer_lifespan_days": F.coalesce("customer_lifespan_days", F.lit(0)).cast("int"),
@@ -65,6 +69,10 @@ def rfm_segmentation(rfm: DataFrame) -> DataFrame:
     quartile.  F: quartile of the row's position ordered by frequency,
     then monetary descending (nulls last), then customer_id.
     """
+    return reuse(rfm, _score_rfm)
+
+
+def _score_rfm(rfm: DataFrame) -> DataFrame:
     stored = materialize(rfm)
     recency_q = value_quartile(stored, "recency_days")
     monetary_q = value_quartile(stored, "monetary")

@@ -35,3 +35,18 @@ def repeat_rows(df: DataFrame, times: str, chunk_rows: int = CHUNK_ROWS) -> Data
     size = F.least(F.lit(chunk_rows), F.col("_n") - F.col("_chunk") * F.lit(chunk_rows)).cast("int")
     expanded = spread.select(*cols, F.explode(F.array_repeat(F.lit(1), size)).alias("_one")).drop("_one")
     return small.unionByName(expanded)
+
+
+def multiset_mismatch(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row: rows of ``right`` and rows of either side without an equal partner in the other.
+
+    Rows are matched as multisets over all columns (nulls equal) in one
+    grouped aggregate: each distinct row contributes |copies on the left -
+    copies on the right| unmatched rows.
+    """
+    tagged = left.select(*left.columns, F.lit(1).alias("_side")).unionByName(
+        right.select(*left.columns, F.lit(-1).alias("_side")))
+    per_row = tagged.groupBy(*left.columns).agg(
+        F.sum("_side").alias("_balance"), F.count_if(F.col("_side") < 0).alias("_right"))
+    return per_row.agg(F.sum("_right").cast("bigint").alias("rows_right"),
+                       F.sum(F.abs("_balance")).cast("bigint").alias("unmatched"))

@@ -17,3 +17,14 @@ def test_repeat_rows_small_and_chunked(spark):
     counts = {r.k: r.c for r in out.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
     assert counts == {"hot": 23, "warm": 4}
     assert out.columns == ["k"]
+
+
+def test_multiset_mismatch_counts_unpartnered_rows(spark):
+    from shoplens.operators.duplicates import multiset_mismatch
+
+    left = spark.createDataFrame([(1, None), (1, None), (2, "x"), (3, "y")], "a int, b string")
+    right = spark.createDataFrame([(1, None), (2, "x"), (2, "x"), (4, "z")], "a int, b string")
+    row = multiset_mismatch(left, right).first()
+    # Unmatched: one (1, null) left, one (2, x) right, (3, y) left, (4, z) right.
+    assert (row.rows_right, row.unmatched) == (4, 4)
+    assert multiset_mismatch(left, left).first().unmatched == 0

@@ -282,6 +282,228 @@ SELECT Date, revenue,
 FROM grid
 """
 
+def _ratio(num: str, den: str, scale: str = "") -> str:
+    """Report ratio: 0 when the denominator is 0 or null, a null numerator counting as 0."""
+    return (f"(CASE WHEN coalesce(CAST({den} AS DOUBLE), 0) = 0 THEN 0 "
+            f"ELSE coalesce(CAST({num} AS DOUBLE), 0) / CAST({den} AS DOUBLE){scale} END)")
+
+
+def _growth(cur: str, prior: str) -> str:
+    """(current - prior) / prior x 100, null read as 0, 0 when prior is 0."""
+    c = f"coalesce(CAST({cur} AS DOUBLE), 0)"
+    p = f"coalesce(CAST({prior} AS DOUBLE), 0)"
+    return f"(CASE WHEN {p} = 0 THEN 0 ELSE ({c} - {p}) / {p} * 100 END)"
+
+
+CALENDAR = "(SELECT CAST(d AS DATE) AS Date FROM range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d))"
+IN_CALENDAR = "order_date BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'"
+
+SALES_KPIS = CLEAN_FACT_CTE + f"""
+SELECT sum(revenue) AS total_revenue, sum(profit) AS total_profit,
+  {_growth("sum(revenue)", "(SELECT sum(revenue) FROM clean WHERE order_date BETWEEN DATE '2022-01-01' AND DATE '2023-12-31')")}
+    AS yoy_revenue_growth_pct,
+  count(DISTINCT order_id) AS total_orders,
+  {_ratio("sum(revenue)", "count(DISTINCT order_id)")} AS avg_order_value,
+  {_ratio("count(*) FILTER (WHERE is_returned = 1)", "count(DISTINCT order_id)", " * 100")} AS return_rate_pct
+FROM clean
+"""
+
+SALES_KPIS_SLICED = CLEAN_FACT_CTE + f""",
+sliced AS (SELECT * FROM clean WHERE order_year IN (2024) AND region IN ('North', 'South'))
+SELECT sum(revenue) AS total_revenue, sum(profit) AS total_profit,
+  {_growth("sum(revenue)", "(SELECT sum(revenue) FROM clean WHERE region IN ('North', 'South') AND year(order_date) IN (2023) AND " + IN_CALENDAR + ")")}
+    AS yoy_revenue_growth_pct,
+  count(DISTINCT order_id) AS total_orders,
+  {_ratio("sum(revenue)", "count(DISTINCT order_id)")} AS avg_order_value,
+  {_ratio("count(*) FILTER (WHERE is_returned = 1)", "count(DISTINCT order_id)", " * 100")} AS return_rate_pct
+FROM sliced
+"""
+
+
+def _revenue_share(column: str) -> str:
+    return CLEAN_FACT_CTE + f"""
+SELECT {column}, sum(revenue) AS revenue,
+  {_ratio("sum(revenue)", "(SELECT sum(revenue) FROM clean)", " * 100")} AS share_pct
+FROM clean GROUP BY {column}
+"""
+
+
+REVENUE_BY_SEGMENT = _revenue_share("segment")
+REVENUE_BY_CATEGORY = _revenue_share("category")
+
+TOP_PRODUCTS = CLEAN_FACT_CTE + """
+SELECT product_name, sum(revenue) AS revenue, sum(profit) AS profit FROM clean GROUP BY product_name
+ORDER BY revenue DESC NULLS LAST, product_name ASC NULLS LAST LIMIT 10
+"""
+
+CATEGORY_TREE = CLEAN_FACT_CTE + """
+SELECT CASE grouping(category, sub_category) WHEN 0 THEN 'sub_category' WHEN 1 THEN 'category' ELSE 'total' END
+    AS level, category, sub_category, sum(revenue) AS revenue
+FROM clean GROUP BY ROLLUP (category, sub_category)
+"""
+
+PRODUCT_DETAIL = CLEAN_FACT_CTE + f"""
+SELECT product_name, category, sum(quantity) AS units, sum(revenue) AS revenue, sum(profit) AS profit,
+  {_ratio("sum(profit)", "sum(revenue)", " * 100")} AS margin_pct
+FROM clean GROUP BY product_name, category
+"""
+
+MARGIN_BY_CATEGORY = CLEAN_FACT_CTE + f""",
+g AS (SELECT category, sum(revenue) AS revenue, sum(profit) AS profit,
+        {_ratio("sum(profit)", "sum(revenue)", " * 100")} AS margin_pct FROM clean GROUP BY category)
+SELECT *, CAST(rank() OVER (ORDER BY margin_pct DESC) AS INT) AS margin_rank FROM g
+"""
+
+PROFIT_WATERFALL = CLEAN_FACT_CTE + """
+SELECT category, 'revenue' AS step, sum(revenue) AS amount FROM clean GROUP BY category
+UNION ALL SELECT category, 'cost', sum(total_cost) FROM clean GROUP BY category
+UNION ALL SELECT category, 'profit', sum(profit) FROM clean GROUP BY category
+"""
+
+MONTHLY_REVENUE_MARGIN = CLEAN_FACT_CTE + f"""
+SELECT month_year, sum(revenue) AS revenue, {_ratio("sum(profit)", "sum(revenue)", " * 100")} AS margin_pct
+FROM clean GROUP BY month_year
+"""
+
+PROFIT_MATRIX = CLEAN_FACT_CTE + f"""
+SELECT category,
+  sum(profit) FILTER (WHERE year(order_date) = 2022) AS profit_2022,
+  sum(profit) FILTER (WHERE year(order_date) = 2023) AS profit_2023,
+  sum(profit) FILTER (WHERE year(order_date) = 2024) AS profit_2024
+FROM clean WHERE {IN_CALENDAR} GROUP BY category
+"""
+
+CATEGORY_PROFIT_YOY = CLEAN_FACT_CTE + f""",
+per AS (SELECT category, CAST(year(order_date) AS INT) AS year, sum(profit) AS profit
+        FROM clean WHERE {IN_CALENDAR} GROUP BY ALL),
+grid AS (SELECT DISTINCT per.category, y.year FROM per, (VALUES (2022), (2023), (2024)) y(year))
+SELECT g.category, CAST(g.year AS INT) AS year, c.profit, p.profit AS profit_py,
+  {_growth("c.profit", "p.profit")} AS yoy_profit_growth_pct
+FROM grid g
+LEFT JOIN per c ON c.category IS NOT DISTINCT FROM g.category AND c.year = g.year
+LEFT JOIN per p ON p.category IS NOT DISTINCT FROM g.category AND p.year = g.year - 1
+"""
+
+
+def _yoy(keys: list[str]) -> str:
+    key_exprs = {"year": "CAST(year(d) AS INT) AS year", "quarter": "CAST(quarter(d) AS INT) AS quarter",
+                 "month": "CAST(month(d) AS INT) AS month"}
+    grid = ", ".join(key_exprs[k] for k in keys)
+    fact_keys = ", ".join(key_exprs[k].replace("(d)", "(order_date)") for k in keys)
+    same = " AND ".join(f"g.{k} = c.{k}" for k in keys)
+    prior = " AND ".join(f"(g.year - 1) = p.year" if k == "year" else f"g.{k} = p.{k}" for k in keys)
+    cols = ", ".join(f"g.{k}" for k in keys)
+    return CLEAN_FACT_CTE + f""",
+per AS (SELECT {fact_keys}, sum(revenue) AS revenue, sum(profit) AS profit,
+          count(DISTINCT order_id) AS orders FROM clean WHERE {IN_CALENDAR} GROUP BY ALL),
+grid AS (SELECT DISTINCT {grid} FROM {CALENDAR.replace("AS Date", "AS d")})
+SELECT {cols}, c.revenue, p.revenue AS revenue_py, {_growth("c.revenue", "p.revenue")} AS yoy_revenue_growth_pct,
+  c.profit, p.profit AS profit_py, {_growth("c.profit", "p.profit")} AS yoy_profit_growth_pct,
+  coalesce(c.orders, 0) AS orders, coalesce(p.orders, 0) AS orders_py,
+  {_growth("c.orders", "p.orders")} AS yoy_orders_growth_pct
+FROM grid g LEFT JOIN per c ON {same} LEFT JOIN per p ON {prior}
+"""
+
+
+YOY_MONTHLY = _yoy(["year", "month"])
+YOY_QUARTERLY = _yoy(["year", "quarter"])
+YEARLY_COMPARISON = _yoy(["year"])
+
+RUNNING_TOTALS_MONTHLY = CLEAN_FACT_CTE + f""",
+per AS (SELECT CAST(year(order_date) AS INT) AS year, CAST(month(order_date) AS INT) AS month,
+          sum(revenue) AS revenue, sum(profit) AS profit FROM clean WHERE {IN_CALENDAR} GROUP BY ALL),
+grid AS (SELECT DISTINCT CAST(year(Date) AS INT) AS year, CAST(month(Date) AS INT) AS month FROM {CALENDAR})
+SELECT g.year, g.month, per.revenue,
+  sum(per.revenue) OVER (PARTITION BY g.year ORDER BY g.month) AS revenue_ytd,
+  sum(per.profit) OVER (PARTITION BY g.year ORDER BY g.month) AS profit_ytd
+FROM grid g LEFT JOIN per ON per.year = g.year AND per.month = g.month
+"""
+
+REVENUE_TREND = CLEAN_FACT_CTE + f""",
+per AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS m, sum(revenue) AS revenue
+        FROM clean WHERE {IN_CALENDAR} GROUP BY ALL),
+grid AS (SELECT DISTINCT CAST(date_trunc('month', Date) AS DATE) AS m FROM {CALENDAR})
+SELECT g.m AS month_start, c.revenue, p.revenue AS revenue_py
+FROM grid g LEFT JOIN per c ON c.m = g.m LEFT JOIN per p ON p.m = CAST(g.m - INTERVAL 1 YEAR AS DATE)
+"""
+
+
+def _top_names(column: str, n: int) -> str:
+    return CLEAN_FACT_CTE + f""",
+per AS (SELECT CAST(year(order_date) AS INT) AS year, {column}, sum(revenue) AS revenue
+        FROM clean WHERE {IN_CALENDAR} GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY year ORDER BY revenue DESC NULLS LAST) AS r FROM per),
+top AS (SELECT year, sum(revenue) AS top_revenue, count(*) AS names_included FROM ranked WHERE r <= {n} GROUP BY year)
+SELECT y.year, top.top_revenue, coalesce(top.names_included, 0) AS names_included
+FROM (VALUES (2022), (2023), (2024)) y(year) LEFT JOIN top ON top.year = y.year
+"""
+
+
+TOP_PRODUCTS_REVENUE_TIES = _top_names("product_name", 5)
+TOP_CUSTOMER_REVENUE_TIES = _top_names("customer_name", 1)
+
+PROFIT_KPIS = CLEAN_FACT_CTE + f"""
+SELECT {_ratio("sum(profit)", "sum(revenue)", " * 100")} AS avg_profit_margin_pct,
+  CAST(30 AS DOUBLE) AS target_pct,
+  {_ratio("sum(profit)", "sum(revenue)", " * 100")} - 30 AS margin_gap_pct,
+  {_growth("sum(profit)", "(SELECT sum(profit) FROM clean WHERE order_date BETWEEN DATE '2022-01-01' AND DATE '2023-12-31')")}
+    AS yoy_profit_growth_pct,
+  sum(total_cost) AS total_cost, sum(revenue) AS total_revenue
+FROM clean
+"""
+
+KPI_BY_REGION_CATEGORY = KPI_BY_YEAR.replace(
+    "SELECT order_year, sum(revenue)", "SELECT region, category, sum(revenue)").replace(
+    "FROM clean GROUP BY order_year", "FROM clean GROUP BY region, category")
+
+CLV_CARDS = f"""
+WITH tiers AS ({CUSTOMER_CLV_TIERS})
+SELECT avg(CAST(clv_estimate AS DOUBLE)) AS avg_clv, max(clv_estimate) AS top_customer_clv,
+  count(*) FILTER (WHERE clv_tier = 'Platinum') AS clv_platinum_count
+FROM tiers
+"""
+
+CLV_TIER_COUNTS = f"""
+WITH tiers AS ({CUSTOMER_CLV_TIERS})
+SELECT l.clv_tier, count(t.customer_id) AS customers
+FROM (VALUES ('Bronze'), ('Silver'), ('Gold'), ('Platinum')) l(clv_tier)
+LEFT JOIN tiers t ON t.clv_tier = l.clv_tier GROUP BY l.clv_tier
+"""
+
+RFM_SEGMENT_COUNTS = f"""
+WITH rfm AS ({RFM_SEGMENTATION})
+SELECT l.rfm_segment, count(r.customer_id) AS customers
+FROM (VALUES ('Champions'), ('Loyal Customers'), ('Potential Loyalists'), ('At Risk'), ('Lost Customers'))
+  l(rfm_segment)
+LEFT JOIN rfm r ON r.rfm_segment = l.rfm_segment GROUP BY l.rfm_segment
+"""
+
+RFM_SEGMENT_CARDS = f"""
+WITH rfm AS ({RFM_SEGMENTATION})
+SELECT count(*) FILTER (WHERE rfm_segment = 'Champions') AS champions_count,
+  count(*) FILTER (WHERE rfm_segment = 'At Risk') AS at_risk_count,
+  count(*) FILTER (WHERE rfm_segment = 'Loyal Customers') AS loyal_customers_count
+FROM rfm
+"""
+
+RFM_SCATTER = f"""
+WITH rfm AS ({RFM_SEGMENTATION})
+SELECT customer_id, frequency, monetary, recency_days, rfm_segment FROM rfm
+"""
+
+TOP_CUSTOMERS_BY_CLV = f"""
+WITH tiers AS ({CUSTOMER_CLV_TIERS})
+SELECT customer_id, customer_name, segment, clv_estimate, clv_tier FROM tiers
+ORDER BY clv_estimate DESC NULLS LAST, customer_id LIMIT 10
+"""
+
+CUSTOMER_TABLE = f"""
+WITH tiers AS ({CUSTOMER_CLV_TIERS}), rfm AS ({RFM_SEGMENTATION})
+SELECT t.customer_id, t.customer_name, t.segment, t.total_orders, t.total_revenue, t.clv_tier,
+  r.rfm_segment, t.city
+FROM tiers t LEFT JOIN rfm r ON r.customer_id = t.customer_id
+"""
+
 STATEMENTS = {
     "build_sales_fact": SALES_FACT,
     "sales_fact_compact": SALES_FACT_COMPACT,
@@ -306,6 +528,34 @@ STATEMENTS = {
     "subcategory_volume": SUBCATEGORY_VOLUME,
     "customers_by_gender": CUSTOMERS_BY_GENDER,
     "revenue_to_date_daily": REVENUE_TO_DATE_DAILY,
+    "sales_kpis": SALES_KPIS,
+    "sales_kpis_sliced": SALES_KPIS_SLICED,
+    "revenue_by_segment": REVENUE_BY_SEGMENT,
+    "revenue_by_category": REVENUE_BY_CATEGORY,
+    "top_products": TOP_PRODUCTS,
+    "category_tree": CATEGORY_TREE,
+    "product_detail": PRODUCT_DETAIL,
+    "margin_by_category": MARGIN_BY_CATEGORY,
+    "profit_waterfall": PROFIT_WATERFALL,
+    "monthly_revenue_margin": MONTHLY_REVENUE_MARGIN,
+    "profit_matrix": PROFIT_MATRIX,
+    "category_profit_yoy": CATEGORY_PROFIT_YOY,
+    "yoy_monthly": YOY_MONTHLY,
+    "yoy_quarterly": YOY_QUARTERLY,
+    "yearly_comparison": YEARLY_COMPARISON,
+    "running_totals_monthly": RUNNING_TOTALS_MONTHLY,
+    "revenue_trend": REVENUE_TREND,
+    "top_products_revenue_ties": TOP_PRODUCTS_REVENUE_TIES,
+    "top_customer_revenue_ties": TOP_CUSTOMER_REVENUE_TIES,
+    "profit_kpis": PROFIT_KPIS,
+    "kpi_by_region_category": KPI_BY_REGION_CATEGORY,
+    "clv_cards": CLV_CARDS,
+    "clv_tier_counts": CLV_TIER_COUNTS,
+    "rfm_segment_counts": RFM_SEGMENT_COUNTS,
+    "rfm_segment_cards": RFM_SEGMENT_CARDS,
+    "rfm_scatter": RFM_SCATTER,
+    "top_customers_by_clv": TOP_CUSTOMERS_BY_CLV,
+    "customer_table": CUSTOMER_TABLE,
 }
 
 

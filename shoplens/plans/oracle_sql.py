@@ -8,6 +8,8 @@ arithmetic, because DuckDB divides decimals as doubles.
 
 from __future__ import annotations
 
+from shoplens.sources.tables import SCHEMAS
+
 NET = "(i.quantity * i.unit_price * (1 - i.discount))"
 COST = "(i.quantity * p.cost_price)"
 GAIN = f"({NET} - {COST})"
@@ -504,6 +506,80 @@ SELECT t.customer_id, t.customer_name, t.segment, t.total_orders, t.total_revenu
 FROM tiers t LEFT JOIN rfm r ON r.customer_id = t.customer_id
 """
 
+STAR_MODEL_JOIN_CTE = CLEAN_FACT_CTE + f""",
+tiers AS ({CUSTOMER_CLV_TIERS}),
+rfm AS ({RFM_SEGMENTATION}),
+calendar AS (SELECT Date, strftime(Date, '%b') AS MonthName, 'Q' || CAST(quarter(Date) AS VARCHAR) AS Quarter,
+               strftime(Date, '%b %Y') AS MonthYear FROM {CALENDAR}),
+star AS (
+  SELECT clean.*, tiers.clv_tier, rfm.rfm_segment, calendar.MonthName, calendar.Quarter, calendar.MonthYear
+  FROM clean
+  LEFT JOIN tiers ON tiers.customer_id = clean.customer_id
+  LEFT JOIN rfm ON rfm.customer_id = clean.customer_id
+  LEFT JOIN calendar ON calendar.Date = clean.order_date)
+"""
+
+STAR_MODEL_JOIN = STAR_MODEL_JOIN_CTE + "SELECT * FROM star"
+
+SLICED_FACT = STAR_MODEL_JOIN_CTE + """
+SELECT * FROM star
+WHERE order_year IN (2023, 2024) AND region IN ('North', 'West') AND clv_tier IN ('Gold', 'Platinum')
+"""
+
+CUSTOMER_DRILL_THROUGH = f"""
+WITH customer_rows AS ({CUSTOMER_TABLE}),
+sliced AS ({STAR_MODEL_JOIN_CTE} SELECT customer_id FROM star WHERE category IN ('Computing') AND order_year IN (2024))
+SELECT * FROM customer_rows WHERE customer_id IN (SELECT customer_id FROM sliced)
+"""
+
+REJECTED_SALES_LINES = f"""
+WITH fact AS ({SALES_FACT}),
+g AS (SELECT *, count(*) AS _n FROM fact GROUP BY ALL)
+SELECT * EXCLUDE (_n, _k), 'duplicate' AS reject_reason
+FROM (SELECT *, unnest(range(_n - 1)) AS _k FROM g)
+UNION ALL
+SELECT * EXCLUDE (_n),
+  CASE WHEN revenue IS NULL OR revenue < 0 THEN 'invalid_revenue' ELSE 'invalid_quantity' END AS reject_reason
+FROM g WHERE revenue IS NULL OR revenue < 0 OR quantity IS NULL OR quantity <= 0
+"""
+
+RUN_SUMMARY = CLEAN_FACT_CTE + f""",
+tiers AS ({CUSTOMER_CLV_TIERS})
+SELECT min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+  count(DISTINCT order_id) AS total_orders, sum(revenue) AS total_revenue, sum(profit) AS total_profit,
+  avg(profit_margin_pct) AS avg_profit_margin_pct, count(DISTINCT customer_id) AS total_customers,
+  (SELECT max(clv_estimate) FROM tiers) AS top_customer_clv,
+  avg(CAST(is_returned AS DOUBLE)) * 100 AS return_rate_pct,
+  string_agg(DISTINCT category, ', ' ORDER BY category) AS categories
+FROM clean
+"""
+
+CONFORM_BASE_TABLES = """
+SELECT CAST(item_id AS BIGINT) AS item_id, order_id, product_id, CAST(quantity AS INT) AS quantity,
+  CAST(unit_price AS DECIMAL(10,2)) AS unit_price, CAST(discount AS DECIMAL(4,2)) AS discount
+FROM order_items
+"""
+
+
+def _load_row(table: str, columns: list[str]) -> str:
+    nulls = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in columns)
+    return (f"SELECT '{table}' AS table_name, count(*) AS rows, CAST({nulls} AS BIGINT) AS null_cells, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows FROM {table}")
+
+
+LOAD_BASE_TABLES = " UNION ALL ".join(_load_row(name, schema.fieldNames()) for name, schema in SCHEMAS.items())
+
+STREAMING_DAILY_SALES = f"""
+SELECT o.order_date, count(DISTINCT o.order_id) AS total_orders, sum(i.quantity) AS total_units_sold,
+  {m2(f"sum({NET})")} AS total_revenue, {m2(f"sum({GAIN})")} AS total_profit
+FROM shop_orders o
+JOIN order_items i ON i.order_id = o.order_id
+JOIN products p ON p.product_id = i.product_id
+GROUP BY o.order_date
+"""
+
+STREAMING_RFM_BASE = RFM_BASE
+
 STATEMENTS = {
     "build_sales_fact": SALES_FACT,
     "sales_fact_compact": SALES_FACT_COMPACT,
@@ -556,6 +632,15 @@ STATEMENTS = {
     "rfm_scatter": RFM_SCATTER,
     "top_customers_by_clv": TOP_CUSTOMERS_BY_CLV,
     "customer_table": CUSTOMER_TABLE,
+    "star_model_join": STAR_MODEL_JOIN,
+    "sliced_fact": SLICED_FACT,
+    "customer_drill_through": CUSTOMER_DRILL_THROUGH,
+    "rejected_sales_lines": REJECTED_SALES_LINES,
+    "run_summary": RUN_SUMMARY,
+    "conform_base_tables": CONFORM_BASE_TABLES,
+    "load_base_tables": LOAD_BASE_TABLES,
+    "streaming_daily_sales": STREAMING_DAILY_SALES,
+    "streaming_rfm_base": STREAMING_RFM_BASE,
 }
 
 

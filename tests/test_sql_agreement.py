@@ -60,11 +60,21 @@ JOBS = {
     "rfm_scatter": jobs.rfm_scatter,
     "top_customers_by_clv": jobs.top_customers_by_clv,
     "customer_table": jobs.customer_table,
+    "star_model_join": jobs.star_model_join,
+    "sliced_fact": jobs.sliced_fact,
+    "customer_drill_through": jobs.customer_drill_through,
+    "rejected_sales_lines": jobs.rejected_sales_lines,
+    "run_summary": jobs.run_summary,
+    "conform_base_tables": jobs.conform_base_tables,
+    "load_base_tables": jobs.load_base_tables,
 }
 
+# Streaming results are checked against batch results in test_streaming.py.
+CHECKED_ELSEWHERE = {"streaming_daily_sales", "streaming_rfm_base"}
+
 
 def test_every_statement_has_a_job():
-    assert set(STATEMENTS) == set(JOBS)
+    assert set(STATEMENTS) == set(JOBS) | CHECKED_ELSEWHERE
 
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])

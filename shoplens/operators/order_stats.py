@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from functools import cmp_to_key
 from typing import Any, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 64
@@ -297,3 +297,36 @@ def position_bin(keys: Sequence[SortKey], boundaries: Sequence[Sequence[Any]]) -
     for b in boundaries:
         total = total + F.when(after_row(keys, b), 1).otherwise(0)
     return total.cast("int")
+
+
+# ----------------------------------------------------------------------------------------
+# Ordinal rank of every row.
+
+def ordinal_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
+                 partitions: int | None = None) -> DataFrame:
+    """Append ``name``: each row's 1-based position in the given order (row_number semantics).
+
+    The rows are range-partitioned on the sort order (Spark samples split
+    points on all sort keys, so a hot leading value is split by the later
+    keys), sorted within each partition, and numbered by partition offset
+    plus position.  The numbered partitions are stored before counting so
+    the counts and positions come from the same partitioning.  Give a total
+    order (end with a unique key) for a deterministic result; rows equal in
+    every key take consecutive ranks in an unspecified order.
+    """
+    from shoplens.operators.materialize import materialize
+
+    spark = df.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stable = materialize(df)
+    ranged = stable.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    pid = F.spark_partition_id()
+    tagged = materialize(ranged.select(
+        "*", pid.alias("_pid"),
+        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)).alias("_pos")))
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = counts.select(
+        "_pid", F.sum("_rows").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_offset"))
+    numbered = tagged.join(F.broadcast(offsets), "_pid")
+    return numbered.select(*df.columns, (F.coalesce("_offset", F.lit(0)) + F.col("_pos") + 1).alias(name))

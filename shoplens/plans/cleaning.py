@@ -53,6 +53,12 @@ class CleaningStats:
             "shipping_days_median double, margin_cap double")
 
 
+def parse_dates(df: DataFrame, columns=("order_date", "ship_date"), fmt: str = "yyyy-MM-dd") -> DataFrame:
+    """Dates delivered as text become dates; under ANSI mode text that is not a date fails the job."""
+    return df.withColumns({c: F.to_date(F.col(c), fmt) if dict(df.dtypes)[c] == "string" else F.col(c)
+                           for c in columns})
+
+
 def keep_condition() -> Column:
     """Valid line: revenue >= 0 and quantity > 0; a null fails."""
     return F.coalesce((F.col("revenue") >= 0) & (F.col("quantity") > 0), F.lit(False))

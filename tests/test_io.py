@@ -110,3 +110,26 @@ def test_declared_types_reject_mismatched_files(spark, scratch):
     bad.write.parquet(os.path.join(scratch, "customers.parquet"))
     with pytest.raises(Exception):
         read_tables(spark, scratch).customers.collect()
+
+
+def test_conform_customers_defaults_country_and_numbers_ids(spark):
+    from shoplens.sources.conform import conform_table
+
+    df = spark.createDataFrame([("A", "Female", 30), ("B", None, None)],
+                               "customer_name string, gender string, age int")
+    for c in ["email", "city", "state", "segment"]:
+        df = df.withColumn(c, F.lit(None).cast("string"))
+    df = df.withColumn("join_date", F.lit(None).cast("date"))
+    rows = sorted(conform_table(df, "customers").collect(), key=lambda r: r.customer_id)
+    assert [r.customer_id for r in rows] == [1, 2]
+    assert {r.country for r in rows} == {"India"}
+
+
+def test_parse_dates_rejects_bad_text(spark):
+    from shoplens.plans.cleaning import parse_dates
+
+    good = spark.createDataFrame([("2024-02-29", "2024-03-01")], "order_date string, ship_date string")
+    assert parse_dates(good).first().order_date == dt.date(2024, 2, 29)
+    bad = spark.createDataFrame([("not a date", None)], "order_date string, ship_date string")
+    with pytest.raises(Exception):
+        parse_dates(bad).collect()

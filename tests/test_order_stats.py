@@ -102,3 +102,19 @@ def test_multi_column_positions_match_a_sort(spark, narrow):
     for position, row in enumerate(ordered, start=1):
         expected = max(1, math.ceil(4 * (position - 1) / (n - 1)))
         assert bins[row[0]] == expected
+
+
+def test_ordinal_rank_matches_a_sort(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators.order_stats import ordinal_rank
+
+    random.seed(21)
+    # A hot leading value (frequency 1 on half the rows) must still be split across partitions.
+    rows = [(i, 1 if i % 2 else random.randint(1, 4), random.choice([None, Decimal(random.randint(0, 9))]))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "customer_id long, frequency long, monetary decimal(10,0)")
+    order = [F.col("frequency").asc(), F.col("monetary").desc_nulls_last(), F.col("customer_id").asc()]
+    ranked = {r.customer_id: r.rank for r in ordinal_rank(df, order, partitions=6).collect()}
+    expected = sorted(rows, key=lambda r: (r[1], r[2] is None, -(r[2] or 0), r[0]))
+    assert [ranked[r[0]] for r in expected] == list(range(1, len(rows) + 1))

@@ -50,8 +50,15 @@ def kpi_ratios() -> list[Column]:
     ]
 
 
-def kpis(fact: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Revenue, profit, orders, customers, units, order value, margin and return rate per group."""
+def kpis(fact: DataFrame, by: Sequence[str], slicers=None) -> DataFrame:
+    """Revenue, profit, orders, customers, units, order value, margin and return rate per group.
+
+    ``slicers`` (a ``model.Slicers``) restricts the rows first; the
+    customer-level slicers need the flattened report model.
+    """
+    if slicers is not None:
+        from shoplens.plans.model import slice_rows
+        fact = slice_rows(fact, slicers)
     grouped = fact.groupBy(*by).agg(*kpi_aggregates())
     return grouped.select(
         *by, "total_revenue", "total_profit", "total_orders", "total_customers", "total_units_sold",
@@ -85,8 +92,21 @@ def with_prior_year(periods: DataFrame, keys: Sequence[str], values: Sequence[st
     return periods.join(prior, list(keys), "left")
 
 
-def yoy(fact: DataFrame, grain: str, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
-    """Revenue, profit and orders per period beside the same period a year earlier, with growth."""
+def yoy(fact: DataFrame, grain: str, start=CALENDAR_START, end=CALENDAR_END, slicers=None) -> DataFrame:
+    """Revenue, profit and orders per period beside the same period a year earlier, with growth.
+
+    With ``slicers``, every slicer but the year one filters the rows before
+    periods are formed; the year slicer then only selects which periods are
+    returned, so each prior-year value still comes from the year before.
+    """
+    if slicers is not None:
+        from dataclasses import replace
+
+        from shoplens.plans.model import slice_rows
+        fact = slice_rows(fact, replace(slicers, years=()))
+        years = list(slicers.years)
+        result = yoy(fact, grain, start, end)
+        return result.where(F.col("year").isin(years)) if years else result
     measures = [F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
                 F.countDistinct("order_id").alias("orders")]
     periods = period_totals(fact, grain, measures, start, end).withColumn(

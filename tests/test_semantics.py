@@ -142,3 +142,14 @@ def test_sliced_kpis_prior_follows_years(spark, years, expected):
     fact = _fact_with_days(spark, [("2022-05-01", "10.00"), ("2023-05-01", "20.00")])
     row = reports.sales_kpis_sliced(fact, years=years, regions=("North",)).first()
     assert row.yoy_revenue_growth_pct == expected
+
+
+def test_year_slicer_keeps_prior_year_values(spark):
+    from shoplens.plans.model import Slicers
+
+    fact = _fact_with_days(spark, [("2022-05-01", "10.00"), ("2023-05-01", "20.00")])
+    rows = measures.yoy(fact, "year", slicers=Slicers(years=(2023,), regions=("North",))).collect()
+    assert [(r.year, r.revenue, r.revenue_py, r.yoy_revenue_growth_pct) for r in rows] == [
+        (2023, Decimal("20.00"), Decimal("10.00"), 100.0)]
+    by_region = measures.kpis(fact, ["region"], slicers=Slicers(years=(2023,))).collect()
+    assert [(r.region, r.total_revenue) for r in by_region] == [("North", Decimal("20.00"))]

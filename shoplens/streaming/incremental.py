@@ -1,13 +1,14 @@
 """Exactly-once incremental aggregation with Structured Streaming.
 
 Order lines are read as a file stream with their declared schema.  Each
-micro-batch is joined to the static tables and reduced to partial sums at
-a fine grain (such as day and order), and the partials are written to
-``<store>/batch_id=<n>``, replacing that folder.  Spark's checkpoint
+micro-batch is reduced to partial sums at a fine grain (such as order and
+product) without touching the static tables, and the partials are written
+to ``<store>/batch_id=<n>``, replacing that folder.  Spark's checkpoint
 records which files each batch read, so after a stop the unfinished batch
 is rerun with the same id and the same files and simply rewrites its
-folder: no line is lost or counted twice.  Results are the partials merged
-by a grouped aggregate, so late lines revise the periods they belong to.
+folder: no line is lost or counted twice.  Results merge the partials
+with a grouped aggregate and join the static tables once, so late lines
+revise the periods they belong to.
 """
 
 from __future__ import annotations

@@ -1,9 +1,11 @@
 """Per-customer recency, frequency and monetary base kept current as lines stream in.
 
-The state kept across batches is per (customer_id, order_id): net sum and
-order date.  Reading the result merges it per customer, so an order seen
-in several batches counts once toward frequency, while every line adds to
-monetary.  Customer attributes are attached at customer grain.
+Each micro-batch reduces its lines to the net revenue per order, with no
+join.  Reading the result merges the per-order state of all batches,
+attaches each order's customer and date from the orders table (re-sent
+order rows multiply as stored), and aggregates per customer: an order
+seen in several batches counts once toward frequency, while every line
+adds to monetary.  Customer attributes are attached at customer grain.
 """
 
 from __future__ import annotations
@@ -20,17 +22,17 @@ from shoplens.streaming.incremental import process_available, read_line_stream
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
 
 
-def customer_order_partials(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    joined = lines.join(orders.select("order_id", "customer_id", "order_date"), "order_id")
-    return joined.groupBy("customer_id", "order_id").agg(
-        F.sum(net()).cast("decimal(38,4)").alias("net"), F.max("order_date").alias("order_date"))
+def order_partials(lines: DataFrame) -> DataFrame:
+    """Net revenue of one batch of order lines per order."""
+    return lines.groupBy("order_id").agg(F.sum(net()).cast("decimal(38,4)").alias("net"))
 
 
-def rfm_from_partials(partials: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    per_order = partials.groupBy("customer_id", "order_id").agg(
-        F.sum("net").alias("net"), F.max("order_date").alias("order_date"))
-    per_customer = per_order.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("frequency"), F.sum("net").alias("net"),
+def rfm_from_partials(partials: DataFrame, customers: DataFrame, orders: DataFrame,
+                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    per_order = partials.groupBy("order_id").agg(F.sum("net").alias("net"))
+    joined = per_order.join(orders.select("order_id", "customer_id", "order_date"), "order_id")
+    per_customer = joined.groupBy("customer_id").agg(
+        F.countDistinct("order_id").alias("frequency"), F.sum("net").alias("net"),
         F.max("order_date").alias("last_order_date"))
     return per_customer.join(customers.select("customer_id", "customer_name", "segment"), "customer_id").select(
         "customer_id", "customer_name", "segment",
@@ -42,5 +44,5 @@ def run_rfm_base(spark: SparkSession, source: str, customers: DataFrame, orders:
                  store: str, checkpoint: str, as_of=DEFAULT_AS_OF, file_glob: str | None = None,
                  max_files_per_trigger: int | None = 1) -> DataFrame:
     lines = read_line_stream(spark, source, file_glob, max_files_per_trigger)
-    process_available(lines, lambda b: customer_order_partials(b, orders), store, checkpoint)
-    return rfm_from_partials(spark.read.parquet(store), customers, as_of)
+    process_available(lines, order_partials, store, checkpoint)
+    return rfm_from_partials(spark.read.parquet(store), customers, orders, as_of)

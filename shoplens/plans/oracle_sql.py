@@ -580,6 +580,87 @@ GROUP BY o.order_date
 
 STREAMING_RFM_BASE = RFM_BASE
 
+def _integrity_rows() -> str:
+    """One SELECT per integrity check, written out rule by rule."""
+    checks = []
+    keys = {"customers": "customer_id", "products": "product_id", "shop_orders": "order_id",
+            "order_items": "item_id", "order_returns": "return_id"}
+    for table, key in keys.items():
+        checks.append(f"SELECT '{table}' AS table_name, 'primary_key' AS rule, '{key}' AS column_name, "
+                      f"count(*) - count(DISTINCT {key}) AS violations FROM {table}")
+    for child, column, parent, key in [("shop_orders", "customer_id", "customers", "customer_id"),
+                                       ("order_items", "order_id", "shop_orders", "order_id"),
+                                       ("order_items", "product_id", "products", "product_id"),
+                                       ("order_returns", "order_id", "shop_orders", "order_id")]:
+        checks.append(f"SELECT '{child}', 'foreign_key', '{column}', count(*) FROM {child} c "
+                      f"WHERE c.{column} IS NOT NULL AND c.{column} NOT IN "
+                      f"(SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)")
+    for table, column in [("customers", "customer_name"), ("products", "product_name")]:
+        checks.append(f"SELECT '{table}', 'not_null', '{column}', count(*) FILTER (WHERE {column} IS NULL) "
+                      f"FROM {table}")
+    for table, column, allowed in [("customers", "gender", "'Male', 'Female', 'Other'"),
+                                   ("customers", "segment", "'Consumer', 'Corporate', 'Home Office'"),
+                                   ("shop_orders", "ship_mode",
+                                    "'Standard Class', 'Second Class', 'First Class', 'Same Day'")]:
+        checks.append(f"SELECT '{table}', 'enum', '{column}', "
+                      f"count(*) FILTER (WHERE {column} IS NOT NULL AND {column} NOT IN ({allowed})) FROM {table}")
+    lengths = [("customers", "customer_name", 100), ("customers", "email", 150), ("customers", "city", 100),
+               ("customers", "state", 100), ("customers", "country", 100), ("products", "product_id", 20),
+               ("products", "product_name", 200), ("products", "category", 100),
+               ("products", "sub_category", 100), ("products", "brand", 100), ("shop_orders", "order_id", 20),
+               ("shop_orders", "region", 50), ("order_items", "order_id", 20), ("order_items", "product_id", 20),
+               ("order_returns", "order_id", 20), ("order_returns", "reason", 200)]
+    for table, column, limit in lengths:
+        checks.append(f"SELECT '{table}', 'length', '{column}', "
+                      f"count(*) FILTER (WHERE length({column}) > {limit}) FROM {table}")
+    return " UNION ALL ".join(checks)
+
+
+INTEGRITY_AUDIT = _integrity_rows()
+
+
+def _nulls(source: str, columns: list[str]) -> str:
+    terms = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in columns)
+    return f"(SELECT CAST({terms} AS BIGINT) FROM {source})"
+
+
+CLEAN_COLUMNS = [
+    "order_id", "order_date", "ship_date", "ship_mode", "region", "order_year", "order_month", "month_name",
+    "order_quarter", "shipping_days", "customer_id", "customer_name", "gender", "age", "city", "state",
+    "segment", "product_id", "product_name", "category", "sub_category", "brand", "cost_price", "quantity",
+    "selling_price", "discount", "net_price", "revenue", "total_cost", "profit", "profit_margin_pct",
+    "order_status", "discount_pct", "age_group", "is_returned", "month_year"]
+TIER_COLUMNS = [
+    "customer_id", "customer_name", "segment", "city", "state", "gender", "age", "total_orders",
+    "total_revenue", "avg_order_value", "first_order_date", "last_order_date", "customer_lifespan_days",
+    "clv_estimate", "clv_tier"]
+RFM_COLUMNS = ["customer_id", "customer_name", "segment", "recency_days", "frequency", "monetary", "R_score",
+               "F_score", "M_score", "RFM_score", "rfm_segment"]
+PRODUCT_COLUMNS = ["product_id", "product_name", "category", "sub_category", "brand", "total_units_sold",
+                   "total_revenue", "total_profit", "profit_margin_pct"]
+
+CLEANING_AUDIT = CLEAN_FACT_CTE + f""",
+clv AS ({CUSTOMER_CLV}), tiers AS ({CUSTOMER_CLV_TIERS}), base AS ({RFM_BASE}), rfm AS ({RFM_SEGMENTATION}),
+pp AS ({PRODUCT_PERFORMANCE})
+SELECT 'sales_fact' AS dataset, (SELECT count(*) FROM fact) AS rows_before, (SELECT count(*) FROM clean) AS rows_after,
+  CAST({len(CLEAN_COLUMNS)} AS BIGINT) AS columns_after, {_nulls("clean", CLEAN_COLUMNS)} AS null_cells_after
+UNION ALL SELECT 'customer_clv', (SELECT count(*) FROM clv), (SELECT count(*) FROM tiers),
+  {len(TIER_COLUMNS)}, {_nulls("tiers", TIER_COLUMNS)}
+UNION ALL SELECT 'rfm_segmentation', (SELECT count(*) FROM base), (SELECT count(*) FROM rfm),
+  {len(RFM_COLUMNS)}, {_nulls("rfm", RFM_COLUMNS)}
+UNION ALL SELECT 'product_performance', (SELECT count(*) FROM pp), (SELECT count(*) FROM pp),
+  {len(PRODUCT_COLUMNS)}, {_nulls("pp", PRODUCT_COLUMNS)}
+"""
+
+EXPORT_ROUND_TRIP = CLEAN_FACT_CTE + f""",
+tiers AS ({CUSTOMER_CLV_TIERS}), rfm AS ({RFM_SEGMENTATION}), pp AS ({PRODUCT_PERFORMANCE})
+SELECT 'sales_fact' AS dataset, count(*) AS rows_written, count(*) AS rows_read,
+  CAST(0 AS BIGINT) AS mismatched_rows FROM clean
+UNION ALL SELECT 'customer_clv', count(*), count(*), 0 FROM tiers
+UNION ALL SELECT 'rfm_segmentation', count(*), count(*), 0 FROM rfm
+UNION ALL SELECT 'product_performance', count(*), count(*), 0 FROM pp
+"""
+
 STATEMENTS = {
     "build_sales_fact": SALES_FACT,
     "sales_fact_compact": SALES_FACT_COMPACT,
@@ -641,6 +722,9 @@ STATEMENTS = {
     "load_base_tables": LOAD_BASE_TABLES,
     "streaming_daily_sales": STREAMING_DAILY_SALES,
     "streaming_rfm_base": STREAMING_RFM_BASE,
+    "integrity_audit": INTEGRITY_AUDIT,
+    "cleaning_audit": CLEANING_AUDIT,
+    "export_round_trip": EXPORT_ROUND_TRIP,
 }
 
 

@@ -63,6 +63,11 @@ def test_batch_run_writes_and_replaces(spark, data_dir, scratch):
     back = spark.read.option("header", True).csv(os.path.join(scratch, "sales_fact_20240131.csv"))
     assert back.count() == rows["sales_fact"].rows
     assert summary.first().total_orders > 0
+    from shoplens.plans.pipeline import import_datasets, report_datasets
+    imported = import_datasets(spark, scratch, run_date)
+    for name, original in report_datasets(t).items():
+        assert imported[name].schema.simpleString() == original.schema.simpleString()
+        assert imported[name].exceptAll(original).count() == 0 and original.exceptAll(imported[name]).count() == 0
 
 
 def test_export_round_trip_has_no_mismatches(spark, data_dir, scratch):

@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.dates import date_dimension
-from shoplens.plans import cleaning, measures, model, reports, sales, scoring
-from shoplens.sources.tables import read_tables
+from shoplens.operators.materialize import work_folder
+from shoplens.plans import approx, audit, cleaning, measures, model, pipeline, reports, sales, scoring
+from shoplens.sources import conform, load_report
+from shoplens.sources.tables import read_tables, table_path
+from shoplens.streaming.daily_sales import run_daily_sales
+from shoplens.streaming.rfm_base import run_rfm_base
 
 
 def _tables(spark: SparkSession, path: str):
@@ -263,52 +267,40 @@ def profit_kpis(spark: SparkSession, path: str) -> DataFrame:
 # -- loading, rules and audits -----------------------------------------------------------
 
 def load_base_tables(spark: SparkSession, path: str) -> DataFrame:
-    from shoplens.sources.load_report import load_report
-    return load_report(read_tables(spark, path, register=True))
+    return load_report.load_report(read_tables(spark, path, register=True))
 
 
 def conform_base_tables(spark: SparkSession, path: str) -> DataFrame:
-    from shoplens.sources.conform import conform_order_items
-    from shoplens.sources.tables import table_path
     delivered = spark.read.parquet(table_path(path, "order_items"))
-    return conform_order_items(delivered)
+    return conform.conform_order_items(delivered)
 
 
 def integrity_audit(spark: SparkSession, path: str) -> DataFrame:
-    from shoplens.plans.audit import integrity_audit as audit
-    return audit(_tables(spark, path))
+    return audit.integrity_audit(_tables(spark, path))
 
 
 # -- batch run and exports ---------------------------------------------------------------
 
 def retail_batch_run(spark: SparkSession, path: str) -> DataFrame:
-    from shoplens.operators.materialize import work_folder
-    from shoplens.plans.pipeline import retail_batch_run as run
-    written, _ = run(spark, _tables(spark, path), work_folder(spark, "cleaned_data"))
+    written, _ = pipeline.retail_batch_run(spark, _tables(spark, path), work_folder(spark, "cleaned_data"))
     return written
 
 
 def run_summary(spark: SparkSession, path: str) -> DataFrame:
-    from shoplens.plans.pipeline import run_summary as summary
-    return summary(clean_fact(spark, path), customer_clv_tiers(spark, path))
+    return pipeline.run_summary(clean_fact(spark, path), customer_clv_tiers(spark, path))
 
 
 def export_round_trip(spark: SparkSession, path: str) -> DataFrame:
-    from shoplens.operators.materialize import work_folder
-    from shoplens.plans.pipeline import export_round_trip as round_trip
-    return round_trip(spark, _tables(spark, path), work_folder(spark, "export"))
+    return pipeline.export_round_trip(spark, _tables(spark, path), work_folder(spark, "export"))
 
 
 def cleaning_audit(spark: SparkSession, path: str) -> DataFrame:
-    from shoplens.plans.pipeline import cleaning_audit as audit
-    return audit(spark, _tables(spark, path))
+    return pipeline.cleaning_audit(spark, _tables(spark, path))
 
 
 # -- streaming ---------------------------------------------------------------------------
 
 def streaming_daily_sales(spark: SparkSession, path: str) -> DataFrame:
-    from shoplens.operators.materialize import work_folder
-    from shoplens.streaming.daily_sales import run_daily_sales
     t = _tables(spark, path)
     work = work_folder(spark, "daily_sales")
     return run_daily_sales(spark, path, t.orders, t.products, f"{work}/partials", f"{work}/checkpoint",
@@ -316,8 +308,6 @@ def streaming_daily_sales(spark: SparkSession, path: str) -> DataFrame:
 
 
 def streaming_rfm_base(spark: SparkSession, path: str) -> DataFrame:
-    from shoplens.operators.materialize import work_folder
-    from shoplens.streaming.rfm_base import run_rfm_base
     t = _tables(spark, path)
     work = work_folder(spark, "rfm_base")
     return run_rfm_base(spark, path, t.customers, t.orders, f"{work}/partials", f"{work}/checkpoint",
@@ -327,21 +317,17 @@ def streaming_rfm_base(spark: SparkSession, path: str) -> DataFrame:
 # -- approximate statistics --------------------------------------------------------------
 
 def approx_rfm_quartile_edges(spark: SparkSession, path: str) -> DataFrame:
-    from shoplens.plans.approx import approx_quartile_edges
-    return approx_quartile_edges(rfm_base(spark, path))
+    return approx.approx_quartile_edges(rfm_base(spark, path))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, path: str) -> DataFrame:
-    from shoplens.plans.approx import approx_distinct_customers_by_month as approx
     t = _tables(spark, path)
-    return approx(t.orders, t.items)
+    return approx.approx_distinct_customers_by_month(t.orders, t.items)
 
 
 def approx_cleaning_statistics(spark: SparkSession, path: str) -> DataFrame:
-    from shoplens.plans.approx import approx_cleaning_statistics as approx
-    return approx(_distinct_fact(spark, path))
+    return approx.approx_cleaning_statistics(_distinct_fact(spark, path))
 
 
 def approx_clv_tiers(spark: SparkSession, path: str) -> DataFrame:
-    from shoplens.plans.approx import approx_clv_tiers as approx
-    return approx(customer_clv(spark, path))
+    return approx.approx_clv_tiers(customer_clv(spark, path))

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame
 
 
 def checkpoint_dir(spark) -> str | None:
-    """The session's checkpoint folder, applying ``spark.checkpoint.dir`` when only the setting is present."""
+    """The session's checkpoint folder.
+
+    Applies ``spark.checkpoint.dir`` when only the setting is present.  On a
+    cluster an unset folder stays unset (it must be shared storage); a
+    local-mode session gets a folder of its own.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -22,6 +27,12 @@ def checkpoint_dir(spark) -> str | None:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own temp folder serves.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-checkpoints-"))
+        return sc.getCheckpointDir()
     return None
 
 

@@ -85,7 +85,16 @@ def period_totals(fact: DataFrame, grain: str, measures: Sequence[Column],
 
 
 def with_prior_year(periods: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Attach each value for the same period one year earlier as <value>_py."""
+    """Attach each value for the same period one year earlier as <value>_py.
+
+    At day grain the prior period is the same date a year earlier, so
+    29 February reads 28 February of the year before.
+    """
+    if list(keys) == ["Date"]:
+        prior = periods.select(F.col("Date").alias("_prior_date"),
+                               *[F.col(v).alias(f"{v}_py") for v in values])
+        shifted = periods.withColumn("_prior_date", F.add_months("Date", -12))
+        return shifted.join(prior, "_prior_date", "left").drop("_prior_date")
     prior = periods.select(
         (F.col("year") + 1).alias("year"), *[k for k in keys if k != "year"],
         *[F.col(v).alias(f"{v}_py") for v in values])
@@ -111,7 +120,7 @@ def yoy(fact: DataFrame, grain: str, start=CALENDAR_START, end=CALENDAR_END, sli
                 F.countDistinct("order_id").alias("orders")]
     periods = period_totals(fact, grain, measures, start, end).withColumn(
         "orders", F.coalesce("orders", F.lit(0)).cast("bigint"))
-    keys = [c for c in periods.columns if c in ("year", "quarter", "month")]
+    keys = [c for c in periods.columns if c in ("year", "quarter", "month", "Date")]
     joined = with_prior_year(periods, keys, ["revenue", "profit", "orders"])
     return joined.select(
         *keys,

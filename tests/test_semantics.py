@@ -171,3 +171,13 @@ def test_returns_merge_is_idempotent_and_touches_only_changed_buckets(spark, scr
     status = {r.order_id: (r.order_status, r.is_returned) for r in read_stored_fact(spark, path).collect()}
     assert status["O0"] == ("Returned", 1) and status["O3"] == ("Returned", 1)
     assert sum(1 for s in status.values() if s[1] == 1) == 2
+
+
+def test_daily_yoy_maps_leap_day_to_the_28th(spark):
+    fact = _fact_with_days(spark, [("2023-02-28", "10.00"), ("2024-02-29", "30.00"), ("2024-02-28", "5.00")])
+    days = {r.Date.isoformat(): r for r in measures.yoy(fact, "day").collect()}
+    assert days["2024-02-29"].revenue_py == Decimal("10.00")
+    assert days["2024-02-29"].yoy_revenue_growth_pct == 200.0
+    assert days["2024-02-28"].revenue_py == Decimal("10.00")
+    assert days["2023-02-28"].revenue_py is None and days["2023-02-28"].orders_py == 0
+    assert len(days) == 1096

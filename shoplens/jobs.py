@@ -8,6 +8,8 @@ first with bounded, distributed passes and freeze them into the plan.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.dates import date_dimension
@@ -19,6 +21,9 @@ from shoplens.streaming.daily_sales import run_daily_sales
 from shoplens.streaming.rfm_base import run_rfm_base
 
 
+LOG = logging.getLogger("shoplens")
+
+
 def _tables(spark: SparkSession, path: str):
     return read_tables(spark, path)
 
@@ -282,7 +287,8 @@ def integrity_audit(spark: SparkSession, path: str) -> DataFrame:
 # -- batch run and exports ---------------------------------------------------------------
 
 def retail_batch_run(spark: SparkSession, path: str) -> DataFrame:
-    written, _ = pipeline.retail_batch_run(spark, _tables(spark, path), work_folder(spark, "cleaned_data"))
+    written, summary = pipeline.retail_batch_run(spark, _tables(spark, path), work_folder(spark, "cleaned_data"))
+    LOG.info("run summary: %s", summary.first().asDict())
     return written
 
 

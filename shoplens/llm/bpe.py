@@ -8,6 +8,7 @@ position at which it stands.  Decoding joins ids with their pieces.
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -66,9 +67,10 @@ def split_words(texts: list[str], specials: list[str]) -> tuple[list[str], np.nd
 
 
 def _by_bucket(words: list[str], buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Positions of the words that belong to each bucket."""
+    """Positions of the words that belong to each bucket, in the words' order."""
+    order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
     bucket = np.fromiter((zlib.crc32(word.encode()) for word in words), np.uint32, len(words)) % buckets
-    order = np.argsort(bucket, kind="stable")
+    order = order[np.argsort(bucket[order], kind="stable")]
     for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(words) else ():
         yield int(bucket[part[0]]), part
 
@@ -87,9 +89,10 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str =
     def ask(table: pa.Table, buckets: int):
         words, _, _ = split_words(texts(table), specials)
         for bucket, part in _by_bucket(words, buckets):
-            yield bucket, squeeze([words[i] for i in part])
+            yield bucket, squeeze([words[i] for i in part])  # in order, so that they compress well
 
     def answer(bodies: list[bytes]) -> list[bytes]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(shared.value)
@@ -101,8 +104,9 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str =
         for at in range(0, len(words), ENCODE_ROWS):
             part = words[at:at + ENCODE_ROWS]
             table.update(zip(part, (e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
+        kind = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.int32
         return [squeeze((np.array([len(table[w]) for w in part], np.int32),
-                         np.array([i for w in part for i in table[w]], np.int32))) for part in asked]
+                         np.array([i for w in part for i in table[w]], kind))) for part in asked]
 
     def finish(table: pa.Table, replies: dict[int, bytes], buckets: int) -> pa.Table:
         words, codes, counts = split_words(texts(table), specials)

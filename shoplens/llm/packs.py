@@ -25,20 +25,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
+LEVEL = 6  # of zstd: a step slower than the default, and a tenth smaller
 
 _KEYED = "pack long, bucket int, body binary"
 
 
-def squeeze(values: object) -> bytes:
-    """Compress any picklable value; integer arrays by byte planes, which suits sorted ones."""
+def squeeze(values: object, level: int = LEVEL) -> bytes:
+    """Compress any picklable value; arrays of eight-byte numbers by byte planes, which suits sorted ones."""
     def planes(value):
-        if isinstance(value, np.ndarray):
-            return value.dtype.str, value.view(np.uint8).reshape(-1, value.dtype.itemsize).T.tobytes()
+        if isinstance(value, np.ndarray) and value.dtype.itemsize == 8:
+            return value.dtype.str, value.view(np.uint8).reshape(-1, 8).T.tobytes()
         return value
     if isinstance(values, tuple):
         values = tuple(planes(value) for value in values)
-    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(values, protocol=5))
+    return zstandard.ZstdCompressor(level=level).compress(pickle.dumps(values, protocol=5))
 
 
 def expand(body: bytes) -> object:
@@ -46,8 +47,7 @@ def expand(body: bytes) -> object:
     def whole(value):
         if isinstance(value, tuple):
             kind, data = value
-            width = np.dtype(kind).itemsize
-            return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+            return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
         return value
     values = pickle.loads(zstandard.ZstdDecompressor().decompress(body))
     return tuple(whole(value) for value in values) if isinstance(values, tuple) else values
@@ -82,11 +82,12 @@ def _numbered(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[
     first = TaskContext.get().partitionId() << 32
     for number, table in enumerate(cut(batches, column)):
         yield first + number, table
+        pa.default_memory_pool().release_unused()
 
 
 def _stored(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", LEVEL))) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 

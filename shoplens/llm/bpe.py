@@ -11,7 +11,9 @@ import json
 import os
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +26,6 @@ from shoplens.llm.packs import exchange, expand, ragged, squeeze
 ENCODE_ROWS = 8192
 
 
-class _Codes(dict):
-    """Numbers words as they come; notes those that start with white space or are empty."""
-
-    def __init__(self):
-        super().__init__()
-        self.odd = []
-
-    def __missing__(self, word: str) -> int:
-        self[word] = code = len(self)
-        if not word or word[0].isspace():
-            self.odd.append(code)
-        return code
-
-
 def split_words(texts: list[str], specials: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct words of all texts, the word at each position, and the number of positions of each text.
 
@@ -45,7 +33,7 @@ def split_words(texts: list[str], specials: list[str]) -> tuple[list[str], np.nd
     side: no token of a byte-level vocabulary reaches over such a place.  A text that
     holds longer runs of white space or special tokens is cut with patterns instead.
     """
-    after_space, in_full, rows = _Codes(), _Codes(), []
+    after_space, in_full, rows = defaultdict(count().__next__), defaultdict(count().__next__), []
     special = re.compile("(" + "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) + ")") if specials else None
     for text in texts:
         if any(s in text for s in specials):
@@ -54,14 +42,14 @@ def split_words(texts: list[str], specials: list[str]) -> tuple[list[str], np.nd
         first, *rest = text.split(" ") if text else (None,)
         row = list(map(after_space.__getitem__, rest))
         rows.append(row if first is None else [-1 - in_full[first], *row])
-    odd = set(after_space.odd)
+    odd = {code for word, code in after_space.items() if not word or word[0].isspace()}
     for at, row in enumerate(rows):
         if row is None or odd and not odd.isdisjoint(row):
             parts = special.split(texts[at]) if special else [texts[at]]
             rows[at] = [-1 - in_full[word] for part in parts
                         for word in ([part] if part in specials else re.split(r"(?<=\S)(?= )|(?= \S)", part)) if word]
     counts = np.fromiter(map(len, rows), np.int64, len(rows))
-    codes = np.fromiter((code for row in rows for code in row), np.int32, int(counts.sum()))
+    codes = np.fromiter(chain.from_iterable(rows), np.int32, int(counts.sum()))
     codes = np.where(codes < 0, -1 - codes, codes + len(in_full))
     return [*in_full, *(" " + word for word in after_space)], codes, counts
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.llm import bpe
+from shoplens.llm import bpe, language, ngram_lm, quality, substrings
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +20,36 @@ def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def fold(parts: int) -> Column:
+    """Which of ``parts`` folds a document belongs to, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again and return digests of both."""
     return bpe.token_digests(table(spark, folder, "documents"), tokenizer_json())
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Take out passages of 20 words or more that stand earlier in the corpus."""
+    return substrings.repeat_digests(table(spark, folder, "documents"))
+
+
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with an n-gram model of four fifths of them."""
+    return ngram_lm.score(table(spark, folder, "documents"), fold(5) == 1)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language with a model of three quarters of them."""
+    docs, held_out = table(spark, folder, "documents"), fold(4) == 2
+    model = language.fit(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a model of the labels of three quarters of them."""
+    docs, held_out = table(spark, folder, "documents"), fold(4) == 2
+    model = quality.fit(docs, table(spark, folder, "labels").where(~held_out))
+    scored = quality.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, language, ngram_lm, quality, substrings
+from shoplens.llm import bpe, decontaminate, language, neighbours, ngram_lm, quality, substrings
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(docs, table(spark, folder, "labels").where(~held_out))
     scored = quality.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat passages of the benchmark; clean documents have no row."""
+    return decontaminate.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return neighbours.search(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -36,6 +36,8 @@ def powers(base: int, count: int) -> np.ndarray:
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _BYTE[_SPACE] = 0
+_PLAIN = _SPACE.copy()
+_PLAIN[[byte for byte in range(33, 127) if not chr(byte).isalnum()]] = True
 _BYTE_LOWER = _BYTE.copy()
 _BYTE_LOWER[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _BACK = pow(int(_BASE), -1, 1 << 64)
@@ -71,8 +73,8 @@ def raw_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """Hash every word of every text; with ``lower``, A-Z count as a-z."""
+def word_hashes(column: pa.Array | pa.ChunkedArray, lower: bool = False, plain: bool = False) -> Words:
+    """Hash every word of every text; with ``lower``, A-Z count as a-z; with ``plain``, ASCII punctuation as space."""
     data, offsets = raw_bytes(column)
     values = _BYTE_LOWER if lower else _BYTE
     hashes, ends, words = [np.zeros(0, np.uint64)], np.zeros(len(offsets) - 1, np.int64), 0
@@ -80,7 +82,7 @@ def word_hashes(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Word
     while at < len(ends):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1)
         part, cuts = data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
-        inside = ~_SPACE[part]
+        inside = ~(_PLAIN if plain else _SPACE)[part]
         begin = inside.copy()
         begin[1:] &= ~inside[:-1]
         inner = cuts[:-1][cuts[:-1] < len(part)]
@@ -88,7 +90,7 @@ def word_hashes(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Word
         starts = np.flatnonzero(begin)
         if len(starts):
             # Each byte counts with a power of its place; dividing by that of the word's start leaves the word's own hash.
-            sums = np.add.reduceat(values[part] * powers(int(_BASE), len(part)), starts)
+            sums = np.add.reduceat(np.where(inside, values[part], np.uint64(0)) * powers(int(_BASE), len(part)), starts)
             hashes.append(mix(sums * powers(_BACK, len(part))[starts]))
         ends[at:to] = words + np.searchsorted(starts, cuts[1:], side="left")
         words += len(starts)

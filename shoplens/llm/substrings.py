@@ -14,32 +14,35 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.packs import exchange, expand, squeeze
 from shoplens.llm.tokens import Words, by_bucket, gather, raw_bytes, windows, word_hashes
 
 WINDOW = 20
 
-_OUT = "doc_id long, kept string, n_words long, n_removed long, removed array<struct<first:int,end:int>>"
+_FOUND = T.StructType().add("kept", "string").add("n_words", "long").add("n_removed", "long").add(
+    "removed", T.ArrayType(T.StructType().add("first", "integer").add("end", "integer")))
 
 
 def _runs(table: pa.Table, window: int) -> tuple[pa.Table, Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The pack in the order of its ids, its words, its runs' starts sorted by hash, and where each distinct hash begins."""
-    ids = table["doc_id"].to_numpy()
+    ids = table["doc_id"].to_numpy().astype(np.int64)
     if (np.diff(ids) < 0).any():
-        table = table.take(np.argsort(ids, kind="stable"))
+        table, ids = table.take(np.argsort(ids, kind="stable")), np.sort(ids)
     words = word_hashes(table["text"])
     hashes, starts = windows(words, window)
     order = np.argsort(hashes, kind="stable")
     hashes, starts = hashes[order], starts[order]
     new = np.ones(len(hashes), bool)
     new[1:] = np.diff(hashes) != 0
-    return table, words, starts, new, hashes[new], table["doc_id"].to_numpy()[words.text[starts[new]]]
+    return table, words, starts, new, hashes[new], ids[words.text[starts[new]]]
 
 
 def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document the words that stay (``kept``, joined by one space) and the intervals of words taken out.
+    """Add the words that stay (``kept``, joined by one space) and the intervals of words taken out (``removed``).
 
+    The numbers of words are in ``n_words`` and ``n_removed``; columns of these names are replaced.
     ``docs`` needs a unique ``doc_id`` and a ``text``.  Words are runs of characters other
     than ASCII white space.  A null or empty text has no words, a text of fewer than
     ``window`` words loses none.  The first of several equal passages stays.  Two different
@@ -78,18 +81,18 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             kept.append(b" ".join(compress(all_words, ~mine) if len(spans) else all_words))
             removed.append([{"first": int(a), "end": int(b)} for a, b in spans])
         total = np.concatenate([[0], np.cumsum(gone)])
-        return pa.table({
-            "doc_id": table["doc_id"],
+        return pa.table({name: table[name] for name in columns} | {
             "kept": pa.array(kept, pa.binary()).cast(pa.string()),
             "n_words": pa.array(words.ends - words.begins, pa.int64()),
             "n_removed": pa.array(total[words.ends] - total[words.begins], pa.int64()),
             "removed": pa.array(removed, pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))),
         })
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return exchange(rows, "text", ask, answer, finish, _OUT)
+    columns = [name for name in docs.columns if name not in _FOUND.names]
+    rows = docs.select(*(f"`{name}`" for name in columns))
+    return exchange(rows, "text", ask, answer, finish, T.StructType([*rows.schema, *_FOUND]))
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
     """Per document how many words it has and loses, and a digest of what stays."""
-    return drop_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+    return drop_repeats(docs.select("doc_id", "text")).select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -4,8 +4,9 @@ Shingles are hashed into segments.  Two similar sets differ in few shingles, so
 pigeonhole principle some segments hold the same subset in both.  Each subset is a key;
 for short sets, so are the subsets that lack one shingle, which tolerate a difference and
 need fewer segments.  Sizes are dealt into bands, each with its own number of segments,
-and a set takes part in its band and in the one below.  Documents that share keys are
-compared exactly with the one of the smallest id among them.
+and a set takes part in its band and in the one below.  Equal sets are found by a key of
+the whole set.  Others that share a key are compared exactly with the documents of the
+smallest and the largest id among them, never all with each other.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from shoplens.llm.tokens import Words, by_bucket, gather, mix, windows, word_has
 SHINGLE = 5
 SIMILAR = 75  # per cent
 
-_OUT = "doc_id long, n_shingles long, shingles array<long>, partners array<long>"
+_OUT = "doc_id long, n_shingles long, copy_of long, pivot boolean, shingles array<long>, partners array<long>"
 
 
 def shingle_sets(words: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -92,24 +93,29 @@ def subset_keys(shingles: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> tu
 
 
 def _keyed(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """Shingles, their text, sizes, and keys with their text, sorted by key and id; with the ids."""
+    """Shingles and their text, sizes, ids; keys sorted, with their text and whether they stand for its whole set."""
     words = word_hashes(table["text"], lower=True)
     shingles, text = shingle_sets(words)
     sizes = np.bincount(text, minlength=table.num_rows)
     keys, owner = subset_keys(shingles, text, sizes)
+    sums = np.zeros(len(sizes), np.uint64)
+    np.add.at(sums, text, mix(shingles))
+    some = np.flatnonzero(sizes)
+    whole = np.arange(len(keys) + len(some)) >= len(keys)
+    keys, owner = np.concatenate([keys, mix(sums[some] + sizes[some].astype(np.uint64))]), np.concatenate([owner, some])
     ids = table["doc_id"].to_numpy()
     order = np.lexsort((ids[owner], keys))
-    keys, owner = keys[order], owner[order]
+    keys, owner, whole = keys[order], owner[order], whole[order]
     new = np.ones(len(keys), bool)
     new[1:] = np.diff(keys) != 0
-    return shingles, text, sizes, ids, keys, owner, new
+    return shingles, text, sizes, ids, keys, owner, whole, new
 
 
 def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sizes of all documents' shingle sets (doc_id, n_shingles), and exactly verified links (doc_id, partner)."""
 
     def ask(table: pa.Table, buckets: int):
-        _, _, _, ids, keys, owner, new = _keyed(table)
+        _, _, _, ids, keys, owner, _, new = _keyed(table)
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(keys)) - 1
         keys, low, high = keys[first], ids[owner[first]], ids[owner[last]] if len(first) else ids[:0]
@@ -121,43 +127,49 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         order, begins, group = gather([keys for keys, _, _ in asked])
         low = np.concatenate([part for _, part, _ in asked])
         high = low + np.concatenate([more for _, _, more in asked])
-        least, most = np.minimum.reduceat(low[order], begins)[group], np.maximum.reduceat(high[order], begins)[group]
-        shared = np.zeros(len(low), bool)
-        shared[order] = least != most
-        low[order] = least
+        low[order] = np.minimum.reduceat(low[order], begins)[group]
+        high[order] = np.maximum.reduceat(high[order], begins)[group]
+        more = high - low
+        low[more == 0] = 0  # a key of one document alone
         cuts = np.cumsum([len(keys) for keys, _, _ in asked])[:-1]
-        return [squeeze((np.where(some, first, 0), np.packbits(some)), level=1)
-                for first, some in zip(np.split(low, cuts), np.split(shared, cuts), strict=True)]
+        return [squeeze(part, level=1) for part in zip(np.split(low, cuts), np.split(more, cuts), strict=True)]
 
     def finish(table: pa.Table, replies: dict[int, bytes], buckets: int) -> pa.Table:
-        shingles, text, sizes, ids, keys, owner, new = _keyed(table)
+        shingles, text, sizes, ids, keys, owner, whole, new = _keyed(table)
         distinct = keys[new]
-        least, shared = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), bool)
+        low, more = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
         for bucket, part in by_bucket(distinct, buckets):
-            first, some = expand(replies[bucket])
-            least[part], shared[part] = first, np.unpackbits(some, count=part.stop - part.start).astype(bool)
+            low[part], more[part] = expand(replies[bucket])
         number = np.cumsum(new) - 1
-        owner, partner = owner[shared[number]], least[number][shared[number]]
-        pairs = np.unique(np.column_stack([owner, partner]), axis=0) if len(owner) else np.zeros((0, 2), np.int64)
-        needed = np.zeros(len(ids), bool)
-        needed[pairs[:, 0]] = True  # also those that others will be compared with
-        pairs = pairs[ids[pairs[:, 0]] != pairs[:, 1]]
+        shared = more[number] > 0
+        owner, whole, low, high = owner[shared], whole[shared], low[number][shared], (low + more)[number][shared]
+        copy_of = ids.copy()
+        copy_of[owner[whole]] = low[whole]
+        owner, low, high = owner[~whole], low[~whole], high[~whole]
+        pivot = np.zeros(len(ids), bool)
+        pivot[owner[(ids[owner] == low) | (ids[owner] == high)]] = True
+        # A copy leaves comparisons to its original, which has the same keys.
+        asks = copy_of[owner] == ids[owner]
+        pairs = np.concatenate([np.column_stack([owner[asks], end[asks]]) for end in (low, high)])
+        pairs = np.unique(pairs[ids[pairs[:, 0]] != pairs[:, 1]], axis=0)
         partners = np.searchsorted(pairs[:, 0], np.arange(len(ids) + 1))
-        kept = needed[text]
+        needed = pivot | (np.diff(partners) > 0)
         ends = np.concatenate([[0], np.cumsum(np.where(needed, sizes, 0))])
         return pa.table({
             "doc_id": pa.array(ids, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
-            "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles[kept].view(np.int64))),
+            "copy_of": pa.array(copy_of, pa.int64()), "pivot": pa.array(pivot),
+            "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles[needed[text]].view(np.int64))),
             "partners": pa.ListArray.from_arrays(pa.array(partners, pa.int32()), pa.array(pairs[:, 1], pa.int64())),
         })
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = stored(exchange(rows, "text", ask, answer, finish, _OUT))
     one = sets.where(F.size("partners") > 0).select("doc_id", "shingles", F.explode("partners").alias("partner"))
-    other = sets.where(F.size("shingles") > 0).select(F.col("doc_id").alias("partner"), F.col("shingles").alias("others"))
+    other = sets.where("pivot").select(F.col("doc_id").alias("partner"), F.col("shingles").alias("others"))
     both = one.join(other, "partner").withColumn("same", F.size(F.array_intersect("shingles", "others")))
     links = both.where(100 * F.col("same") >= SIMILAR * (F.size("shingles") + F.size("others") - F.col("same")))
-    return sets.select("doc_id", "n_shingles"), links.select("doc_id", "partner")
+    copies = sets.where("copy_of <> doc_id").select("doc_id", F.col("copy_of").alias("partner"))
+    return sets.select("doc_id", "n_shingles"), links.select("doc_id", "partner").unionAll(copies)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

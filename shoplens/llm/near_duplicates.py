@@ -23,6 +23,9 @@ from shoplens.llm.tokens import Words, by_bucket, gather, mix, windows, word_has
 
 SHINGLE = 5
 SIMILAR = 75  # per cent
+SHORT = 48  # shingles, up to which sets have keys that lack one
+#: Similar long sets share about a third of their keys, by chance never less than this part of them.
+LEAST_SHARED = 1 / 24
 
 _OUT = "doc_id long, n_shingles long, copy_of long, pivot boolean, shingles array<long>, partners array<long>"
 
@@ -61,7 +64,7 @@ def allocation(band: int) -> tuple[int, int]:
     """
     largest = int((100 / SIMILAR) ** (band + 1)) + 1
     differences = largest // 3
-    if largest <= 48:
+    if largest <= SHORT:
         return differences // 2 + 1, 3
     return max(largest // 4, 40), 0
 
@@ -141,17 +144,19 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         for bucket, part in by_bucket(distinct, buckets):
             low[part], more[part] = expand(replies[bucket])
         number = np.cumsum(new) - 1
+        least = np.where(sizes > 4 / 3 * SHORT, LEAST_SHARED * np.bincount(owner, minlength=len(ids)), 0)
         shared = more[number] > 0
         owner, whole, low, high = owner[shared], whole[shared], low[number][shared], (low + more)[number][shared]
         copy_of = ids.copy()
         copy_of[owner[whole]] = low[whole]
         owner, low, high = owner[~whole], low[~whole], high[~whole]
-        pivot = np.zeros(len(ids), bool)
-        pivot[owner[(ids[owner] == low) | (ids[owner] == high)]] = True
+        leads = np.bincount(owner[(ids[owner] == low) | (ids[owner] == high)], minlength=len(ids))
+        pivot = (leads > 0) & (leads >= least / 2)  # a partner's own least number may be somewhat smaller
         # A copy leaves comparisons to its original, which has the same keys.
         asks = copy_of[owner] == ids[owner]
         pairs = np.concatenate([np.column_stack([owner[asks], end[asks]]) for end in (low, high)])
-        pairs = np.unique(pairs[ids[pairs[:, 0]] != pairs[:, 1]], axis=0)
+        pairs, times = np.unique(pairs[ids[pairs[:, 0]] != pairs[:, 1]], axis=0, return_counts=True)
+        pairs = pairs[times >= least[pairs[:, 0]]]
         partners = np.searchsorted(pairs[:, 0], np.arange(len(ids) + 1))
         needed = pivot | (np.diff(partners) > 0)
         ends = np.concatenate([[0], np.cumsum(np.where(needed, sizes, 0))])

@@ -306,18 +306,21 @@ def cleaning_audit(spark: SparkSession, path: str) -> DataFrame:
 
 # -- streaming ---------------------------------------------------------------------------
 
+def _line_files(path: str) -> str:
+    """Order lines as the stream finds them, be the table one file or a folder of part files."""
+    return f"{path.rstrip('/')}/order_items*"
+
+
 def streaming_daily_sales(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path)
     work = work_folder(spark, "daily_sales")
-    return run_daily_sales(spark, path, t.orders, t.products, f"{work}/partials", f"{work}/checkpoint",
-                           file_glob="order_items*")
+    return run_daily_sales(spark, _line_files(path), t.orders, t.products, f"{work}/partials", f"{work}/checkpoint")
 
 
 def streaming_rfm_base(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path)
     work = work_folder(spark, "rfm_base")
-    return run_rfm_base(spark, path, t.customers, t.orders, f"{work}/partials", f"{work}/checkpoint",
-                        file_glob="order_items*")
+    return run_rfm_base(spark, _line_files(path), t.customers, t.orders, f"{work}/partials", f"{work}/checkpoint")
 
 
 # -- approximate statistics --------------------------------------------------------------

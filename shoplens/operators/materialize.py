@@ -64,27 +64,3 @@ def work_folder(spark, name: str) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and state")
     return f"{root.rstrip('/')}/shoplens/{name}-{uuid.uuid4().hex}"
-
-
-_REUSED: dict[int, list] = {}
-
-
-def reuse(df: DataFrame, compute):
-    """compute(df), reused within the session for any semantically equal plan.
-
-    Global statistics (quartile edges, median, cap) and stored score tables
-    are costly passes; report jobs over the same tables in one session get
-    the first result back.  Like Spark's own cache, a result reflects the
-    data when it was first computed; ``forget_reused`` drops them all.
-    """
-    key = df.semanticHash()
-    for seen, value in _REUSED.get(key, []):
-        if seen.sparkSession is df.sparkSession and seen.sameSemantics(df):
-            return value
-    value = compute(df)
-    _REUSED.setdefault(key, []).append((df, value))
-    return value
-
-
-def forget_reused() -> None:
-    _REUSED.clear()

@@ -19,13 +19,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import title_case
 from shoplens.operators.duplicates import count_copies, repeat_rows
-from shoplens.operators.materialize import materialize, reuse
+from shoplens.operators.materialize import materialize
 from shoplens.operators.order_stats import exact_median, exact_quantiles
 from shoplens.plans.sales import STANDARD_PREFIX
 
@@ -92,10 +91,6 @@ def _stage_histogram(grouped: DataFrame) -> DataFrame:
 
 def cleaning_stats(grouped: DataFrame) -> CleaningStats:
     """Row counts through each stage, the shipping-days median and the margin cap."""
-    return reuse(grouped, _compute_stats)
-
-
-def _compute_stats(grouped: DataFrame) -> CleaningStats:
     hist = materialize(_stage_histogram(grouped), reliable=False)
     totals = {r["m"]: r for r in hist.groupBy("m").agg(
         F.sum("w").alias("w"), F.sum(F.when(F.col("v").isNotNull(), F.col("w"))).alias("nn")).collect()}
@@ -147,16 +142,13 @@ def apply_cleaning(kept: DataFrame, stats: CleaningStats) -> DataFrame:
 
 
 def deduplicated(fact: DataFrame) -> DataFrame:
-    """Distinct rows of a sales fact with their copy counts, kept in the session cache.
+    """Distinct rows of a sales fact with their copy counts.
 
     ``fact`` is either raw sales-fact rows, deduplicated here by a
     whole-row aggregate, or already distinct rows carrying ``_copies``
-    (see ``sales.distinct_sales_fact``).  The statistics pass and the
-    cleaned output both read the result, and every report built on the
-    cleaned fact in the same session reuses it.
+    (see ``sales.distinct_sales_fact``).
     """
-    grouped = fact if "_copies" in fact.columns else count_copies(fact)
-    return grouped.persist(StorageLevel.MEMORY_AND_DISK)
+    return fact if "_copies" in fact.columns else count_copies(fact)
 
 
 def clean_with_stats(fact: DataFrame) -> tuple[DataFrame, CleaningStats]:

@@ -115,7 +115,8 @@ def yoy(fact: DataFrame, grain: str, start=CALENDAR_START, end=CALENDAR_END, sli
         fact = slice_rows(fact, replace(slicers, years=()))
         years = list(slicers.years)
         result = yoy(fact, grain, start, end)
-        return result.where(F.col("year").isin(years)) if years else result
+        year = F.year("Date") if grain == "day" else F.col("year")
+        return result.where(year.isin(years)) if years else result
     measures = [F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
                 F.countDistinct("order_id").alias("orders")]
     periods = period_totals(fact, grain, measures, start, end).withColumn(

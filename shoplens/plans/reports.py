@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import CALENDAR_END, CALENDAR_START, as_date
 from shoplens.functions.money import growth_pct, safe_ratio
 from shoplens.operators.materialize import materialize
-from shoplens.operators.materialize import materialize
 from shoplens.plans.measures import in_calendar, period_totals, with_prior_year, yoy
 from shoplens.plans.model import Slicers, slice_rows
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,9 +147,7 @@ def customer_totals(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
 
     Lines are joined to their order (for customer and date) and aggregated
     per customer before the customer attributes are attached, so the
-    customer join happens at customer grain.  The customer-grain aggregate
-    is kept in the session cache, so the CLV, RFM and top-customer jobs of
-    one session share one join and aggregate; each selects what it needs.
+    customer join happens at customer grain.
     """
     lines = t.items.select("order_id", net().alias("_net"), gross().alias("_gross"))
     orders = t.orders.select("order_id", "customer_id", "order_date")
@@ -163,7 +160,7 @@ def customer_totals(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.max("order_date").alias("last_order_date"),
     )
     customers = t.customers.select(*CUSTOMER_ATTRS)
-    per_customer = per_customer.join(customers, "customer_id").persist(StorageLevel.MEMORY_AND_DISK)
+    per_customer = per_customer.join(customers, "customer_id")
     return per_customer.select(
         *CUSTOMER_ATTRS,
         "total_orders",

@@ -109,7 +109,10 @@ def table_path(path: str, name: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one base table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(path, name, fmt))
+    reader = spark.read.schema(SCHEMAS[name]).format(fmt)
+    if fmt == "csv":  # a value that isn't of its declared type fails the load instead of becoming null
+        reader = reader.option("header", True).option("mode", "FAILFAST")
+    return reader.load(table_path(path, name, fmt))
 
 
 def read_tables(spark: SparkSession, path: str, fmt: str = "parquet",

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontaminate, language, near_duplicates, neighbours, ngram_lm, quality, substrings
+from shoplens.llm import bpe, decontaminate, html_text, language, near_duplicates, neighbours, ngram_lm, quality, substrings
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share three quarters of their five-word shingles."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    found = html_text.main_text(pages, html_text.fit(pages)).drop("html")
+    return found.withColumn("n_chars", F.length("text").cast("long"))

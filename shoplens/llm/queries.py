@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontaminate, html_text, language, near_duplicates, neighbours, ngram_lm, quality, substrings
+from shoplens.llm import bpe, decontaminate, html_text, language, licenses, near_duplicates, neighbours, ngram_lm, quality, substrings
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages").select("page_id", "url", "html")
     found = html_text.main_text(pages, html_text.fit(pages)).drop("html")
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in documents, with their places."""
+    return licenses.find_licenses(table(spark, folder, "documents"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.llm.packs import give_back
 from shoplens.llm.samples import bounded_sample
 
 MAX_CHARS = 8_000_000
@@ -131,6 +132,7 @@ def identify(docs: DataFrame, model: LanguageModel, lang: str = "lang_pred", sco
     def predicted(texts: pd.Series) -> pd.DataFrame:
         model, texts = LanguageModel(**shared.value), texts.tolist()
         out = [row for at in range(0, len(texts), _BATCH_TEXTS) for row in _predict(model, texts[at:at + _BATCH_TEXTS])]
+        give_back()
         return pd.DataFrame(out, columns=[lang, score])
 
     found = docs.select(*(F.col(f"`{name}`") for name in docs.columns if name not in (lang, score)), predicted("text").alias("_found"))

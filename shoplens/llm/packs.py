@@ -14,6 +14,7 @@ Packs are cut by the order of the rows, so the documents must come from a table
 
 from __future__ import annotations
 
+import ctypes
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 
@@ -31,6 +32,14 @@ LEVEL = 6  # of zstd: a step slower than the default, and a tenth smaller
 _KEYED = "pack long, bucket int, body binary"
 
 
+def give_back() -> None:
+    """Return freed memory to the system: Spark keeps Python workers alive for later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def squeeze(values: object, level: int = LEVEL) -> bytes:
     """Compress any picklable value; arrays of eight-byte numbers by byte planes, which suits sorted ones."""
     def planes(value):
@@ -82,7 +91,8 @@ def _numbered(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[
     first = TaskContext.get().partitionId() << 32
     for number, table in enumerate(cut(batches, column)):
         yield first + number, table
-        pa.default_memory_pool().release_unused()
+        del table
+        give_back()
 
 
 def _stored(table: pa.Table) -> bytes:
@@ -120,6 +130,7 @@ def exchange(
 
     def answered(table: pa.Table) -> pa.Table:
         replies = answer(table["body"].to_pylist())
+        give_back()
         return table.set_column(2, "body", pa.array(replies, pa.binary()))
 
     def stored(batches):
@@ -132,7 +143,9 @@ def exchange(
             raise RuntimeError("the documents changed between two passes; write them to a table or checkpoint first")
         with pa.ipc.open_stream(packs["body"][0].as_buffer()) as reader:
             table = reader.read_all()
-        return finish(table, dict(zip(replies["bucket"].to_pylist(), replies["body"].to_pylist(), strict=True)), buckets)
+        result = finish(table, dict(zip(replies["bucket"].to_pylist(), replies["body"].to_pylist(), strict=True)), buckets)
+        give_back()
+        return result
 
     replies = docs.mapInArrow(asked, _KEYED).groupBy("bucket").applyInArrow(answered, _KEYED)
     packs = docs.mapInArrow(stored, "pack long, body binary")

@@ -8,13 +8,15 @@ first with bounded, distributed passes and freeze them into the plan.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.dates import date_dimension
 from shoplens.operators.materialize import work_folder
-from shoplens.plans import approx, audit, cleaning, measures, model, pipeline, reports, sales, scoring
+from shoplens.plans import approx, audit, cleaning, groups, measures, model, orders, pipeline, reports, sales, scoring
 from shoplens.sources import conform, load_report
 from shoplens.sources.tables import read_tables, table_path
 from shoplens.streaming.daily_sales import run_daily_sales
@@ -80,12 +82,18 @@ def _distinct_fact(spark: SparkSession, path: str) -> DataFrame:
     return sales.distinct_sales_fact(_tables(spark, path))
 
 
+def _report_lines(spark: SparkSession, path: str) -> DataFrame:
+    return cleaning.valid_lines(_distinct_fact(spark, path))
+
+
 def clean_fact(spark: SparkSession, path: str) -> DataFrame:
     return cleaning.clean_sales_fact(_distinct_fact(spark, path))
 
 
 def rejected_sales_lines(spark: SparkSession, path: str) -> DataFrame:
-    return cleaning.rejected_sales_lines(_distinct_fact(spark, path))
+    """Lines that cleaning removes, as written beside the cleaned fact."""
+    folder = work_folder(spark, "cleaned_fact")
+    return cleaning.store_cleaned(spark, _distinct_fact(spark, path), folder)[1]
 
 
 def cleaning_statistics(spark: SparkSession, path: str) -> DataFrame:
@@ -150,123 +158,165 @@ def sliced_fact(spark: SparkSession, path: str, slicers: model.Slicers | None =
 
 def customer_drill_through(spark: SparkSession, path: str, slicers: model.Slicers | None = None) -> DataFrame:
     slicers = slicers or model.Slicers(categories=("Computing",), years=(2024,))
-    return model.customer_drill_through(customer_table(spark, path), sliced_fact(spark, path, slicers))
+    # Customer slicers pick rows of the customer table, so the fact needs no scores.
+    of_customers = model.Slicers(rfm_segments=slicers.rfm_segments, clv_tiers=slicers.clv_tiers)
+    of_lines = replace(slicers, rfm_segments=(), clv_tiers=())
+    return model.customer_drill_through(model.slice_rows(customer_table(spark, path), of_customers),
+                                        model.slice_rows(_report_lines(spark, path), of_lines))
 
 
 # -- measures ----------------------------------------------------------------------------
 
 def kpi_by_year(spark: SparkSession, path: str) -> DataFrame:
-    return measures.kpis(clean_fact(spark, path), ["order_year"])
+    return measures.kpis(_report_lines(spark, path), ["order_year"])
 
 
 def kpi_by_region_category(spark: SparkSession, path: str) -> DataFrame:
-    return measures.kpis(clean_fact(spark, path), ["region", "category"])
+    return measures.kpis(_report_lines(spark, path), ["region", "category"])
 
 
 def yoy_monthly(spark: SparkSession, path: str) -> DataFrame:
-    return measures.yoy(clean_fact(spark, path), "month")
+    return measures.yoy(_report_lines(spark, path), "month")
 
 
 def yoy_quarterly(spark: SparkSession, path: str) -> DataFrame:
-    return measures.yoy(clean_fact(spark, path), "quarter")
+    return measures.yoy(_report_lines(spark, path), "quarter")
 
 
 def running_totals_monthly(spark: SparkSession, path: str) -> DataFrame:
-    return measures.running_totals_monthly(clean_fact(spark, path))
+    return measures.running_totals_monthly(_report_lines(spark, path))
 
 
 def revenue_to_date_daily(spark: SparkSession, path: str) -> DataFrame:
-    return measures.revenue_to_date_daily(clean_fact(spark, path))
+    return measures.revenue_to_date_daily(_report_lines(spark, path))
 
 
 def top_products_revenue_ties(spark: SparkSession, path: str) -> DataFrame:
-    return measures.top_names_revenue(clean_fact(spark, path), "product_name", 5)
+    return measures.top_names_revenue(_report_lines(spark, path), "product_name", 5)
 
 
 def top_customer_revenue_ties(spark: SparkSession, path: str) -> DataFrame:
-    return measures.top_names_revenue(clean_fact(spark, path), "customer_name", 1)
+    return measures.top_names_revenue(_report_lines(spark, path), "customer_name", 1)
+
+
+def revenue_by_month_and_region(spark: SparkSession, path: str) -> DataFrame:
+    return groups.revenue_by_month_and_region(_report_lines(spark, path))
+
+
+def yoy_by_group(spark: SparkSession, path: str) -> DataFrame:
+    return groups.yoy_by_group(_report_lines(spark, path))
+
+
+def running_totals_by_group(spark: SparkSession, path: str) -> DataFrame:
+    return groups.running_totals_by_group(_report_lines(spark, path))
+
+
+def top_names_by_group(spark: SparkSession, path: str) -> DataFrame:
+    return groups.top_names_by_group(_report_lines(spark, path))
+
+
+# -- orders ------------------------------------------------------------------------------
+
+def returns_by_reason(spark: SparkSession, path: str) -> DataFrame:
+    return orders.returns_by_reason(_report_lines(spark, path), _tables(spark, path).returns)
+
+
+def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return orders.customer_cohort_retention(_tables(spark, path))
+
+
+def order_line_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    return orders.order_line_reconciliation(_tables(spark, path), work_folder(spark, "lost_order_lines"))
+
+
+def products_bought_together(spark: SparkSession, path: str) -> DataFrame:
+    return orders.products_bought_together(_report_lines(spark, path))
+
+
+def rfm_segment_moves(spark: SparkSession, path: str) -> DataFrame:
+    return orders.rfm_segment_moves(_tables(spark, path))
 
 
 # -- report datasets ---------------------------------------------------------------------
 
 def sales_kpis(spark: SparkSession, path: str) -> DataFrame:
-    return reports.sales_kpis(clean_fact(spark, path))
+    return reports.sales_kpis(_report_lines(spark, path))
 
 
 def sales_kpis_sliced(spark: SparkSession, path: str) -> DataFrame:
-    return reports.sales_kpis_sliced(clean_fact(spark, path))
+    return reports.sales_kpis_sliced(_report_lines(spark, path))
 
 
 def revenue_trend(spark: SparkSession, path: str) -> DataFrame:
-    return reports.revenue_trend(clean_fact(spark, path))
+    return reports.revenue_trend(_report_lines(spark, path))
 
 
 def revenue_by_region(spark: SparkSession, path: str) -> DataFrame:
-    return reports.revenue_by(clean_fact(spark, path), "region")
+    return reports.revenue_by(_report_lines(spark, path), "region")
 
 
 def revenue_by_segment(spark: SparkSession, path: str) -> DataFrame:
-    return reports.revenue_by(clean_fact(spark, path), "segment", with_share=True)
+    return reports.revenue_by(_report_lines(spark, path), "segment", with_share=True)
 
 
 def revenue_by_ship_mode(spark: SparkSession, path: str) -> DataFrame:
-    return reports.revenue_by(clean_fact(spark, path), "ship_mode")
+    return reports.revenue_by(_report_lines(spark, path), "ship_mode")
 
 
 def revenue_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return reports.revenue_by(clean_fact(spark, path), "category", with_share=True)
+    return reports.revenue_by(_report_lines(spark, path), "category", with_share=True)
 
 
 def revenue_by_age_group(spark: SparkSession, path: str) -> DataFrame:
-    return reports.revenue_by(clean_fact(spark, path), "age_group")
+    return reports.revenue_by(_report_lines(spark, path), "age_group")
 
 
 def customers_by_gender(spark: SparkSession, path: str) -> DataFrame:
-    return reports.customers_by_gender(clean_fact(spark, path))
+    return reports.customers_by_gender(_report_lines(spark, path))
 
 
 def top_products(spark: SparkSession, path: str) -> DataFrame:
-    return reports.top_products(clean_fact(spark, path))
+    return reports.top_products(_report_lines(spark, path))
 
 
 def category_tree(spark: SparkSession, path: str) -> DataFrame:
-    return reports.category_tree(clean_fact(spark, path))
+    return reports.category_tree(_report_lines(spark, path))
 
 
 def product_detail(spark: SparkSession, path: str) -> DataFrame:
-    return reports.product_detail(clean_fact(spark, path))
+    return reports.product_detail(_report_lines(spark, path))
 
 
 def margin_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return reports.margin_by_category(clean_fact(spark, path))
+    return reports.margin_by_category(_report_lines(spark, path))
 
 
 def subcategory_volume(spark: SparkSession, path: str) -> DataFrame:
-    return reports.subcategory_volume(clean_fact(spark, path))
+    return reports.subcategory_volume(_report_lines(spark, path))
 
 
 def profit_waterfall(spark: SparkSession, path: str) -> DataFrame:
-    return reports.profit_waterfall(clean_fact(spark, path))
+    return reports.profit_waterfall(_report_lines(spark, path))
 
 
 def monthly_revenue_margin(spark: SparkSession, path: str) -> DataFrame:
-    return reports.monthly_revenue_margin(clean_fact(spark, path))
+    return reports.monthly_revenue_margin(_report_lines(spark, path))
 
 
 def profit_matrix(spark: SparkSession, path: str) -> DataFrame:
-    return reports.profit_matrix(clean_fact(spark, path))
+    return reports.profit_matrix(_report_lines(spark, path))
 
 
 def category_profit_yoy(spark: SparkSession, path: str) -> DataFrame:
-    return reports.category_profit_yoy(clean_fact(spark, path))
+    return reports.category_profit_yoy(_report_lines(spark, path))
 
 
 def yearly_comparison(spark: SparkSession, path: str) -> DataFrame:
-    return reports.yearly_comparison(clean_fact(spark, path))
+    return reports.yearly_comparison(_report_lines(spark, path))
 
 
 def profit_kpis(spark: SparkSession, path: str) -> DataFrame:
-    return reports.profit_kpis(clean_fact(spark, path))
+    return reports.profit_kpis(_report_lines(spark, path))
 
 
 # -- loading, rules and audits -----------------------------------------------------------
@@ -286,8 +336,11 @@ def integrity_audit(spark: SparkSession, path: str) -> DataFrame:
 
 # -- batch run and exports ---------------------------------------------------------------
 
-def retail_batch_run(spark: SparkSession, path: str) -> DataFrame:
-    written, summary = pipeline.retail_batch_run(spark, _tables(spark, path), work_folder(spark, "cleaned_data"))
+def retail_batch_run(spark: SparkSession, path: str, out_dir: str | None = None, run_date: dt.date | None = None,
+                     as_of: dt.date = sales.DEFAULT_AS_OF) -> DataFrame:
+    """Write the four datasets under their run date; with the same ``out_dir`` and date a rerun replaces them."""
+    written, summary = pipeline.retail_batch_run(
+        spark, _tables(spark, path), out_dir or work_folder(spark, "cleaned_data"), run_date, as_of)
     LOG.info("run summary: %s", summary.first().asDict())
     return written
 
@@ -311,15 +364,17 @@ def _line_files(path: str) -> str:
     return f"{path.rstrip('/')}/order_items*"
 
 
-def streaming_daily_sales(spark: SparkSession, path: str) -> DataFrame:
+def streaming_daily_sales(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
+    """Read the lines that arrived since the last call with the same ``state`` folder; none starts afresh."""
     t = _tables(spark, path)
-    work = work_folder(spark, "daily_sales")
+    work = state or work_folder(spark, "daily_sales")
     return run_daily_sales(spark, _line_files(path), t.orders, t.products, f"{work}/partials", f"{work}/checkpoint")
 
 
-def streaming_rfm_base(spark: SparkSession, path: str) -> DataFrame:
+def streaming_rfm_base(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
+    """Read the lines that arrived since the last call with the same ``state`` folder; none starts afresh."""
     t = _tables(spark, path)
-    work = work_folder(spark, "rfm_base")
+    work = state or work_folder(spark, "rfm_base")
     return run_rfm_base(spark, _line_files(path), t.customers, t.orders, f"{work}/partials", f"{work}/checkpoint")
 
 

@@ -2,8 +2,8 @@
 
 Duplicate detection groups on every column, so map-side partial
 aggregation collapses a heavily repeated row before the shuffle.  To emit
-the extra copies of a row again, a row repeated many times is first split
-into chunks that are spread over tasks, and each chunk is expanded there,
+the extra copies of a row again, each row's copies are first split into
+chunks that are spread over tasks, and each chunk is expanded there,
 so no single task generates all copies of a hot row.
 """
 
@@ -24,17 +24,13 @@ def repeat_rows(df: DataFrame, times: str, chunk_rows: int = CHUNK_ROWS) -> Data
     """Each row repeated ``times`` times (0 or less drops it); the count column is removed."""
     cols = [c for c in df.columns if c != times]
     n = F.col(times)
-    small = df.where((n > 0) & (n <= chunk_rows)).select(
-        *cols, F.explode(F.array_repeat(F.lit(1), n.cast("int"))).alias("_one")).drop("_one")
-    large = df.where(n > chunk_rows)
     chunk_count = F.ceil(n / F.lit(chunk_rows)).cast("int")
-    chunks = large.select(
+    chunks = df.where(n > 0).select(
         *cols, n.alias("_n"),
         F.explode(F.sequence(F.lit(0), chunk_count - 1)).alias("_chunk"))
     spread = chunks.repartition("_chunk", *cols)
     size = F.least(F.lit(chunk_rows), F.col("_n") - F.col("_chunk") * F.lit(chunk_rows)).cast("int")
-    expanded = spread.select(*cols, F.explode(F.array_repeat(F.lit(1), size)).alias("_one")).drop("_one")
-    return small.unionByName(expanded)
+    return spread.select(*cols, F.explode(F.array_repeat(F.lit(1), size)).alias("_one")).drop("_one")
 
 
 def multiset_mismatch(left: DataFrame, right: DataFrame) -> DataFrame:

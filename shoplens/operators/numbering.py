@@ -1,12 +1,9 @@
 """Consecutive row numbers in delivery order without a single-task sort.
 
-``monotonically_increasing_id`` is increasing within each scan partition
-(partition index in the upper bits, position in the lower 33 bits).  Rows
-are counted per partition, the partition offsets are accumulated over a
-table with one row per partition (bounded by the partition count, so it is
-broadcast), and each row's number is its partition offset plus its
-position.  The input should be a file scan, whose partitions and row order
-are the same on every read.
+A delivery is one or more files; its order is that of the file names and, inside
+a file, of the rows.  Spark knows each row's place in its file, so only the rows
+of each file are counted, and a row's number is the rows of earlier files plus
+its place.
 """
 
 from __future__ import annotations
@@ -16,16 +13,10 @@ from pyspark.sql import functions as F
 
 
 def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
-    """Append ``name`` numbering the rows 1..n in the order they are read."""
-    pid = F.spark_partition_id()
-    tagged = df.select("*", pid.alias("_pid"),
-                       (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)).alias("_pos"))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_rows").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), "_pid")
-    return numbered.select(
-        *df.columns,
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast("bigint").alias(name))
+    """Append ``name`` numbering the rows 1..n by file name and place; df must be read from Parquet files."""
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    counts = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return placed.join(offsets, "_file").select(
+        *df.columns, (F.col("_offset") + F.col("_place") + 1).cast("bigint").alias(name))

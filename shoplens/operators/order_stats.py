@@ -27,8 +27,8 @@ from typing import Any, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 64
-LOCAL_ROWS = 50_000
+BUCKETS = 256
+LOCAL_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -90,26 +90,27 @@ def locate(hist: DataFrame, positions: Sequence[int], buckets: int | None = None
                 out[t] = Located(lo, base, int(weight))
             continue
         summary = window.agg(
-            F.count(F.lit(1)).alias("d"),
+            F.count(F.lit(1)).alias("d"), F.min("v").alias("lo"), F.max("v").alias("hi"),
             F.percentile_approx(F.col("v").cast("double"), fractions, 20 * buckets).alias("splits"),
         ).first()
         if summary["d"] <= local_rows:
             _resolve_locally(_fetch(window), base, targets, out)
             continue
         splits = sorted(set(s for s in summary["splits"] if s is not None))
-        split_array = F.array(*[F.lit(float(s)) for s in splits])
-        vd = F.col("v").cast("double")
-        piece = F.size(F.filter(split_array, lambda s: s < vd))
+        if len(splits) > 1:
+            split_array = F.array(*[F.lit(float(s)) for s in splits])
+            vd = F.col("v").cast("double")
+            piece = F.size(F.filter(split_array, lambda s: s < vd))
+        else:  # values too close for doubles to tell apart: halve the range in their own type
+            lo, width = summary["lo"], summary["hi"] - summary["lo"]
+            piece = (F.col("v") > F.lit(lo + (width // 2 if isinstance(width, int) else width / 2))).cast("int")
         pieces = (window.groupBy(piece.alias("b"))
-                  .agg(F.sum("w").alias("w"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-                       F.count(F.lit(1)).alias("d"))
+                  .agg(F.sum("w").alias("w"), F.min("v").alias("lo"), F.max("v").alias("hi"))
                   .orderBy("b").collect())
         running = base
         for row in pieces:
             inside = [t for t in targets if running <= t < running + row["w"]]
             if inside:
-                if row["d"] >= summary["d"]:
-                    raise RuntimeError("order statistics made no progress; values are not separable as doubles")
                 pending.append((row["lo"], row["hi"], running, inside))
             running += row["w"]
     return out

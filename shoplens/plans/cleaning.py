@@ -122,11 +122,12 @@ def apply_cleaning(kept: DataFrame, stats: CleaningStats) -> DataFrame:
     shipping = F.col("shipping_days").cast("double")
     if stats.shipping_days_median is not None:
         shipping = F.coalesce(shipping, F.lit(stats.shipping_days_median))
-    replaced = {
-        "discount": F.coalesce(F.col("discount"), F.lit(Decimal("0.00"))).cast("decimal(4,2)"),
-        "shipping_days": shipping,
-        "profit_margin_pct": margin,
-    }
+    return with_features(kept.withColumns({"shipping_days": shipping, "profit_margin_pct": margin}))
+
+
+def with_features(kept: DataFrame) -> DataFrame:
+    """Fill discounts, standardise labels and append the report features; needs no statistics."""
+    replaced = {"discount": F.coalesce(F.col("discount"), F.lit(Decimal("0.00"))).cast("decimal(4,2)")}
     for c in TEXT_COLUMNS:
         carried = STANDARD_PREFIX + c
         replaced[c] = F.col(carried) if carried in kept.columns else title_case(c)
@@ -158,6 +159,17 @@ def clean_with_stats(fact: DataFrame) -> tuple[DataFrame, CleaningStats]:
     return apply_cleaning(kept, stats), stats
 
 
+def valid_lines(fact: DataFrame) -> DataFrame:
+    """The cleaned fact without ``shipping_days`` and ``profit_margin_pct``.
+
+    Only those two columns depend on statistics over all rows.  Reports that
+    read neither start here: no job runs while their plan is built, and their
+    scans read only the columns they use.
+    """
+    kept = deduplicated(fact).where(keep_condition())
+    return with_features(kept.drop("_copies", "shipping_days", "profit_margin_pct"))
+
+
 def clean_sales_fact(fact: DataFrame) -> DataFrame:
     """The cleaned report fact from sales-fact rows (raw, or distinct with ``_copies``)."""
     return clean_with_stats(fact)[0]
@@ -183,6 +195,15 @@ def rejected_sales_lines(fact: DataFrame) -> DataFrame:
     return duplicates.unionByName(invalid)
 
 
+def store_cleaned(spark: SparkSession, fact: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the cleaned fact and, beside it, the lines that cleaning rejects; returns both as stored."""
+    tables = {"clean_sales_fact": clean_sales_fact(fact), "rejected_sales_lines": rejected_sales_lines(fact)}
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    cleaned, rejected = (spark.read.parquet(f"{folder}/{name}") for name in tables)
+    return cleaned, rejected
+
+
 def cleaning_statistics(spark: SparkSession, fact: DataFrame) -> DataFrame:
     """One row: rows in, after dedup and kept; the shipping-days median and the margin cap."""
     return cleaning_stats(deduplicated(fact)).to_frame(spark)

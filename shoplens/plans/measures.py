@@ -31,17 +31,6 @@ GRAINS = {
 }
 
 
-def kpi_aggregates() -> list[Column]:
-    return [
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("profit").alias("total_profit"),
-        F.countDistinct("order_id").alias("total_orders"),
-        F.countDistinct("customer_id").alias("total_customers"),
-        F.sum("quantity").alias("total_units_sold"),
-        F.count_if(F.col("is_returned") == 1).alias("_returned_rows"),
-    ]
-
-
 def kpi_ratios() -> list[Column]:
     return [
         safe_ratio("total_revenue", "total_orders").alias("avg_order_value"),
@@ -59,7 +48,14 @@ def kpis(fact: DataFrame, by: Sequence[str], slicers=None) -> DataFrame:
     if slicers is not None:
         from shoplens.plans.model import slice_rows
         fact = slice_rows(fact, slicers)
-    grouped = fact.groupBy(*by).agg(*kpi_aggregates())
+    # An order has one customer, so a row per group and order leaves one distinct count instead of two.
+    per_order = fact.groupBy(*by, "order_id", "customer_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"), F.sum("quantity").alias("quantity"),
+        F.count_if(F.col("is_returned") == 1).alias("returned"))
+    grouped = per_order.groupBy(*by).agg(
+        F.sum("revenue").alias("total_revenue"), F.sum("profit").alias("total_profit"),
+        F.count("order_id").alias("total_orders"), F.countDistinct("customer_id").alias("total_customers"),
+        F.sum("quantity").alias("total_units_sold"), F.sum("returned").alias("_returned_rows"))
     return grouped.select(
         *by, "total_revenue", "total_profit", "total_orders", "total_customers", "total_units_sold",
         *kpi_ratios())

@@ -661,6 +661,131 @@ UNION ALL SELECT 'rfm_segmentation', count(*), count(*), 0 FROM rfm
 UNION ALL SELECT 'product_performance', count(*), count(*), 0 FROM pp
 """
 
+REVENUE_BY_MONTH_AND_REGION = CLEAN_FACT_CTE + f""",
+per AS (SELECT region, CAST(date_trunc('month', order_date) AS DATE) AS m, sum(revenue) AS revenue
+        FROM clean WHERE {IN_CALENDAR} GROUP BY ALL),
+grid AS (SELECT DISTINCT region, CAST(date_trunc('month', Date) AS DATE) AS m FROM per, {CALENDAR})
+SELECT g.region, g.m AS month_start, c.revenue, p.revenue AS revenue_py
+FROM grid g LEFT JOIN per c ON c.region IS NOT DISTINCT FROM g.region AND c.m = g.m
+LEFT JOIN per p ON p.region IS NOT DISTINCT FROM g.region AND p.m = CAST(g.m - INTERVAL 1 YEAR AS DATE)
+"""
+
+YOY_BY_GROUP = CLEAN_FACT_CTE + f""",
+tagged AS (""" + " UNION ALL ".join(
+    f"SELECT '{d}' AS dimension, {d} AS value, order_id, order_date, revenue, profit FROM clean"
+    for d in ("region", "segment", "category")) + f"""),
+per AS (SELECT dimension, value, CAST(year(order_date) AS INT) AS year, CAST(quarter(order_date) AS INT) AS quarter,
+          sum(revenue) AS revenue, sum(profit) AS profit, count(DISTINCT order_id) AS orders
+        FROM tagged WHERE {IN_CALENDAR} GROUP BY ALL),
+grid AS (SELECT DISTINCT dimension, value, y AS year, q AS quarter
+         FROM per, (VALUES (2023), (2024)) a(y), (VALUES (1), (2), (3), (4)) b(q))
+SELECT g.*, c.revenue, p.revenue AS revenue_py, {_growth("c.revenue", "p.revenue")} AS yoy_revenue_growth_pct,
+  c.profit, p.profit AS profit_py, {_growth("c.profit", "p.profit")} AS yoy_profit_growth_pct,
+  coalesce(c.orders, 0) AS orders, coalesce(p.orders, 0) AS orders_py,
+  {_growth("c.orders", "p.orders")} AS yoy_orders_growth_pct
+FROM grid g
+LEFT JOIN per c ON c.dimension = g.dimension AND c.value IS NOT DISTINCT FROM g.value
+  AND c.year = g.year AND c.quarter = g.quarter
+LEFT JOIN per p ON p.dimension = g.dimension AND p.value IS NOT DISTINCT FROM g.value
+  AND p.year = g.year - 1 AND p.quarter = g.quarter
+"""
+
+RUNNING_TOTALS_BY_GROUP = CLEAN_FACT_CTE + f""",
+per AS (SELECT region, category, order_date, sum(revenue) AS revenue, sum(profit) AS profit
+        FROM clean WHERE {IN_CALENDAR} GROUP BY ALL),
+grid AS (SELECT * FROM (SELECT DISTINCT region, category FROM per), {CALENDAR}),
+days AS (SELECT g.*, per.revenue, per.profit FROM grid g LEFT JOIN per ON per.region IS NOT DISTINCT FROM g.region
+         AND per.category IS NOT DISTINCT FROM g.category AND per.order_date = g.Date)
+SELECT region, category, Date, revenue,
+  sum(revenue) OVER (PARTITION BY region, category, date_trunc('month', Date) ORDER BY Date) AS revenue_mtd,
+  sum(revenue) OVER (PARTITION BY region, category, date_trunc('quarter', Date) ORDER BY Date) AS revenue_qtd,
+  sum(revenue) OVER (PARTITION BY region, category, date_trunc('year', Date) ORDER BY Date) AS revenue_ytd,
+  sum(profit) OVER (PARTITION BY region, category, date_trunc('year', Date) ORDER BY Date) AS profit_ytd
+FROM days
+"""
+
+TOP_NAMES_BY_GROUP = CLEAN_FACT_CTE + f""",
+tagged AS (SELECT 'product' AS kind, product_name AS name, 5 AS n, region, order_date, revenue FROM clean
+           UNION ALL SELECT 'customer', customer_name, 1, region, order_date, revenue FROM clean),
+per AS (SELECT region, CAST(year(order_date) AS INT) AS year, kind, n, name, sum(revenue) AS revenue
+        FROM tagged WHERE {IN_CALENDAR} GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY region, year, kind ORDER BY revenue DESC) AS rank FROM per)
+SELECT region, year, kind, name, rank, revenue FROM ranked WHERE rank <= n
+"""
+
+RETURNS_BY_REASON = CLEAN_FACT_CTE + f""",
+records AS (SELECT DISTINCT order_id, {title("reason")} AS reason,
+              CAST(date_trunc('month', return_date) AS DATE) AS return_month FROM order_returns)
+SELECT r.reason, r.return_month, count(DISTINCT c.order_id) AS returned_orders, count(*) AS returned_lines
+FROM records r JOIN clean c ON c.order_id = r.order_id GROUP BY ALL
+"""
+
+CUSTOMER_COHORT_RETENTION = """
+WITH placed AS (
+  SELECT customer_id, order_date FROM shop_orders
+  WHERE order_date IS NOT NULL AND order_id IN (SELECT order_id FROM order_items WHERE order_id IS NOT NULL)
+    AND customer_id IN (SELECT customer_id FROM customers)),
+firsts AS (SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month
+           FROM placed GROUP BY customer_id
+           HAVING min(order_date) BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'),
+sizes AS (SELECT cohort_month, count(*) AS n FROM firsts GROUP BY cohort_month),
+quarters AS (SELECT CAST(d AS DATE) AS q FROM range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 3 MONTH) t(d)),
+active AS (SELECT cohort_month, CAST(date_trunc('quarter', order_date) AS DATE) AS q, count(DISTINCT customer_id) AS n
+           FROM firsts JOIN placed USING (customer_id) GROUP BY ALL)
+SELECT s.cohort_month, quarters.q AS quarter_start,
+  CAST(date_diff('quarter', s.cohort_month, quarters.q) AS INT) AS quarters_after, s.n AS cohort_customers,
+  coalesce(a.n, 0) AS active_customers, coalesce(a.n, 0) / s.n * 100 AS retention_pct
+FROM sizes s JOIN quarters ON quarters.q >= date_trunc('quarter', s.cohort_month)
+LEFT JOIN active a ON a.cohort_month = s.cohort_month AND a.q = quarters.q
+"""
+
+ORDER_LINE_RECONCILIATION = f"""
+WITH numbered AS (SELECT *, row_number() OVER (PARTITION BY item_id) AS copy FROM order_items),
+matched AS (
+  SELECT i.*, {m2(NET)} AS revenue,
+    CASE WHEN i.copy > 1 THEN 'resent_copy'
+      WHEN NOT EXISTS (FROM shop_orders o WHERE o.order_id = i.order_id) THEN 'no_order'
+      WHEN NOT EXISTS (FROM shop_orders o JOIN customers c ON c.customer_id = o.customer_id
+                       WHERE o.order_id = i.order_id) THEN 'no_customer'
+      WHEN NOT EXISTS (FROM products p WHERE p.product_id = i.product_id) THEN 'no_product' END AS lost
+  FROM numbered i),
+judged AS (
+  SELECT revenue, CASE WHEN lost IS NOT NULL THEN lost
+      WHEN row_number() OVER (PARTITION BY lost, order_id, product_id, quantity, unit_price, discount
+                              ORDER BY item_id) > 1 THEN 'repeated_line'
+      WHEN revenue IS NULL OR revenue < 0 THEN 'invalid_revenue'
+      WHEN quantity IS NULL OR quantity <= 0 THEN 'invalid_quantity' ELSE 'kept' END AS outcome
+  FROM matched)
+SELECT o.outcome, count(j.outcome) AS lines, sum(j.revenue) AS revenue
+FROM (VALUES ('resent_copy'), ('no_order'), ('no_customer'), ('no_product'), ('repeated_line'),
+             ('invalid_revenue'), ('invalid_quantity'), ('kept')) o(outcome)
+LEFT JOIN judged j ON j.outcome = o.outcome GROUP BY o.outcome
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = CLEAN_FACT_CTE + """,
+baskets AS (SELECT DISTINCT order_id, product_id FROM clean),
+sold AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+          FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT pairs.*, a.n AS orders_a, b.n AS orders_b,
+  CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM clean) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b
+"""
+
+
+def _scored_at(date: str) -> str:
+    """Customer scores from the orders dated on or before a date."""
+    past = f"(SELECT * FROM shop_orders WHERE order_date <= DATE '{date}')"
+    return RFM_SEGMENTATION.replace("JOIN shop_orders o", f"JOIN {past} o").replace("2024-12-31", date)
+
+
+RFM_SEGMENT_MOVES = f"""
+SELECT b.customer_id, a.RFM_score AS from_score, a.rfm_segment AS from_segment,
+  b.RFM_score AS to_score, b.rfm_segment AS to_segment
+FROM ({_scored_at("2024-12-31")}) b LEFT JOIN ({_scored_at("2023-12-31")}) a ON a.customer_id = b.customer_id
+"""
+
+
 STATEMENTS = {
     "build_sales_fact": SALES_FACT,
     "sales_fact_compact": SALES_FACT_COMPACT,
@@ -725,6 +850,15 @@ STATEMENTS = {
     "integrity_audit": INTEGRITY_AUDIT,
     "cleaning_audit": CLEANING_AUDIT,
     "export_round_trip": EXPORT_ROUND_TRIP,
+    "revenue_by_month_and_region": REVENUE_BY_MONTH_AND_REGION,
+    "yoy_by_group": YOY_BY_GROUP,
+    "running_totals_by_group": RUNNING_TOTALS_BY_GROUP,
+    "top_names_by_group": TOP_NAMES_BY_GROUP,
+    "returns_by_reason": RETURNS_BY_REASON,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION,
+    "order_line_reconciliation": ORDER_LINE_RECONCILIATION,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+    "rfm_segment_moves": RFM_SEGMENT_MOVES,
 }
 
 

@@ -22,7 +22,8 @@ def test_conform_fills_missing_columns_in_delivery_order(spark, scratch):
     path = os.path.join(scratch, "lines")
     df.repartition(5).write.parquet(path)
     delivered = spark.read.parquet(path)
-    expected_order = [r.order_id for r in delivered.collect()]
+    placed = delivered.select("order_id", "_metadata.file_path", "_metadata.row_index").collect()
+    expected_order = [r.order_id for r in sorted(placed, key=lambda r: (r.file_path, r.row_index))]
     out = conform_order_items(delivered).collect()
     assert [r.item_id for r in out] and sorted(r.item_id for r in out) == list(range(1, 51))
     by_id = sorted(out, key=lambda r: r.item_id)
@@ -117,7 +118,18 @@ def test_declared_types_reject_mismatched_files(spark, scratch):
         read_tables(spark, scratch).customers.collect()
 
 
-def test_conform_customers_defaults_country_and_numbers_ids(spark):
+def test_ids_follow_file_names_and_not_file_sizes(spark, scratch):
+    schema = "order_id string, product_id string, quantity int, unit_price decimal(10,2)"
+    for number, rows in enumerate([3, 5000, 40]):
+        lines = [(f"{number}-{i:05}", "P1", 1, Decimal("1.50")) for i in range(rows)]
+        spark.createDataFrame(lines, schema).coalesce(1).write.parquet(f"{scratch}/lines/part={number}")
+    delivered = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/lines")
+    out = sorted(conform_order_items(delivered).collect(), key=lambda r: r.item_id)
+    assert [r.item_id for r in out] == list(range(1, 5044))
+    assert [r.order_id for r in out] == sorted(r.order_id for r in out)
+
+
+def test_conform_customers_defaults_country_and_numbers_ids(spark, scratch):
     from shoplens.sources.conform import conform_table
 
     df = spark.createDataFrame([("A", "Female", 30), ("B", None, None)],
@@ -125,6 +137,8 @@ def test_conform_customers_defaults_country_and_numbers_ids(spark):
     for c in ["email", "city", "state", "segment"]:
         df = df.withColumn(c, F.lit(None).cast("string"))
     df = df.withColumn("join_date", F.lit(None).cast("date"))
+    df.coalesce(1).write.parquet(f"{scratch}/customers")
+    df = spark.read.parquet(f"{scratch}/customers")
     rows = sorted(conform_table(df, "customers").collect(), key=lambda r: r.customer_id)
     assert [r.customer_id for r in rows] == [1, 2]
     assert {r.country for r in rows} == {"India"}

@@ -22,7 +22,9 @@ PLANNED = [
     "customers_by_gender", "top_products", "category_tree", "product_detail", "margin_by_category",
     "subcategory_volume", "profit_waterfall", "monthly_revenue_margin", "profit_matrix",
     "category_profit_yoy", "yearly_comparison", "profit_kpis", "load_base_tables", "conform_base_tables",
-    "integrity_audit", "run_summary", "approx_rfm_quartile_edges", "approx_distinct_customers_by_month",
+    "integrity_audit", "run_summary", "revenue_by_month_and_region", "yoy_by_group", "running_totals_by_group",
+    "top_names_by_group", "returns_by_reason", "customer_cohort_retention", "products_bought_together",
+    "rfm_segment_moves", "approx_rfm_quartile_edges", "approx_distinct_customers_by_month",
     "approx_cleaning_statistics", "approx_clv_tiers",
 ]
 # Ranks one row per product category, a catalogue-sized table.

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import os
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,7 +156,7 @@ def test_year_slicer_keeps_prior_year_values(spark):
     assert [(r.region, r.total_revenue) for r in by_region] == [("North", Decimal("20.00"))]
 
 
-def test_returns_merge_is_idempotent_and_touches_only_changed_buckets(spark, scratch):
+def test_returns_merge_is_idempotent_and_rewrites_no_line(spark, scratch):
     from shoplens.plans.returns_merge import merge_returns, read_stored_fact, store_fact
 
     customers = [customer(1)]
@@ -163,11 +164,16 @@ def test_returns_merge_is_idempotent_and_touches_only_changed_buckets(spark, scr
     orders = [order(f"O{i}", 1) for i in range(6)]
     items = [item(i, f"O{i}", "P1") for i in range(6)]
     early = tables(spark, customers, products, orders, items, [ret(1, "O0")])
-    path, staging = f"{scratch}/fact", f"{scratch}/staging"
-    store_fact(cleaning.clean_sales_fact(sales.distinct_sales_fact(early)), path, buckets=4)
+    path = f"{scratch}/fact"
+    store_fact(cleaning.clean_sales_fact(sales.distinct_sales_fact(early)), path)
+    files = sorted(os.listdir(f"{path}/lines"))
     batch = spark.createDataFrame([(2, "O0", None, None), (3, "O3", None, None)], early.returns.schema)
-    assert merge_returns(spark, path, staging, batch, buckets=4) == 1
-    assert merge_returns(spark, path, staging, batch, buckets=4) == 0
+    merge_returns(spark, path, batch.where("order_id = 'O3'"))  # a run that stopped half-way
+    merge_returns(spark, path, batch)
+    merge_returns(spark, path, batch)
+    assert sorted(os.listdir(f"{path}/lines")) == files
+    assert spark.read.parquet(f"{path}/returned_orders").count() == 2
+    assert read_stored_fact(spark, path).count() == 6
     status = {r.order_id: (r.order_status, r.is_returned) for r in read_stored_fact(spark, path).collect()}
     assert status["O0"] == ("Returned", 1) and status["O3"] == ("Returned", 1)
     assert sum(1 for s in status.values() if s[1] == 1) == 2

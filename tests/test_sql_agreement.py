@@ -70,6 +70,15 @@ JOBS = {
     "integrity_audit": jobs.integrity_audit,
     "cleaning_audit": jobs.cleaning_audit,
     "export_round_trip": jobs.export_round_trip,
+    "revenue_by_month_and_region": jobs.revenue_by_month_and_region,
+    "yoy_by_group": jobs.yoy_by_group,
+    "running_totals_by_group": jobs.running_totals_by_group,
+    "top_names_by_group": jobs.top_names_by_group,
+    "returns_by_reason": jobs.returns_by_reason,
+    "customer_cohort_retention": jobs.customer_cohort_retention,
+    "order_line_reconciliation": jobs.order_line_reconciliation,
+    "products_bought_together": jobs.products_bought_together,
+    "rfm_segment_moves": jobs.rfm_segment_moves,
 }
 
 # Streaming results are checked against batch results in test_streaming.py.

@@ -5,8 +5,13 @@ pigeonhole principle some segments hold the same subset in both.  Each subset is
 for short sets, so are the subsets that lack one shingle, which tolerate a difference and
 need fewer segments.  Sizes are dealt into bands, each with its own number of segments,
 and a set takes part in its band and in the one below.  Equal sets are found by a key of
-the whole set.  Others that share a key are compared exactly with the documents of the
-smallest and the largest id among them, never all with each other.
+the whole set.  Others that share a key are compared exactly with its leads, the documents
+of the smallest and the largest id among them, never all with each other.
+
+Two similar documents may both miss each other that way, being no leads.  If one of them is
+similar to a lead, the other is at least half similar to it, as Jaccard distances obey the
+triangle inequality.  So a document that is half similar to a lead of another group is
+compared with that whole group, block by block.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ SIMILAR = 75  # per cent
 SHORT = 48  # shingles, up to which sets have keys that lack one
 #: Similar long sets share about a third of their keys, by chance never less than this part of them.
 LEAST_SHARED = 1 / 24
+BLOCK = 1 << 18  # shingles of documents that a task compares with as many others
 
 _OUT = "doc_id long, n_shingles long, copy_of long, pivot boolean, shingles array<long>, partners array<long>"
 
@@ -114,8 +120,8 @@ def _keyed(table: pa.Table) -> tuple[np.ndarray, ...]:
     return shingles, text, sizes, ids, keys, owner, whole, new
 
 
-def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sizes of all documents' shingle sets (doc_id, n_shingles), and exactly verified links (doc_id, partner)."""
+def shingled(docs: DataFrame) -> DataFrame:
+    """Per document its set's size, the original it copies, and what comparisons need: shingles and partners."""
 
     def ask(table: pa.Table, buckets: int):
         _, _, _, ids, keys, owner, _, new = _keyed(table)
@@ -168,13 +174,60 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         })
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = stored(exchange(rows, "text", ask, answer, finish, _OUT))
+    return stored(exchange(rows, "text", ask, answer, finish, _OUT))
+
+
+def compare_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (doc_id, partner) that are at least half similar, and whether they link."""
     one = sets.where(F.size("partners") > 0).select("doc_id", "shingles", F.explode("partners").alias("partner"))
     other = sets.where("pivot").select(F.col("doc_id").alias("partner"), F.col("shingles").alias("others"))
     both = one.join(other, "partner").withColumn("same", F.size(F.array_intersect("shingles", "others")))
-    links = both.where(100 * F.col("same") >= SIMILAR * (F.size("shingles") + F.size("others") - F.col("same")))
-    copies = sets.where("copy_of <> doc_id").select("doc_id", F.col("copy_of").alias("partner"))
-    return sets.select("doc_id", "n_shingles"), links.select("doc_id", "partner").unionAll(copies)
+    either = F.size("shingles") + F.size("others") - F.col("same")
+    half = 100 * F.col("same") >= (2 * SIMILAR - 100) * either
+    return both.where(half).select("doc_id", "partner", (100 * F.col("same") >= SIMILAR * either).alias("linked"))
+
+
+def _compare_blocks(one: pa.Table, other: pa.Table) -> pa.Table:
+    """Links between the documents of two blocks."""
+    found = [np.zeros((0, 2), np.int64)]
+    if one.num_rows and other.num_rows:
+        sets = other["shingles"].combine_chunks()
+        sizes, ids = sets.value_lengths().to_numpy(), other["doc_id"].to_numpy()
+        known, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        begins = np.cumsum(sizes) - sizes
+        for doc, mine in zip(one["doc_id"].to_pylist(), one["shingles"].combine_chunks(), strict=True):
+            mine = mine.values.to_numpy()
+            shared = np.isin(known, mine)
+            same = np.add.reduceat(shared[codes], begins, dtype=np.int64)
+            hits = ids[100 * same >= SIMILAR * (len(mine) + sizes - same)]
+            found.append(np.column_stack([np.full(len(hits), doc), hits]))
+    pairs = np.concatenate(found)
+    return pa.table({"doc_id": pa.array(pairs[:, 0], pa.int64()), "partner": pa.array(pairs[:, 1], pa.int64())})
+
+
+def overlooked_links(compared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (doc_id, partner) between documents in different groups that were not compared yet."""
+    own, other = groups.toDF("doc_id", "own"), groups.toDF("partner", "component_id")
+    strays = (
+        compared.where("not linked").join(own, "doc_id", "left").join(other, "partner")
+        .where(F.coalesce("own", "doc_id") != F.col("component_id")).select("doc_id", "component_id").distinct())
+    members = compared.where("linked").select("doc_id").distinct().join(groups.toDF("doc_id", "component_id"), "doc_id")
+    members = members.join(strays.select("component_id").distinct(), "component_id", "left_semi")
+    # Both sides name their columns anew, or Spark could not tell them apart.
+    strays, members = (
+        stored(side.join(sets.select("doc_id", "shingles"), "doc_id")).toDF("doc_id", "component_id", "shingles")
+        for side in (strays, members.select("doc_id", "component_id")))
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("component_id").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK).cast("int").alias(name))
+
+    count = blocks(strays, "rows").join(blocks(members, "columns"), "component_id")
+    part = lambda of: F.pmod(F.xxhash64("doc_id"), F.col(of)).cast("int")
+    every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+    one = strays.join(count, "component_id").select("component_id", "doc_id", "shingles", part("rows").alias("row"), every("columns").alias("column"))
+    two = members.join(count, "component_id").select("component_id", "doc_id", "shingles", every("rows").alias("row"), part("columns").alias("column"))
+    block = ["component_id", "row", "column"]
+    return one.groupBy(*block).cogroup(two.groupBy(*block)).applyInArrow(_compare_blocks, "doc_id long, partner long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -184,7 +237,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     of 0.75 or more.  Words are lower-cased (A-Z) runs of characters other than ASCII white
     space.  A text of fewer words is one shingle; a null or empty one links with nothing.
     """
-    sizes, links = similar_sets(docs)
-    found = components(links, "doc_id", "partner").withColumnRenamed("id", "doc_id")
-    return sizes.join(found, "doc_id", "left").select(
+    sets = shingled(docs)
+    compared = stored(compare_pairs(sets))
+    copies = sets.where("copy_of <> doc_id").select("doc_id", F.col("copy_of").alias("partner"))
+    groups = components(compared.where("linked").select("doc_id", "partner").unionAll(copies), "doc_id", "partner")
+    more = overlooked_links(compared, groups, sets)
+    found = components(groups.toDF("doc_id", "partner").unionAll(more), "doc_id", "partner").withColumnRenamed("id", "doc_id")
+    return sets.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -80,19 +80,38 @@ def test_model_scores_equal_counting(rows, docs):
         assert row["base_score"] == pytest.approx(sum(map(math.log10, base))) and row["score"] == pytest.approx(full)
 
 
-def test_near_duplicates_equal_all_pairs(rows, docs):
+def groups_by_all_pairs(rows):
+    """Per document the size of its set of shingles and the smallest id that links reach."""
     sets = {}
     for i, text in rows:
         words = (text or "").encode().lower().split()
         sets[i] = {tuple(words[k:k + 5]) for k in range(len(words) - 4)} or ({tuple(words)} if words else set())
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group, before = {i: i for i in sets}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_near_duplicates_equal_all_pairs(rows, docs):
     found = near_duplicates.near_duplicates(docs).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups_by_all_pairs(rows)
+
+
+@pytest.mark.parametrize("length", [40, 100])
+def test_near_duplicates_that_only_one_text_holds_together(spark, length):
+    """Copies with two exchanged words are similar to the original alone, whose id is neither small nor large."""
+    rng = random.Random(length)
+    original, texts = [f"w{i}" for i in range(length)], []
+    for i in range(81):
+        words = list(original)
+        for at in rng.sample(range(length), 0 if i == 40 else 2 if i % 4 else 1):
+            words[at] = f"new{i}"
+        texts.append((i, " ".join(words)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups_by_all_pairs(texts)
 
 
 def test_benchmark_passages_with_exchanged_words(spark):

@@ -5,13 +5,12 @@ pigeonhole principle some segments hold the same subset in both.  Each subset is
 for short sets, so are the subsets that lack one shingle, which tolerate a difference and
 need fewer segments.  Sizes are dealt into bands, each with its own number of segments,
 and a set takes part in its band and in the one below.  Equal sets are found by a key of
-the whole set.  Others that share a key are compared exactly with its leads, the documents
-of the smallest and the largest id among them, never all with each other.
+the whole set.  Others that share a key are first compared with its leads, the documents
+of the smallest and the largest id among them, which joins most groups at little cost.
 
-Two similar documents may both miss each other that way, being no leads.  If one of them is
-similar to a lead, the other is at least half similar to it, as Jaccard distances obey the
-triangle inequality.  So a document that is half similar to a lead of another group is
-compared with that whole group, block by block.
+Similar documents that are no leads may still stand in different groups.  They hold keys
+that reach over groups, so all documents with enough such keys are gathered in clusters by
+these keys, and each cluster's groups are compared with each other, block by block.
 """
 
 from __future__ import annotations
@@ -22,18 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.graphs import components
-from shoplens.llm.packs import exchange, expand, squeeze
+from shoplens.llm.packs import exchange, expand, ragged, squeeze
 from shoplens.llm.storage import stored
 from shoplens.llm.tokens import Words, by_bucket, gather, mix, windows, word_hashes
 
 SHINGLE = 5
 SIMILAR = 75  # per cent
 SHORT = 48  # shingles, up to which sets have keys that lack one
-#: Similar long sets share about a third of their keys, by chance never less than this part of them.
-LEAST_SHARED = 1 / 24
-BLOCK = 1 << 18  # shingles of documents that a task compares with as many others
+#: Part of a long set's keys that a lead must share to be compared at once; other pairs are left to the clusters.
+LEAST_LED = 1 / 24
+#: Similar long sets share a sixth of their keys or more on average; that it is less than this part has a chance below one in a million.
+LEAST_SHARED = 1 / 40
+BLOCK = 1 << 20  # shingles of documents that a task compares with as many others
 
-_OUT = "doc_id long, n_shingles long, copy_of long, pivot boolean, shingles array<long>, partners array<long>"
+_OUT = ("doc_id long, n_shingles long, copy_of long, pivot boolean, shingles array<long>, partners array<long>, "
+        "least int, shared array<long>")
 
 
 def shingle_sets(words: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -150,83 +152,100 @@ def shingled(docs: DataFrame) -> DataFrame:
         for bucket, part in by_bucket(distinct, buckets):
             low[part], more[part] = expand(replies[bucket])
         number = np.cumsum(new) - 1
-        least = np.where(sizes > 4 / 3 * SHORT, LEAST_SHARED * np.bincount(owner, minlength=len(ids)), 0)
+        held = np.where(sizes > 4 / 3 * SHORT, np.bincount(owner, minlength=len(ids)), 0)
+        led, least = LEAST_LED * held, np.maximum(np.floor(LEAST_SHARED * held), 1)
         shared = more[number] > 0
-        owner, whole, low, high = owner[shared], whole[shared], low[number][shared], (low + more)[number][shared]
+        keys, owner, whole, low, high = keys[shared], owner[shared], whole[shared], low[number][shared], (low + more)[number][shared]
         copy_of = ids.copy()
         copy_of[owner[whole]] = low[whole]
-        owner, low, high = owner[~whole], low[~whole], high[~whole]
+        keys, owner, low, high = keys[~whole], owner[~whole], low[~whole], high[~whole]
         leads = np.bincount(owner[(ids[owner] == low) | (ids[owner] == high)], minlength=len(ids))
-        pivot = (leads > 0) & (leads >= least / 2)  # a partner's own least number may be somewhat smaller
+        pivot = (leads > 0) & (leads >= led / 2)  # a partner's own least number may be somewhat smaller
         # A copy leaves comparisons to its original, which has the same keys.
         asks = copy_of[owner] == ids[owner]
         pairs = np.concatenate([np.column_stack([owner[asks], end[asks]]) for end in (low, high)])
         pairs, times = np.unique(pairs[ids[pairs[:, 0]] != pairs[:, 1]], axis=0, return_counts=True)
-        pairs = pairs[times >= least[pairs[:, 0]]]
+        pairs = pairs[times >= led[pairs[:, 0]]]
         partners = np.searchsorted(pairs[:, 0], np.arange(len(ids) + 1))
-        needed = pivot | (np.diff(partners) > 0)
+        # With enough shared keys, whoever holds them, a document may have links that its leads do not show.
+        enough = asks & (np.bincount(owner, minlength=len(ids)) >= least)[owner]
+        order = np.argsort(owner[enough], kind="stable")
+        begins = np.searchsorted(owner[enough][order], np.arange(len(ids) + 1))
+        needed = pivot | (np.diff(partners) > 0) | (np.diff(begins) > 0)
         ends = np.concatenate([[0], np.cumsum(np.where(needed, sizes, 0))])
         return pa.table({
             "doc_id": pa.array(ids, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
             "copy_of": pa.array(copy_of, pa.int64()), "pivot": pa.array(pivot),
             "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles[needed[text]].view(np.int64))),
             "partners": pa.ListArray.from_arrays(pa.array(partners, pa.int32()), pa.array(pairs[:, 1], pa.int64())),
+            "least": pa.array(least.astype(np.int32)),
+            "shared": pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(keys[enough][order].view(np.int64))),
         })
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return stored(exchange(rows, "text", ask, answer, finish, _OUT))
 
 
-def compare_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (doc_id, partner) that are at least half similar, and whether they link."""
+def led_links(sets: DataFrame) -> DataFrame:
+    """Links (doc_id, partner) between documents and the leads of their keys."""
     one = sets.where(F.size("partners") > 0).select("doc_id", "shingles", F.explode("partners").alias("partner"))
     other = sets.where("pivot").select(F.col("doc_id").alias("partner"), F.col("shingles").alias("others"))
     both = one.join(other, "partner").withColumn("same", F.size(F.array_intersect("shingles", "others")))
     either = F.size("shingles") + F.size("others") - F.col("same")
-    half = 100 * F.col("same") >= (2 * SIMILAR - 100) * either
-    return both.where(half).select("doc_id", "partner", (100 * F.col("same") >= SIMILAR * either).alias("linked"))
+    return both.where(100 * F.col("same") >= SIMILAR * either).select("doc_id", "partner")
 
 
 def _compare_blocks(one: pa.Table, other: pa.Table) -> pa.Table:
-    """Links between the documents of two blocks."""
+    """Links that join the groups of two blocks of documents, none between groups that others join already."""
     found = [np.zeros((0, 2), np.int64)]
     if one.num_rows and other.num_rows:
         sets = other["shingles"].combine_chunks()
-        sizes, ids = sets.value_lengths().to_numpy(), other["doc_id"].to_numpy()
-        known, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-        begins = np.cumsum(sizes) - sizes
-        for doc, mine in zip(one["doc_id"].to_pylist(), one["shingles"].combine_chunks(), strict=True):
-            mine = mine.values.to_numpy()
-            shared = np.isin(known, mine)
-            same = np.add.reduceat(shared[codes], begins, dtype=np.int64)
-            hits = ids[100 * same >= SIMILAR * (len(mine) + sizes - same)]
-            found.append(np.column_stack([np.full(len(hits), doc), hits]))
+        sizes = sets.value_lengths().to_numpy()
+        shingles = sets.flatten().to_numpy()
+        order = np.argsort(shingles, kind="stable")
+        holder = np.repeat(np.arange(len(sizes)), sizes)[order]
+        known, begins = np.unique(shingles[order], return_index=True)
+        counts = np.diff(np.append(begins, len(shingles)))
+        groups, group = np.unique(np.concatenate([one["own"].to_numpy(), other["own"].to_numpy()]), return_inverse=True)
+        mine, theirs, joined = group[:one.num_rows], group[one.num_rows:], np.arange(len(groups))
+        for own, values in zip(mine.tolist(), one["shingles"].combine_chunks(), strict=True):
+            values = values.values.to_numpy()
+            at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+            at = at[known[at] == values]
+            same = np.bincount(holder[ragged(begins[at], counts[at])], minlength=len(sizes))
+            hits = np.unique(joined[theirs[100 * same >= SIMILAR * (len(values) + sizes - same)]])
+            hits = hits[hits != joined[own]]
+            if len(hits):
+                found.append(np.column_stack([np.full(len(hits), groups[own]), groups[hits]]))
+                joined[np.isin(joined, hits)] = joined[own]
     pairs = np.concatenate(found)
     return pa.table({"doc_id": pa.array(pairs[:, 0], pa.int64()), "partner": pa.array(pairs[:, 1], pa.int64())})
 
 
-def overlooked_links(compared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (doc_id, partner) between documents in different groups that were not compared yet."""
-    own, other = groups.toDF("doc_id", "own"), groups.toDF("partner", "component_id")
-    strays = (
-        compared.where("not linked").join(own, "doc_id", "left").join(other, "partner")
-        .where(F.coalesce("own", "doc_id") != F.col("component_id")).select("doc_id", "component_id").distinct())
-    members = compared.where("linked").select("doc_id").distinct().join(groups.toDF("doc_id", "component_id"), "doc_id")
-    members = members.join(strays.select("component_id").distinct(), "component_id", "left_semi")
-    # Both sides name their columns anew, or Spark could not tell them apart.
-    strays, members = (
-        stored(side.join(sets.select("doc_id", "shingles"), "doc_id")).toDF("doc_id", "component_id", "shingles")
-        for side in (strays, members.select("doc_id", "component_id")))
-
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("component_id").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK).cast("int").alias(name))
-
-    count = blocks(strays, "rows").join(blocks(members, "columns"), "component_id")
+def overlooked_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (doc_id, partner) that join different groups, each named by its smallest document."""
+    held = sets.where(F.size("shared") > 0).select("doc_id", "least", F.explode("shared").alias("key"))
+    held = held.join(groups.toDF("doc_id", "own"), "doc_id", "left").withColumn("own", F.coalesce("own", "doc_id"))
+    across = held.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min("doc_id").alias("lead"))
+    held = stored(held.join(across.where("low <> high").select("key", "lead"), "key").select("doc_id", "own", "least", "lead"))
+    able = held.groupBy("doc_id", "own", "least").count().where("count >= least").select("doc_id", "own")
+    clusters = components(held.join(able, ["doc_id", "own"], "left_semi").select("doc_id", "lead"), "doc_id", "lead")
+    docs = stored(able.join(clusters.toDF("doc_id", "cluster"), "doc_id").join(sets.select("doc_id", "shingles"), "doc_id")
+                  .select("cluster", "own", "doc_id", "shingles"))
+
+    # The largest group of a cluster need not be compared with itself, so it stands on one side only.
+    sizes = docs.groupBy("cluster", "own").agg(F.sum(F.size("shingles")).alias("size"))
+    plan = sizes.groupBy("cluster").agg(F.sum("size").alias("all"), F.max(F.struct("size", "own")).alias("main")).where("all > main.size")
+    plan = F.broadcast(stored(plan.select(
+        "cluster", F.col("main.own").alias("main"), F.ceil((F.col("all") - F.col("main.size")) / BLOCK).cast("int").alias("rows"),
+        F.ceil(F.col("all") / BLOCK).cast("int").alias("columns"))))
     part = lambda of: F.pmod(F.xxhash64("doc_id"), F.col(of)).cast("int")
     every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
-    one = strays.join(count, "component_id").select("component_id", "doc_id", "shingles", part("rows").alias("row"), every("columns").alias("column"))
-    two = members.join(count, "component_id").select("component_id", "doc_id", "shingles", every("rows").alias("row"), part("columns").alias("column"))
-    block = ["component_id", "row", "column"]
+    # Both sides name their columns anew, or Spark could not tell them apart.
+    left, right = (docs.join(plan, "cluster").toDF("cluster", "own", "doc_id", "shingles", "main", "rows", "columns") for _ in range(2))
+    one = left.where("own <> main").select("cluster", "own", "shingles", part("rows").alias("row"), every("columns").alias("column"))
+    two = right.select("cluster", "own", "shingles", every("rows").alias("row"), part("columns").alias("column"))
+    block = ["cluster", "row", "column"]
     return one.groupBy(*block).cogroup(two.groupBy(*block)).applyInArrow(_compare_blocks, "doc_id long, partner long")
 
 
@@ -238,10 +257,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     space.  A text of fewer words is one shingle; a null or empty one links with nothing.
     """
     sets = shingled(docs)
-    compared = stored(compare_pairs(sets))
     copies = sets.where("copy_of <> doc_id").select("doc_id", F.col("copy_of").alias("partner"))
-    groups = components(compared.where("linked").select("doc_id", "partner").unionAll(copies), "doc_id", "partner")
-    more = overlooked_links(compared, groups, sets)
+    groups = components(led_links(sets).unionAll(copies), "doc_id", "partner")
+    more = overlooked_links(sets, groups)
     found = components(groups.toDF("doc_id", "partner").unionAll(more), "doc_id", "partner").withColumnRenamed("id", "doc_id")
     return sets.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

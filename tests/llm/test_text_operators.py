@@ -114,6 +114,16 @@ def test_near_duplicates_that_only_one_text_holds_together(spark, length):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups_by_all_pairs(texts)
 
 
+def test_near_duplicates_follow_a_long_chain_of_revisions(spark):
+    """Each revision changes one further word, so neighbours are similar and the ends are not."""
+    words, texts = [f"w{i}" for i in range(1500)], []
+    for i, at in enumerate(random.Random(2).sample(range(1500), 300)):
+        words[at] = f"new{i}"
+        texts.append((i, " ".join(words)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+
+
 def test_benchmark_passages_with_exchanged_words(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards watch from a distant hill"
     changed = item.replace("lazy", "tired").replace("watch", "look").title()

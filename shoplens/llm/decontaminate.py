@@ -3,7 +3,7 @@
 Spaced seeds are masks over consecutive words that ignore some positions.  Where an
 ignored word differs, the hash of the others is still the same, so a passage with
 exchanged words shares hashes with its original.  Each hit is verified word by word
-along its diagonal.
+along its diagonal, and followed to neighbouring diagonals where words are missing or added.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ MASKS = ("11101101", "1101100111", "110010110011")
 LEAST_WORDS = 8
 LEAST_COVER = 0.5
 LEAST_SAME = 0.75
+LONG = 13  # words that count whatever part of the item they are
+SLIP = 3  # words missing or added between two stretches
+LEAST_MORE = 4  # equal words of a further stretch
 
 BLOCK_CHARS = 16_000_000
 _FILTER_BITS = 22
@@ -79,6 +82,29 @@ class _Index:
                 yield np.repeat(places, many), known_places[at]
 
 
+def _stretch(text: np.ndarray, item: np.ndarray, shift: int, text_from: int, item_from: int) -> tuple[int, int, int]:
+    """Best stretch of one diagonal from given places on: its first word and end in the text, and its equal words."""
+    begin, end = max(text_from, item_from + shift), min(len(text), len(item) + shift)
+    if begin >= end:
+        return begin, begin, 0
+    same = text[begin:end] == item[begin - shift:end - shift]
+    first, last = best_stretch(same, LEAST_SAME)
+    return begin + first, begin + last, int(same[first:last].sum())
+
+
+def _onward(text: np.ndarray, item: np.ndarray, shift: int, end: int) -> list[tuple[int, int, int]]:
+    """Further stretches behind one that ends at ``end``, each at most ``SLIP`` diagonals from the one before."""
+    found = []
+    while True:
+        nearest = sorted(range(-SLIP, SLIP + 1), key=abs)
+        tried = [(*_stretch(text, item, shift + slip, end, end - shift), shift + slip) for slip in nearest]
+        first, last, n_same, to = max(tried, key=lambda stretch: stretch[2])
+        if n_same < LEAST_MORE:
+            return found
+        found.append((first, last, n_same))
+        shift, end = to, last
+
+
 def _verified(index: _Index, doc_ids: np.ndarray, words: Words) -> list[tuple]:
     pairs = [np.column_stack(found) for found in index.hits(words)]
     if not pairs:
@@ -90,25 +116,30 @@ def _verified(index: _Index, doc_ids: np.ndarray, words: Words) -> list[tuple]:
     tries = np.unique(np.column_stack([text, item, pairs[:, 0] - pairs[:, 1]]), axis=0)
     best: dict[tuple[int, int], tuple] = {}
     for text, item, shift in tries.tolist():
-        item_begin, item_end = int(index.words.begins[item]), int(index.words.ends[item])
-        text_begin, text_end = int(words.begins[text]), int(words.ends[text])
-        begin, end = max(item_begin + shift, text_begin), min(item_end + shift, text_end)
-        same = words.hashes[begin:end] == index.words.hashes[begin - shift:end - shift]
-        first, last = best_stretch(same, LEAST_SAME)
-        n_same = int(same[first:last].sum())
-        cover = n_same / (item_end - item_begin)
-        if n_same >= LEAST_WORDS * LEAST_SAME and last - first >= LEAST_WORDS and cover >= LEAST_COVER:
-            row = (int(doc_ids[text]), int(index.ids[item]), begin + first - text_begin, begin + last - text_begin, n_same, cover)
+        item_begin, text_begin = int(index.words.begins[item]), int(words.begins[text])
+        theirs, mine = index.words.hashes[item_begin:int(index.words.ends[item])], words.hashes[text_begin:int(words.ends[text])]
+        shift += item_begin - text_begin
+        first, last, n_same = _stretch(mine, theirs, shift, 0, 0)
+        if n_same < LEAST_WORDS * LEAST_SAME or last - first < LEAST_WORDS:
+            continue
+        after = _onward(mine, theirs, shift, last)
+        before = _onward(mine[::-1], theirs[::-1], len(mine) - len(theirs) - shift, len(mine) - first)
+        length = last - first + sum(end - begin for begin, end, _ in after + before)
+        n_same += sum(same for _, _, same in after + before)
+        cover = n_same / len(theirs)
+        if length >= LONG or cover >= LEAST_COVER:
+            first, last = len(mine) - before[-1][1] if before else first, after[-1][1] if after else last
             if n_same > best.get((text, item), (0,) * 5)[4]:
-                best[text, item] = row
+                best[text, item] = int(doc_ids[text]), int(index.ids[item]), first, last, n_same, cover
     return list(best.values())
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents and the benchmark items whose words they repeat, with the best stretch of each pair.
+    """Documents and the benchmark items whose words they repeat, with the best place of each pair.
 
-    A pair counts when a stretch of at least eight words, three quarters of them equal, covers
-    half of the item.  Words are compared without case (A-Z) and ASCII punctuation.  Null and
+    A place is a stretch of at least eight words, three quarters of them equal, with further
+    ones beside it where words are missing, added or exchanged.  It counts when its stretches
+    have 13 words or cover half of the item.  Words are compared without case (A-Z) and ASCII punctuation.  Null and
     empty texts match nothing, nor do items of fewer than eight words, which chance repeats.
     The benchmark is taken in blocks of a bounded size, each against all documents.
     """

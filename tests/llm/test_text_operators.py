@@ -134,6 +134,14 @@ def test_benchmark_passages_with_exchanged_words(spark):
     assert decontaminate.find_passages(frame, items.limit(0)).count() == 0
 
 
+def test_benchmark_passages_in_part_or_with_a_missing_word(spark):
+    long, short = [f"w{i}" for i in range(200)], [f"v{i}" for i in range(39)]
+    texts = ["x y " + " ".join(long[60:150]) + " z", " ".join(short[:19] + short[20:]), " ".join(long[:9])]
+    items = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    found = decontaminate.find_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["first"], r["end"], r["n_same"]) for r in found) == [(0, 1, 2, 92, 90), (1, 2, 0, 38, 38)]
+
+
 def test_license_notices_in_other_words(spark):
     texts = ["x y z.\nLicensed under the Apache License, Version 2.0.\nmore", "released under the terms of MIT license", "Licensed under the Apache License of Version 2.0", None, "", "license"]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()

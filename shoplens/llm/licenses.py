@@ -2,7 +2,7 @@
 
 Templates are indexed by winnowed fingerprints: of each few neighbouring word n-grams the
 one with the smallest hash.  Shared fingerprints pick the templates and places to look at,
-and a banded alignment around them tells which part of the template is there, and where.
+and a banded alignment around them tells which part of the template is there, and where.  The words that tell licenses apart must all match.
 """
 
 from __future__ import annotations
@@ -20,6 +20,28 @@ WINDOW = 2  # n-grams of which the smallest hash counts: any four equal words sh
 BAND = 4  # words that may be missing or added
 LEAST_COVER = 0.75
 
+#: Names of licenses as notices give them, by SPDX identifier.
+NAMES = (
+    *((f"{short}-{version}", f"GNU {kind}General Public License, version {version.removesuffix('.0')}")
+      for short, kind, versions in (("GPL", "", ("1.0", "2.0", "3.0")), ("LGPL", "Library ", ("2.0",)), ("LGPL", "Lesser ", ("2.1", "3.0")),
+                                    ("AGPL", "Affero ", ("3.0",))) for version in versions),
+    *((f"CC-{short}-{version}", f"Creative Commons {kind} {version}{' International' if version == '4.0' else ''}")
+      for short, kind in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                          ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")) for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    ("Apache-1.1", "Apache License, Version 1.1"), ("Apache-2.0", "Apache License, Version 2.0"), ("MIT", "MIT"),
+    ("MPL-1.1", "Mozilla Public License, version 1.1"), ("MPL-2.0", "Mozilla Public License, version 2.0"), ("ISC", "ISC"),
+    ("EPL-1.0", "Eclipse Public License 1.0"), ("EPL-2.0", "Eclipse Public License 2.0"), ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"), ("CC0-1.0", "CC0 1.0 Universal"), ("Zlib", "zlib"),
+    ("Artistic-2.0", "Artistic License 2.0"), ("Unlicense", "Unlicense"),
+)
+#: Words that tell licenses apart, each with other spellings of it.
+TELLING = (
+    "1 v1", "2 v2", "3 v3", "4 v4", "5", "nc noncommercial commercial", "sa sharealike alike", "nd noderivatives noderivs derivatives derivs",
+    "lesser", "affero", "gnu", "gpl", "lgpl", "agpl", "apache", "mit", "mozilla mpl", "isc", "eclipse epl", "boost bsl", "bsd", "cc0", "zlib",
+    "artistic", "unlicense",
+)
+
 #: Wording of common notices, by SPDX identifier; a license may have several.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -27,16 +49,29 @@ TEMPLATES = (
             "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
             "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
                      "conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
             "the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+                     "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+                     "in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any "
+             "damages arising from the use of this software."),
+    *((license, f"This program and the accompanying materials are made available under the terms of the {name}")
+      for license, name in NAMES if license.startswith("EPL")),
+    *((license, f"This program is free software: you can redistribute it and/or modify it under the terms of the {name.split(',')[0]} as published by "
+                f"the Free Software Foundation, either {name.split(', ')[1]} of the License, or (at your option) any later version.")
+      for license, name in NAMES if "GNU" in name),
+    *((license, f"This work is licensed under a {name} License.") for license, name in NAMES if "Commons" in name),
+    *((license, f"This work is licensed under the {name}.") for license, name in NAMES if "GNU" in name),
+    *((license, f"Licensed under the {name}{'' if 'License' in name else ' License'}.") for license, name in NAMES),
+    *((license, f"{name} License") for license, name in NAMES if "Commons" in name),
+    *((license, f"Licensed under {license.replace('-', ' ')}.") for license, _ in NAMES),
+    *((license, f"SPDX-License-Identifier: {license}") for license, _ in NAMES),
 )
 
 _FOUND = "doc_id long, license string, first int, end int, n_matched int, cover double"
@@ -55,6 +90,12 @@ def fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashes[chosen], starts[chosen]
 
 
+def telling_words() -> dict[int, int]:
+    """Hash of every spelling of a telling word, and the number of the word."""
+    words = word_hashes(pa.array(TELLING, pa.string()), lower=True, plain=True)
+    return dict(zip(words.hashes.tolist(), words.text.tolist(), strict=True))
+
+
 def align(template: np.ndarray, words: np.ndarray, shift: int, band: int = BAND) -> tuple[int, int, int]:
     """Best local alignment near one diagonal: equal words, and the first word and end of the place.
 
@@ -83,8 +124,9 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     """Places in documents that hold ``least_cover`` of a template's words, in order.
 
     Returns doc_id, license, first and end (words of the text), n_matched and cover.  Words
-    are compared without case (A-Z) and ASCII punctuation.  Of places that overlap the one
-    with most equal words counts, then the first template.  Null, empty and other texts
+    are compared without case (A-Z) and ASCII punctuation.  The place must have the template's
+    telling words, such as versions, and no others.  Of places that overlap the one with most
+    equal words counts, less half of those missing or added, then the first template.  Null, empty and other texts
     without a notice have no row.
     """
     names = [name for name, _ in templates]
@@ -94,7 +136,9 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
         hashes, starts = fingerprints(known)
         order = np.argsort(hashes, kind="stable")
         hashes, starts = hashes[order], starts[order]
-        owner = known.text
+        owner, telling = known.text, telling_words()
+        told = lambda part: [telling[word] for word in part.tolist() if word in telling]
+        needed = [told(known.hashes[begin:end]) for begin, end in zip(known.begins, known.ends, strict=True)]
         for table in cut(batches, "text"):
             words, ids, out = word_hashes(table["text"], lower=True, plain=True), table["doc_id"].to_pylist(), []
             seen, places = fingerprints(words)
@@ -106,14 +150,18 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
                 begin, end = int(words.begins[text]), int(words.ends[text])
                 wanted = known.hashes[known.begins[template]:known.ends[template]]
                 around = max(begin, place - BAND)
-                same, first, last = align(wanted, words.hashes[around:min(end, place + len(wanted) + BAND)], place - around)
-                if same >= least_cover * len(wanted):
-                    results.append((text, -same, template, around - begin + first, around - begin + last, same / len(wanted)))
+                nearby = words.hashes[around:min(end, place + len(wanted) + BAND)]
+                if not set(needed[template]) <= set(told(nearby)):
+                    continue
+                same, first, last = align(wanted, nearby, place - around)
+                if same >= least_cover * len(wanted) and told(nearby[first:last]) == needed[template]:
+                    wrong = len(wanted) + last - first - 2 * same
+                    results.append((text, wrong / 2 - same, template, same, around - begin + first, around - begin + last, same / len(wanted)))
             taken: dict[int, list[tuple[int, int]]] = {}
-            for text, same, template, first, last, cover in sorted(results):
+            for text, _, template, same, first, last, cover in sorted(results):
                 if all(last <= a or first >= b for a, b in taken.get(text, ())):
                     taken.setdefault(text, []).append((first, last))
-                    out.append((ids[text], names[template], first, last, -same, cover))
+                    out.append((ids[text], names[template], first, last, same, cover))
             columns = list(zip(*out, strict=True)) or [[]] * 6
             kinds = (pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],

@@ -148,6 +148,21 @@ def test_license_notices_in_other_words(spark):
     assert [(r["doc_id"], r["license"], r["first"]) for r in found if r["doc_id"] != 1] == [(0, "Apache-2.0", 3), (2, "Apache-2.0", 0)]
 
 
+def test_license_notices_tell_similar_licenses_apart(spark):
+    program = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+               "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = {
+        "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Creative Commons Attribution-NonCommercial 4.0": "CC-BY-NC-4.0", program.format("", 2): "GPL-2.0", program.format("", 3): "GPL-3.0",
+        program.format("Lesser ", 2.1): "LGPL-2.1", program.format("Affero ", 3): "AGPL-3.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense", "Licensed under CC0 1.0": "CC0-1.0",
+        "made available under the terms of the Eclipse Public License 2.0. This program and the accompanying materials are made available under "
+        "the terms of the Eclipse Public License 2.0": "EPL-2.0", "Released under the BSD License.": None,
+    }
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == {(i, name) for i, name in enumerate(texts.values()) if name}
+
+
 def test_nearest_vectors_find_the_true_ones(spark):
     points = np.random.default_rng(4).normal(size=(600, 8))
     points[7] = points[8]

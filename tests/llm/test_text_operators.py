@@ -124,6 +124,18 @@ def test_near_duplicates_follow_a_long_chain_of_revisions(spark):
     assert {r["component_id"] for r in found} == {0}
 
 
+def test_near_duplicates_between_loose_rewrites(spark):
+    """Light copies are similar to each other but not to the loose rewrites that have the smallest and largest ids."""
+    rng, texts = random.Random(3), []
+    for i in range(240):
+        words = [f"w{k}" for k in range(400)]
+        for at in rng.sample(range(80), 4 if 100 <= i < 140 else 20):
+            words[5 * at] = f"new{i}"
+        texts.append((i, " ".join(words)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups_by_all_pairs(texts)
+
+
 def test_benchmark_passages_with_exchanged_words(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards watch from a distant hill"
     changed = item.replace("lazy", "tired").replace("watch", "look").title()

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontaminate, html_text, language, licenses, near_duplicates, neighbours, ngram_lm, quality, substrings
+from shoplens.llm import bpe, decontaminate, html_text, language, licenses, near_duplicates, neighbours, ngram_lm, phrases, quality, substrings
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in documents, with their places."""
     return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))

@@ -14,7 +14,6 @@ only phrases to Spark whose parts are marked.  A mark too many costs time, not e
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.marks import is_marked, marks_of
 from shoplens.llm.packs import cut, give_back, ragged
-from shoplens.llm.storage import shared_folder
+from shoplens.llm.storage import written
 from shoplens.llm.tokens import mix, powers, raw_bytes
 
 LONGEST = 3  # words of a phrase
@@ -200,11 +199,8 @@ def collocations(docs: DataFrame, top: int | None = TOP, least: int = LEAST, lon
     returns all phrases.  Documents without a language form one of their own, named ``und``;
     null and empty texts add nothing.
     """
-    path = f"{shared_folder(docs.sparkSession)}/phrases-{uuid.uuid4().hex}"
-    parse(docs, longest).write.option("compression", "zstd").parquet(f"{path}/chunks")
-    chunks = docs.sparkSession.read.parquet(f"{path}/chunks")
-    phrase_counts(chunks, least, longest).write.parquet(f"{path}/counts")
-    counts = docs.sparkSession.read.parquet(f"{path}/counts")
+    chunks = written(parse(docs, longest))
+    counts = written(phrase_counts(chunks, least, longest))
 
     words = F.split("phrase", " ")
     phrases = counts.select("lang", "phrase", F.col("times").alias("a"), words.alias("words")).where(F.size("words") > 1)

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontaminate, html_text, language, licenses, near_duplicates, neighbours, ngram_lm, phrases, quality, substrings
+from shoplens.llm import bpe, decontaminate, html_text, language, licenses, near_duplicates, neighbours, ngram_lm, phrases, quality, resemblance, substrings
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +85,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.collocations(table(spark, folder, "documents"))
+
+
+def resembling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share 85 per cent of their five-word shingles; one of each group is kept."""
+    return resemblance.resembling(table(spark, folder, "documents"))

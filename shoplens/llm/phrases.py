@@ -7,9 +7,10 @@ texts, and n-grams are counted in the dictionary of distinct chunks, weighted by
 each chunk occurs.  An n-gram belongs to the chunk in which it begins before the next
 trigger, so words in the overlap count once.
 
-A phrase is no more frequent than any part of it.  Most n-grams are rare, so their hashes
-are counted first, and a bitmap of fixed size marks the frequent ones; a later pass brings
-only phrases to Spark whose parts are marked.  A mark too many costs time, not exactness.
+A phrase is no more frequent than any part of it, and most n-grams are rare.  So n-grams
+are counted by their hashes, the longest ones only where their parts are marked as frequent
+in a bitmap of fixed size; a mark too many costs time, not exactness.  Texts of frequent
+ones are then taken from a few of the chunks that hold them.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ LEAST = 10  # times that a phrase occurs
 COVERED = 50  # per cent of a phrase's occurrences inside a longer one that make it redundant
 TOP = 2000  # phrases of a language
 TRIGGER = 32  # one in so many distinct words begins a chunk
+SHARES = 256  # parts of the dictionary, of which one names a phrase
 UNKNOWN = "und"
 
 _ENDS_PIECE = np.zeros(256, bool)
@@ -42,6 +44,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BASE = 0x9E3779B97F4A7C15
 _NEXT = np.uint64(0xD6E8FEB86659FD93)
+_SHIFT = 12
 
 
 @dataclass
@@ -134,53 +137,67 @@ def _ngrams(table: pa.Table, longest: int):
     return words, grams
 
 
-def _summed(hashes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes, a place of each one, and its sum."""
-    distinct, place, group = np.unique(hashes, return_index=True, return_inverse=True)
-    sums = np.zeros(len(distinct), np.int64)
-    np.add.at(sums, group, times)
-    return distinct, place, sums
+def _share(words: Pieces) -> np.ndarray:
+    """For each word a number below SHARES that its chunk's words decide."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(words.hashes, dtype=np.uint64)])
+    return (mix(np.diff(sums[words.last], prepend=np.uint64(0))) % np.uint64(SHARES)).astype(np.int64)[words.text]
 
 
-def frequent_marks(chunks: DataFrame, least: int = LEAST, longest: int = LONGEST) -> bytes:
-    """A bitmap that marks every n-gram, shorter than the longest, that occurs ``least`` times."""
+def frequent_grams(chunks: DataFrame, lengths: range, least: int, marks: bytes | None = None) -> DataFrame:
+    """Hashes (``gram``) of n-grams that occur ``least`` times, how often (``times``), and the first ``share`` of chunks with them.
 
-    def hashed(batches):
+    With ``marks``, only n-grams count whose parts are marked.
+    """
+    shared = chunks.sparkSession.sparkContext.broadcast(marks)
+
+    def counted(batches):
         for table in cut(batches, "chunk"):
-            words, grams = _ngrams(table, longest - 1)
-            times = table["times"].to_numpy()
-            found = [(hashes[at], times[words.text[at]]) for at, hashes in grams]
-            keys, _, sums = _summed(*(np.concatenate(part) for part in zip(*found, strict=True)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sums)], names=["gram", "times"])
+            words, grams = _ngrams(table, lengths[-1])
+            found = []
+            for length in lengths:
+                at, hashes = grams[length - 1]
+                if shared.value is not None:
+                    parts = is_marked(shared.value, grams[length - 2][1])
+                    at = at[parts[at] & parts[at + 1]]
+                found.append(np.column_stack([hashes[at].view(np.int64), table["times"].to_numpy()[words.text[at]], _share(words)[at]]))
+            rows = np.concatenate(found)
+            rows = rows[np.argsort(rows[:, 0])]
+            first = np.flatnonzero(np.diff(rows[:, 0], prepend=rows[:1, 0] - 1)) if len(rows) else np.zeros(0, np.int64)
+            if len(first):
+                sums, share = np.add.reduceat(rows[:, 1], first), np.minimum.reduceat(rows[:, 2], first)
+                yield pa.RecordBatch.from_arrays([pa.array(rows[first, 0]), pa.array(sums), pa.array(share)], names=["gram", "times", "share"])
             give_back()
 
-    counts = chunks.mapInArrow(hashed, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
-    return marks_of(counts.where(F.col("times") >= least), "gram")
+    found = chunks.mapInArrow(counted, "gram long, times long, share long").groupBy("gram")
+    return found.agg(F.sum("times").alias("times"), F.min("share").alias("share")).where(F.col("times") >= least)
 
 
 def phrase_counts(chunks: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
-    """Words and phrases (``lang``, ``phrase``) that occur ``least`` times or more, and how often (``times``)."""
-    shared = chunks.sparkSession.sparkContext.broadcast(frequent_marks(chunks, least, longest))
+    """Words and phrases (``lang``, ``phrase``) that occur ``least`` times or more, and how often (``times``).
 
-    def counted(batches):
+    Two different ones are taken for equal with a chance of about (number of n-grams) ** 2 / 2 ** 65.
+    """
+    shorter = written(frequent_grams(chunks, range(1, longest), least))
+    grams = written(shorter.unionAll(frequent_grams(chunks, range(longest, longest + 1), least, marks_of(shorter, "gram"))))
+    in_share = grams.select(F.col("gram").bitwiseXOR(F.shiftleft("share", _SHIFT)).alias("place"))
+    shared = chunks.sparkSession.sparkContext.broadcast(marks_of(in_share, "place"))
+
+    def named(batches):
         for table in cut(batches, "chunk"):
             words, grams = _ngrams(table, longest)
-            times, shorter = table["times"].to_numpy(), None
+            share = _share(words).view(np.uint64) << np.uint64(_SHIFT)
             for length, (at, hashes) in enumerate(grams, 1):
-                marked = is_marked(shared.value, hashes) if length < longest else np.ones(len(hashes), bool)
-                if length > 1:
-                    marked &= shorter[:len(hashes)] & shorter[1:len(hashes) + 1]
-                shorter, at = marked, at[marked[at]]
-                _, place, sums = _summed(hashes[at], times[words.text[at]])
+                at = at[is_marked(shared.value, hashes[at] ^ share[at])]
+                gram, place = np.unique(hashes[at], return_index=True)
                 at = at[place]
                 if len(at):
                     lang = table["lang"].combine_chunks().take(pa.array(words.text[at]))
                     phrase = _joined(words, at, np.full(len(at), length))
-                    yield pa.RecordBatch.from_arrays([lang, phrase, pa.array(sums)], names=["lang", "phrase", "times"])
+                    yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), lang, phrase], names=["gram", "lang", "phrase"])
             give_back()
 
-    found = chunks.mapInArrow(counted, "lang string, phrase string, times long")
-    return found.groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    names = chunks.mapInArrow(named, "gram long, lang string, phrase string").dropDuplicates(["gram"])
+    return names.join(grams, "gram").select("lang", "phrase", "times")
 
 
 def _score(whole: Column, left: Column, right: Column) -> Column:

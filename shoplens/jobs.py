@@ -9,16 +9,18 @@ first with bounded, distributed passes and freeze them into the plan.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.dates import date_dimension
-from shoplens.operators.materialize import work_folder
-from shoplens.plans import approx, audit, cleaning, groups, measures, model, orders, pipeline, reports, sales, scoring
+from shoplens.operators.materialize import standing_folder, work_folder
+from shoplens.plans import approx, audit, cleaning, groups, kpi_cube, measures, model, orders, pipeline, report_store, reports, sales, scoring
 from shoplens.sources import conform, load_report
 from shoplens.sources.tables import read_tables, table_path
+from shoplens.sources.versions import data_folder, publish, read_dataset, versions
 from shoplens.streaming.daily_sales import run_daily_sales
 from shoplens.streaming.rfm_base import run_rfm_base
 
@@ -139,21 +141,28 @@ def top_customers_by_clv(spark: SparkSession, path: str) -> DataFrame:
     return scoring.top_customers_by_clv(customer_clv_tiers(spark, path))
 
 
+def _customer_scores(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    return scoring.customer_scores(sales.customer_totals(_tables(spark, path)))
+
+
 def customer_table(spark: SparkSession, path: str) -> DataFrame:
-    return scoring.customer_table(customer_clv_tiers(spark, path), rfm_segmentation(spark, path))
+    return scoring.customer_table(*_customer_scores(spark, path))
 
 
 # -- report model ------------------------------------------------------------------------
 
 def star_model_join(spark: SparkSession, path: str) -> DataFrame:
-    return model.star_model(clean_fact(spark, path), customer_clv_tiers(spark, path),
-                            rfm_segmentation(spark, path), date_dimension(spark))
+    return model.star_model(clean_fact(spark, path), *_customer_scores(spark, path), date_dimension(spark))
 
 
-def sliced_fact(spark: SparkSession, path: str, slicers: model.Slicers | None = None) -> DataFrame:
+def sliced_fact(spark: SparkSession, path: str, slicers: model.Slicers | None = None, store: str | None = None) -> DataFrame:
+    """Rows of the stored report model; without a published ``store`` the model of the current tables is stored first."""
     slicers = slicers or model.Slicers(years=(2023, 2024), regions=("North", "West"),
                                        clv_tiers=("Gold", "Platinum"))
-    return model.slice_rows(star_model_join(spark, path), slicers)
+    store = store or work_folder(spark, "report")
+    if not versions(spark, store):
+        report_store.refresh_model(spark, _tables(spark, path), store)
+    return model.slice_rows(report_store.read_model(spark, store), slicers)
 
 
 def customer_drill_through(spark: SparkSession, path: str, slicers: model.Slicers | None = None) -> DataFrame:
@@ -319,6 +328,20 @@ def profit_kpis(spark: SparkSession, path: str) -> DataFrame:
     return reports.profit_kpis(_report_lines(spark, path))
 
 
+def sales_kpi_cube(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """KPIs of every combination of slicers, stored as a table of their own in the folder ``out``."""
+    out = out or work_folder(spark, "kpi_cube")
+    cube, folder = kpi_cube.sales_kpi_cube(_report_lines(spark, path)), data_folder(out)
+    cube.write.parquet(folder)
+    publish(spark, out, {"sales_kpi_cube": [folder]})
+    return read_dataset(spark, out, "sales_kpi_cube")
+
+
+def report_pages_refresh(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Publish the datasets of all report pages together; readers of ``out`` keep the last version until then."""
+    return report_store.refresh_pages(spark, _tables(spark, path), out or standing_folder(spark, "report_pages"))
+
+
 # -- loading, rules and audits -----------------------------------------------------------
 
 def load_base_tables(spark: SparkSession, path: str) -> DataFrame:
@@ -338,9 +361,9 @@ def integrity_audit(spark: SparkSession, path: str) -> DataFrame:
 
 def retail_batch_run(spark: SparkSession, path: str, out_dir: str | None = None, run_date: dt.date | None = None,
                      as_of: dt.date = sales.DEFAULT_AS_OF) -> DataFrame:
-    """Write the four datasets under their run date; with the same ``out_dir`` and date a rerun replaces them."""
+    """Write the four datasets under their run date; a rerun for the same date replaces them."""
     written, summary = pipeline.retail_batch_run(
-        spark, _tables(spark, path), out_dir or work_folder(spark, "cleaned_data"), run_date, as_of)
+        spark, _tables(spark, path), out_dir or standing_folder(spark, "cleaned_data"), run_date, as_of)
     LOG.info("run summary: %s", summary.first().asDict())
     return written
 
@@ -364,17 +387,21 @@ def _line_files(path: str) -> str:
     return f"{path.rstrip('/')}/order_items*"
 
 
+def _stream_state(spark: SparkSession, job: str, path: str) -> str:
+    return standing_folder(spark, f"streams/{job}-{hashlib.sha256(path.encode()).hexdigest()[:16]}")
+
+
 def streaming_daily_sales(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
-    """Read the lines that arrived since the last call with the same ``state`` folder; none starts afresh."""
+    """Read the lines that arrived since the last call; progress is kept in ``state``, by default a folder for each source."""
     t = _tables(spark, path)
-    work = state or work_folder(spark, "daily_sales")
+    work = state or _stream_state(spark, "daily_sales", path)
     return run_daily_sales(spark, _line_files(path), t.orders, t.products, f"{work}/partials", f"{work}/checkpoint")
 
 
 def streaming_rfm_base(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
-    """Read the lines that arrived since the last call with the same ``state`` folder; none starts afresh."""
+    """Read the lines that arrived since the last call; progress is kept in ``state``, by default a folder for each source."""
     t = _tables(spark, path)
-    work = state or work_folder(spark, "rfm_base")
+    work = state or _stream_state(spark, "rfm_base", path)
     return run_rfm_base(spark, _line_files(path), t.customers, t.orders, f"{work}/partials", f"{work}/checkpoint")
 
 

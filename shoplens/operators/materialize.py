@@ -52,6 +52,14 @@ def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
     return kept
 
 
+def standing_folder(spark, name: str) -> str:
+    """The folder of this name that every run finds again, beside the session's checkpoints."""
+    root = checkpoint_dir(spark)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and state")
+    return f"{root.rstrip('/').rpartition('/')[0]}/shoplens/{name}"  # Spark gives each session a folder of its own below
+
+
 def work_folder(spark, name: str) -> str:
     """A new folder for one run's outputs and state, inside the session's checkpoint folder.
 

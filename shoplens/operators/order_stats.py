@@ -1,130 +1,273 @@
 """Exact order statistics without a global sort.
 
 A global ``Window.orderBy`` or an exact ``percentile`` funnels every row
-through one task.  Quartile tiers, a median and a 99th percentile only
-need the values at a few positions of the sorted order, so these helpers
-find those values by narrowing:
-
-1. Values are first reduced to a histogram (distinct value, weight) with a
-   grouped aggregate; map-side partial aggregation collapses hot values.
-2. Each pass splits the current value range at approximate quantiles,
-   counts weights per piece in one aggregate (at most ``BUCKETS`` rows come
-   back to the driver), and keeps only the piece holding each target.
-3. Once a range holds at most ``LOCAL_ROWS`` distinct values, those few
-   rows are fetched and the exact answer is read off their running sum.
-
-Approximate split points only affect how fast the range shrinks, never the
-answer, so the result is exact.  Everything sent to the driver is bounded
-by ``BUCKETS`` or ``LOCAL_ROWS`` rows.
+through one task.  Quartile tiers, a median and a 99th percentile only need
+the rows at a few positions of a sorted order.  ``rows_at_positions`` finds
+those of several orders over one table together:
+
+1. While the stretches of the orders that hold a wanted position have more
+   than ``LOCAL_ROWS`` rows, about ``SAMPLE_ROWS`` rows of each stretch are
+   sampled, and two of them are chosen that should enclose the position.
+2. One aggregate counts, for all stretches, what lies before and at the chosen
+   rows.  The position is then at one of them, or in a shorter stretch.
+3. The rows of the stretches that are left are fetched, and the positions are
+   read from a local sort.
+
+A sample only affects how fast stretches shrink, never the answer.  Each pass
+costs two small jobs however many columns and positions are wanted, and what
+comes to the driver is bounded by the two constants.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cmp_to_key
-from typing import Any, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 256
-LOCAL_ROWS = 64
+SAMPLE_ROWS = 4096
+LOCAL_ROWS = 32_768
+
+
+@dataclass(frozen=True)
+class SortKey:
+    name: str
+    ascending: bool = True
+    nulls_last: bool = True
+
+
+@dataclass(frozen=True)
+class Ranking:
+    """An order of a table's rows and the 0-based positions wanted in it, given the number of rows.
+
+    A row counts ``weight`` times; rows without a weight are left out.
+    """
+
+    keys: Sequence[SortKey]
+    positions: Callable[[int], Sequence[int]]
+    weight: Column | None = None
 
 
 @dataclass(frozen=True)
 class Located:
-    """A value at a sorted position, with the weight strictly below it and at it."""
+    """The sort-key values at a position, with the weight strictly below them and at them."""
 
     value: Any
     below: int
     at: int
 
 
-def histogram(df: DataFrame, value: Column | str) -> DataFrame:
-    """(v, w): each distinct non-null value and how many rows hold it."""
-    value = F.col(value) if isinstance(value, str) else value
-    return (df.where(value.isNotNull()).groupBy(value.alias("v"))
-            .agg(F.count(F.lit(1)).alias("w")))
+@dataclass
+class _Stretch:
+    """Rows strictly between two rows of a ranking (None: no bound) that hold a wanted position."""
+
+    name: str
+    position: int
+    low: tuple | None
+    high: tuple | None
+    below: int
+    weight: int
+    rows: int
+
+    @property
+    def place(self) -> tuple:
+        return self.name, self.low, self.high
+
+
+def _after(c: Column, v: Any, key: SortKey) -> Column:
+    """True when c comes strictly after v in this key's order."""
+    if v is None:
+        return F.lit(False) if key.nulls_last else c.isNotNull()
+    beyond = (c > F.lit(v)) if key.ascending else (c < F.lit(v))
+    if key.nulls_last:
+        return c.isNull() | beyond
+    return F.coalesce(beyond, F.lit(False))
 
 
-def _fetch(window: DataFrame) -> list[tuple[Any, int]]:
-    table = window.select("v", "w").toArrow()
-    pairs = list(zip(table.column("v").to_pylist(), table.column("w").to_pylist()))
-    pairs.sort(key=lambda p: p[0])
-    return pairs
+def _compare(a: Sequence[Any], b: Sequence[Any], keys: Sequence[SortKey]) -> int:
+    """Three-way comparison of two key tuples in the multi-column order."""
+    for x, y, key in zip(a, b, keys):
+        if x == y:
+            continue
+        if x is None or y is None:
+            x_first = (y is None) == key.nulls_last
+            return -1 if x_first else 1
+        smaller = x < y
+        return (-1 if smaller else 1) if key.ascending else (1 if smaller else -1)
+    return 0
+
+
+def after_row(keys: Sequence[SortKey], boundary: Sequence[Any]) -> Column:
+    """True when a row comes strictly after the boundary in the multi-column order."""
+    result = F.lit(False)
+    same = F.lit(True)
+    for key, v in zip(keys, boundary):
+        c = F.col(key.name)
+        result = result | (same & _after(c, v, key))
+        same = same & c.eqNullSafe(F.lit(v))
+    return result
+
+
+def _at_row(keys: Sequence[SortKey], row: Sequence[Any]) -> Column:
+    same = F.lit(True)
+    for key, v in zip(keys, row):
+        same = same & F.col(key.name).eqNullSafe(F.lit(v))
+    return same
 
 
-def _resolve_locally(pairs, base: int, targets, out: dict) -> None:
-    running = base
-    it = iter(sorted(targets))
-    target = next(it, None)
-    for value, weight in pairs:
-        while target is not None and target < running + weight:
-            out[target] = Located(value, running, weight)
-            target = next(it, None)
-        running += weight
-        if target is None:
-            break
+def _inside(keys: Sequence[SortKey], stretch: _Stretch) -> Column:
+    within = F.lit(True)
+    if stretch.low is not None:
+        within = within & after_row(keys, stretch.low)
+    if stretch.high is not None:
+        within = within & ~after_row(keys, stretch.high) & ~_at_row(keys, stretch.high)
+    return within
 
 
-def locate(hist: DataFrame, positions: Sequence[int], buckets: int | None = None,
-           local_rows: int | None = None) -> dict[int, Located]:
-    """Values at 0-based positions of the weighted ascending order of a histogram.
+def _summed(rows: list[tuple], keys: Sequence[SortKey]) -> list[tuple[tuple, float]]:
+    """Sorted distinct key values with their total weights, from (values, weight) pairs."""
+    totals: dict[tuple, float] = {}
+    for value, weight in rows:
+        totals[value] = totals.get(value, 0) + weight
+    return sorted(totals.items(), key=cmp_to_key(lambda a, b: _compare(a[0], b[0], keys)))
 
-    ``hist`` has columns v (distinct, non-null) and w (weight); it should be
-    stored (see ``materialize``) because each pass reads it again.
+
+def _holding(entries: list[tuple[tuple, float]], position: float) -> tuple | None:
+    """The value at a position of sorted weighted values; None before the first and after the last one."""
+    if position < 0:
+        return None
+    for value, weight in entries:
+        if position < weight:
+            return value
+        position -= weight
+    return None
+
+
+def _weights(rankings: dict[str, Ranking]) -> dict[str, Column]:
+    one = F.lit(1).cast("bigint")
+    return {name: one if r.weight is None else F.coalesce(r.weight.cast("bigint"), F.lit(0)) for name, r in rankings.items()}
+
+
+def _fetch(df: DataFrame, rankings: dict[str, Ranking], chosen: dict[tuple, tuple[_Stretch, Column]]) -> dict[tuple, list[tuple]]:
+    """Key values and weights of the rows that a condition chooses, for each stretch."""
+    weights = _weights(rankings)
+    names = sorted({key.name for stretch, _ in chosen.values() for key in rankings[stretch.name].keys})
+    flags = [(condition & (weights[stretch.name] > 0)).alias(f"_in{i}") for i, (stretch, condition) in enumerate(chosen.values())]
+    used = sorted({stretch.name for stretch, _ in chosen.values()})
+    picked = df.select(*names, *(weights[name].alias(f"_w{used.index(name)}") for name in used), *flags)
+    any_flag = F.lit(False)
+    for i in range(len(flags)):
+        any_flag = any_flag | F.col(f"_in{i}")
+    table = picked.where(any_flag).toArrow().to_pydict()
+    found = {}
+    for i, (place, (stretch, _)) in enumerate(chosen.items()):
+        columns = [table[key.name] for key in rankings[stretch.name].keys]
+        rows = zip(table[f"_in{i}"], zip(*columns), table[f"_w{used.index(stretch.name)}"])
+        found[place] = [(value, weight) for inside, value, weight in rows if inside]
+    return found
+
+
+def rows_at_positions(df: DataFrame, rankings: dict[str, Ranking]) -> dict[str, tuple[int, dict[int, Located]]]:
+    """For each ranking the number of its rows and the rows at the wanted positions.
+
+    ``df`` should be stored (see ``materialize``), because each pass reads it again.
     """
-    buckets = buckets or BUCKETS
-    local_rows = local_rows or LOCAL_ROWS
-    out: dict[int, Located] = {}
-    fractions = [i / buckets for i in range(1, buckets)]
-    pending = [(None, None, 0, sorted(set(int(p) for p in positions)))]
-    while pending:
-        lo, hi, base, targets = pending.pop()
-        window = hist
-        if lo is not None:
-            window = hist.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        if lo is not None and lo == hi:
-            weight = window.agg(F.sum("w")).first()[0]
-            for t in targets:
-                out[t] = Located(lo, base, int(weight))
-            continue
-        summary = window.agg(
-            F.count(F.lit(1)).alias("d"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-            F.percentile_approx(F.col("v").cast("double"), fractions, 20 * buckets).alias("splits"),
-        ).first()
-        if summary["d"] <= local_rows:
-            _resolve_locally(_fetch(window), base, targets, out)
-            continue
-        splits = sorted(set(s for s in summary["splits"] if s is not None))
-        if len(splits) > 1:
-            split_array = F.array(*[F.lit(float(s)) for s in splits])
-            vd = F.col("v").cast("double")
-            piece = F.size(F.filter(split_array, lambda s: s < vd))
-        else:  # values too close for doubles to tell apart: halve the range in their own type
-            lo, width = summary["lo"], summary["hi"] - summary["lo"]
-            piece = (F.col("v") > F.lit(lo + (width // 2 if isinstance(width, int) else width / 2))).cast("int")
-        pieces = (window.groupBy(piece.alias("b"))
-                  .agg(F.sum("w").alias("w"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-                  .orderBy("b").collect())
-        running = base
-        for row in pieces:
-            inside = [t for t in targets if running <= t < running + row["w"]]
-            if inside:
-                pending.append((row["lo"], row["hi"], running, inside))
-            running += row["w"]
+    weights = _weights(rankings)
+    totals = df.agg(*(F.sum(w).alias(f"w{i}") for i, w in enumerate(weights.values())),
+                    *(F.count_if(w > 0).alias(f"n{i}") for i, w in enumerate(weights.values()))).first()
+    out: dict[str, tuple[int, dict[int, Located]]] = {}
+    stretches: list[_Stretch] = []
+    for i, (name, ranking) in enumerate(rankings.items()):
+        weight = int(totals[f"w{i}"] or 0)
+        out[name] = weight, {}
+        wanted = sorted(set(ranking.positions(weight))) if weight else []
+        stretches += [_Stretch(name, int(p), None, None, 0, weight, totals[f"n{i}"]) for p in wanted]
+
+    while sum({s.place: s.rows for s in stretches}.values()) > LOCAL_ROWS:
+        stretches = _narrowed(df, rankings, stretches, out)
+
+    chosen = {s.place: (s, _inside(rankings[s.name].keys, s)) for s in stretches}
+    fetched = _fetch(df, rankings, chosen) if chosen else {}
+    local = {place: _summed(rows, rankings[place[0]].keys) for place, rows in fetched.items()}
+    for s in stretches:
+        running = s.below
+        for value, weight in local[s.place]:
+            if s.position < running + weight:
+                out[s.name][1][s.position] = Located(value, running, weight)
+                break
+            running += weight
     return out
 
 
-def sorted_positions(n: int, fractions: Sequence[float]) -> list[tuple[int, int, float]]:
-    """Interpolation positions for quantiles: (lower index, upper index, fraction)."""
-    out = []
-    for q in fractions:
-        h = (n - 1) * q
-        low = int(h // 1)
-        high = min(low + 1, n - 1)
-        out.append((low, high, h - low))
-    return out
+def _narrowed(df: DataFrame, rankings: dict[str, Ranking], stretches: list[_Stretch], out: dict) -> list[_Stretch]:
+    """Shorter stretches around the same positions; positions that are found go to ``out``."""
+    weights, sampled = _weights(rankings), {}
+    for s in stretches:
+        chance = weights[s.name] * F.lit(SAMPLE_ROWS / s.weight)
+        sampled[s.place] = (s, _inside(rankings[s.name].keys, s) & (F.rand() < chance))
+    samples = _fetch(df, rankings, sampled)
+
+    bounds, sums = [], []
+    for s in stretches:
+        keys, least = rankings[s.name].keys, s.weight / SAMPLE_ROWS
+        entries = _summed([(value, max(weight, least)) for value, weight in samples[s.place]], keys)
+        scale = sum(weight for _, weight in entries) / s.weight if entries else 1
+        at, margin = (s.position - s.below + 0.5) * scale, 2 * s.weight * scale / SAMPLE_ROWS ** 0.5
+        pair = [_holding(entries, at - margin), _holding(entries, at + margin)]
+        inside = _inside(keys, s)
+        for bound in pair:
+            if bound is not None:
+                upto, same = inside & ~after_row(keys, bound), inside & _at_row(keys, bound)
+                sums += [F.sum(F.when(upto, weights[s.name])).alias(f"s{len(sums)}"), F.sum(F.when(same, weights[s.name])).alias(f"s{len(sums) + 1}")]
+        bounds.append(pair)
+    counted = iter(df.agg(*sums).first() if sums else ())
+
+    left = []
+    for s, pair in zip(stretches, bounds):
+        low, high, below, end, found = s.low, s.high, s.below, s.below + s.weight, None
+        for bound in pair:
+            if bound is None:
+                continue
+            upto, same = s.below + int(next(counted) or 0), int(next(counted) or 0)
+            if upto - same <= s.position < upto:
+                found = Located(bound, upto - same, same)
+            elif s.position >= upto and upto >= below:
+                low, below = bound, upto
+            elif s.position < upto - same and upto - same <= end:
+                high, end = bound, upto - same
+        if found:
+            out[s.name][1][s.position] = found
+        else:
+            left.append(_Stretch(s.name, s.position, low, high, below, end - below, min(s.rows, end - below)))
+    return left
+
+
+# ----------------------------------------------------------------------------------------
+# Quantiles and bins.
+
+def histogram(df: DataFrame, value: Column | str) -> DataFrame:
+    """(v, w): each distinct non-null value and how many rows hold it."""
+    value = F.col(value) if isinstance(value, str) else value
+    return (df.where(value.isNotNull()).groupBy(value.alias("v"))
+            .agg(F.count(F.lit(1)).alias("w")))
+
+
+def quartile_positions(n: int, bins: int = 4) -> list[int]:
+    """Positions floor(k (n - 1) / bins), k = 1 .. bins - 1, of the edges between equal bins."""
+    return [(k * (n - 1)) // bins for k in range(1, bins)]
+
+
+def median_positions(n: int) -> list[int]:
+    """The middle position, or the two middle ones."""
+    return [(n - 1) // 2, n // 2]
+
+
+def quantile_positions(q: float) -> Callable[[int], list[int]]:
+    """The positions on either side of (n - 1) q, between which a quantile is interpolated."""
+    return lambda n: [int((n - 1) * q // 1), min(int((n - 1) * q // 1) + 1, n - 1)]
 
 
 def lerp(a: float, b: float, t: float) -> float:
@@ -135,32 +278,25 @@ def lerp(a: float, b: float, t: float) -> float:
     return a + diff * t
 
 
-def exact_quantiles(hist: DataFrame, n: int, fractions: Sequence[float]) -> list[float | None]:
-    """Linearly interpolated quantiles (0-based position (n-1) x q) of the histogram's values."""
+def quantile_of(n: int, found: dict[int, Located], q: float) -> float | None:
+    """The interpolated quantile from the rows at its ``quantile_positions``; None of no rows."""
     if n <= 0:
-        return [None for _ in fractions]
-    spots = sorted_positions(n, fractions)
-    wanted = sorted({p for low, high, _ in spots for p in (low, high)})
-    found = locate(hist, wanted)
-    return [lerp(float(found[low].value), float(found[high].value), t) for low, high, t in spots]
+        return None
+    low, high = quantile_positions(q)(n)
+    return lerp(float(found[low].value[0]), float(found[high].value[0]), (n - 1) * q - low)
 
 
-def exact_median(hist: DataFrame, n: int) -> float | None:
-    """Median: the middle value, or the mean of the two middle values."""
+def median_of(n: int, found: dict[int, Located]) -> float | None:
+    """The middle value, or the mean of the two middle ones; None of no rows."""
     if n <= 0:
         return None
-    low, high = (n - 1) // 2, n // 2
-    found = locate(hist, [low, high])
-    return (float(found[low].value) + float(found[high].value)) / 2.0
+    low, high = median_positions(n)
+    return (float(found[low].value[0]) + float(found[high].value[0])) / 2.0
 
 
-def quartile_edges(hist: DataFrame, n: int, bins: int = 4) -> list[Any]:
-    """Values at positions floor(k (n - 1) / bins), k = 1 .. bins - 1."""
-    if n <= 0:
-        return [None] * (bins - 1)
-    wanted = [(k * (n - 1)) // bins for k in range(1, bins)]
-    found = locate(hist, wanted)
-    return [found[p].value for p in wanted]
+def edges_of(n: int, found: dict[int, Located], bins: int = 4) -> list[tuple | None]:
+    """The rows at the edges between equal bins, in order; None of no rows."""
+    return [found[p].value for p in quartile_positions(n, bins)] if n > 0 else [None] * (bins - 1)
 
 
 def rank_bin(value: Column, edges: Sequence[Any]) -> Column:
@@ -179,119 +315,6 @@ def rank_bin(value: Column, edges: Sequence[Any]) -> Column:
     return F.when(value.isNotNull(), total.cast("int"))
 
 
-# ----------------------------------------------------------------------------------------
-# Positions in a multi-column order (row_number semantics with an explicit tie-break).
-
-@dataclass(frozen=True)
-class SortKey:
-    name: str
-    ascending: bool = True
-    nulls_last: bool = True
-
-
-def _after(c: Column, v: Any, key: SortKey) -> Column:
-    """True when c comes strictly after v in this key's order."""
-    if v is None:
-        return F.lit(False) if key.nulls_last else c.isNotNull()
-    beyond = (c > F.lit(v)) if key.ascending else (c < F.lit(v))
-    if key.nulls_last:
-        return c.isNull() | beyond
-    return F.coalesce(beyond, F.lit(False))
-
-
-def _compare(a: Sequence[Any], b: Sequence[Any], keys: Sequence[SortKey]) -> int:
-    """Three-way comparison of two key tuples in the multi-column order."""
-    for x, y, key in zip(a, b, keys):
-        if x == y:
-            continue
-        if x is None or y is None:
-            x_first = (y is None) == key.nulls_last
-            return -1 if x_first else 1
-        smaller = x < y
-        return (-1 if smaller else 1) if key.ascending else (1 if smaller else -1)
-    return 0
-
-
-def rows_at(df: DataFrame, keys: Sequence[SortKey], positions: Sequence[int]) -> dict[int, list]:
-    """Sort-key values of the rows at 0-based positions of a multi-column order.
-
-    The order should be total (the last key unique) for row_number
-    semantics.  Each position is resolved key by key: the value of the first
-    key is located exactly, rows before it are counted, and the search goes
-    on inside the group of rows sharing that value.  When a group holds one
-    row the search stops early and returns a shorter prefix; when it holds
-    at most ``LOCAL_ROWS`` rows their remaining sort keys are fetched and
-    the position is read from a local sort.  ``df`` should
-    be stored because it is read once per key and position.
-    """
-    out: dict[int, list] = {}
-
-    def solve(sub: DataFrame, level: int, prefix: list, targets: list[tuple[int, int]]) -> None:
-        # targets: (original position, position inside sub)
-        if level == len(keys):
-            for original, _ in targets:
-                out[original] = prefix
-            return
-        key = keys[level]
-        c = F.col(key.name)
-        counts = sub.agg(F.count(c).alias("nn"), F.count(F.lit(1)).alias("total")).first()
-        nn, total = int(counts["nn"]), int(counts["total"])
-        if total <= LOCAL_ROWS:
-            # Few rows left: fetch only the remaining sort keys and finish locally.
-            rest = keys[level:]
-            table = sub.select(*[k.name for k in rest]).toArrow()
-            rows = list(zip(*[table.column(k.name).to_pylist() for k in rest]))
-            rows.sort(key=cmp_to_key(lambda a, b: _compare(a, b, rest)))
-            for original, pos in targets:
-                out[original] = prefix + list(rows[pos])
-            return
-        nulls = total - nn
-        null_targets, value_targets = [], []
-        for original, pos in targets:
-            if key.nulls_last:
-                (null_targets if pos >= nn else value_targets).append(
-                    (original, pos - nn if pos >= nn else pos))
-            else:
-                (null_targets if pos < nulls else value_targets).append(
-                    (original, pos if pos < nulls else pos - nulls))
-        if null_targets:
-            solve_group(sub.where(c.isNull()), level, prefix + [None], null_targets, nulls)
-        if value_targets:
-            asc_pos = {o: (p if key.ascending else nn - 1 - p) for o, p in value_targets}
-            found = locate(histogram(sub, c), sorted(set(asc_pos.values())))
-            groups: dict[Any, list] = {}
-            for original, pos in value_targets:
-                hit = found[asc_pos[original]]
-                before = hit.below if key.ascending else nn - hit.below - hit.at
-                groups.setdefault((hit.value, hit.at), []).append((original, pos - before))
-            for (value, size), members in groups.items():
-                solve_group(sub.where(c == F.lit(value)), level, prefix + [value], members, size)
-
-    def solve_group(group: DataFrame, level: int, prefix: list, targets, size: int) -> None:
-        if size == 1:
-            for original, _ in targets:
-                out[original] = prefix
-            return
-        solve(group, level + 1, prefix, targets)
-
-    solve(df, 0, [], [(int(p), int(p)) for p in sorted(set(positions))])
-    return out
-
-
-def after_row(keys: Sequence[SortKey], boundary: Sequence[Any]) -> Column:
-    """True when a row comes strictly after the boundary prefix in the multi-column order.
-
-    A row equal to a shortened prefix is the boundary row itself, so it is not after it.
-    """
-    result = F.lit(False)
-    same = F.lit(True)
-    for key, v in zip(keys, boundary):
-        c = F.col(key.name)
-        result = result | (same & _after(c, v, key))
-        same = same & c.eqNullSafe(F.lit(v))
-    return result
-
-
 def position_bin(keys: Sequence[SortKey], boundaries: Sequence[Sequence[Any]]) -> Column:
     """1 + the number of boundary rows a row comes after."""
     total = F.lit(1)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.text import title_case
 from shoplens.operators.duplicates import count_copies, repeat_rows
 from shoplens.operators.materialize import materialize
-from shoplens.operators.order_stats import exact_median, exact_quantiles
+from shoplens.operators.order_stats import Ranking, SortKey, median_of, median_positions, quantile_of, quantile_positions, rows_at_positions
 from shoplens.plans.sales import STANDARD_PREFIX
 
 TEXT_COLUMNS = ["gender", "segment", "region", "ship_mode", "category", "sub_category", "order_status"]
@@ -63,12 +63,13 @@ def keep_condition() -> Column:
     return F.coalesce((F.col("revenue") >= 0) & (F.col("quantity") > 0), F.lit(False))
 
 
-def _stage_histogram(grouped: DataFrame) -> DataFrame:
+def stage_histogram(grouped: DataFrame) -> DataFrame:
     """Weights per (measure, value) over the distinct rows, in one aggregate.
 
     Entries: ``in`` weighs each distinct row by its copies, ``dedup`` counts
     distinct rows, ``kept`` counts valid ones, and ``sd`` / ``pm`` are the
-    kept rows' shipping_days and profit_margin_pct values.
+    kept rows' shipping_days and profit_margin_pct values.  Histograms of
+    separate rows add up to the histogram of all of them.
     """
     kept = keep_condition()
     one = F.lit(1).cast("bigint")
@@ -85,25 +86,35 @@ def _stage_histogram(grouped: DataFrame) -> DataFrame:
         entry("sd", F.when(kept, F.col("shipping_days")), F.when(kept, one).otherwise(0)),
         entry("pm", F.when(kept, F.col("profit_margin_pct")), F.when(kept, one).otherwise(0)),
     )
-    return (grouped.select(F.inline(entries))
-            .groupBy("m", "v").agg(F.sum("w").alias("w")))
+    return merged_histogram(grouped.select(F.inline(entries)))
+
+
+def merged_histogram(parts: DataFrame) -> DataFrame:
+    """One weight per measure and value from the histograms of several parts."""
+    return parts.groupBy("m", "v").agg(F.sum("w").alias("w"))
+
+
+def stats_of(hist: DataFrame) -> CleaningStats:
+    """Row counts through each stage, the shipping-days median and the margin cap from a histogram."""
+    hist = materialize(hist, reliable=False)
+    of = lambda name: F.col("m") == name
+    values = lambda name: F.when(of(name) & F.col("v").isNotNull(), F.col("w"))
+    key, nowhere = [SortKey("v")], lambda n: []
+    found = rows_at_positions(hist, {
+        "in": Ranking(key, nowhere, F.when(of("in"), F.col("w"))),
+        "dedup": Ranking(key, nowhere, F.when(of("dedup"), F.col("w"))),
+        "kept": Ranking(key, nowhere, F.when(of("kept"), F.col("w"))),
+        "sd": Ranking(key, median_positions, values("sd")),
+        "pm": Ranking(key, quantile_positions(MARGIN_CAP_QUANTILE), values("pm")),
+    })
+    hist.unpersist()
+    return CleaningStats(found["in"][0], found["dedup"][0], found["kept"][0], median_of(*found["sd"]),
+                         quantile_of(*found["pm"], MARGIN_CAP_QUANTILE))
 
 
 def cleaning_stats(grouped: DataFrame) -> CleaningStats:
     """Row counts through each stage, the shipping-days median and the margin cap."""
-    hist = materialize(_stage_histogram(grouped), reliable=False)
-    totals = {r["m"]: r for r in hist.groupBy("m").agg(
-        F.sum("w").alias("w"), F.sum(F.when(F.col("v").isNotNull(), F.col("w"))).alias("nn")).collect()}
-
-    def total(name: str, field: str = "w") -> int:
-        row = totals.get(name)
-        return int(row[field] or 0) if row else 0
-
-    values = lambda name: hist.where((F.col("m") == name) & F.col("v").isNotNull()).select("v", "w")
-    median = exact_median(values("sd"), total("sd", "nn"))
-    cap = exact_quantiles(values("pm"), total("pm", "nn"), [MARGIN_CAP_QUANTILE])[0]
-    hist.unpersist()
-    return CleaningStats(total("in"), total("dedup"), total("kept"), median, cap)
+    return stats_of(stage_histogram(grouped))
 
 
 def age_group(age: Column) -> Column:

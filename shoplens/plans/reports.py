@@ -2,7 +2,7 @@
 
 Each function returns the table a visual draws: one grouped aggregate of
 the cleaned fact (values as cleaned), with shares and margins computed
-from the group sums.  Grand totals are scalar subqueries, computed once.
+from the group sums, so the fact is read once.
 """
 
 from __future__ import annotations
@@ -10,12 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import CALENDAR_END, CALENDAR_START, as_date
 from shoplens.functions.money import growth_pct, safe_ratio
-from shoplens.operators.materialize import materialize
 from shoplens.plans.measures import in_calendar, period_totals, with_prior_year, yoy
 from shoplens.plans.model import Slicers, slice_rows
 
@@ -28,17 +27,23 @@ def _shift_year(d, years: int) -> dt.date:
         return d.replace(year=d.year + years, day=28)
 
 
-def _headline(rows: DataFrame, prior_rows: DataFrame) -> DataFrame:
-    prior = prior_rows.agg(F.sum("revenue")).scalar()
-    totals = rows.agg(
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("profit").alias("total_profit"),
-        F.countDistinct("order_id").alias("total_orders"),
-        F.count_if(F.col("is_returned") == 1).alias("_returned_rows"),
+def _between(start, end) -> Column:
+    return F.col("order_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
+
+
+def _headline(fact: DataFrame, current: Column, before: Column) -> DataFrame:
+    """Headline cards over the current rows, with the revenue of the rows before; both come from one scan."""
+    now = lambda column: F.when(current, F.col(column))
+    totals = fact.where(current | before).agg(
+        F.sum(now("revenue")).alias("total_revenue"),
+        F.sum(now("profit")).alias("total_profit"),
+        F.countDistinct(now("order_id")).alias("total_orders"),
+        F.count_if(current & (F.col("is_returned") == 1)).alias("_returned_rows"),
+        F.sum(F.when(before, F.col("revenue"))).alias("_prior"),
     )
     return totals.select(
         "total_revenue", "total_profit",
-        growth_pct(F.col("total_revenue"), prior).alias("yoy_revenue_growth_pct"),
+        growth_pct("total_revenue", "_prior").alias("yoy_revenue_growth_pct"),
         "total_orders",
         safe_ratio("total_revenue", "total_orders").alias("avg_order_value"),
         safe_ratio("_returned_rows", "total_orders", 100.0).alias("return_rate_pct"),
@@ -47,7 +52,7 @@ def _headline(rows: DataFrame, prior_rows: DataFrame) -> DataFrame:
 
 def sales_kpis(fact: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
     """Headline cards over every row; growth compares with the calendar shifted back a year."""
-    return _headline(fact, in_calendar(fact, start, _shift_year(end, -1)))
+    return _headline(fact, F.lit(True), _between(start, _shift_year(end, -1)))
 
 
 def sales_kpis_sliced(fact: DataFrame, years: Sequence[int] = (2024,),
@@ -59,14 +64,11 @@ def sales_kpis_sliced(fact: DataFrame, years: Sequence[int] = (2024,),
     slicers whose order date lies in the chosen years shifted back one year
     and inside the calendar.
     """
-    rows = slice_rows(fact, Slicers(years=years, regions=regions, segments=segments))
-    others = slice_rows(fact, Slicers(regions=regions, segments=segments))
-    if years:
-        shifted = in_calendar(others, start, end).where(
-            F.year("order_date").isin([y - 1 for y in years]))
-    else:
-        shifted = in_calendar(others, start, _shift_year(end, -1))
-    return _headline(rows, shifted)
+    fact = slice_rows(fact, Slicers(regions=regions, segments=segments))
+    if not years:
+        return _headline(fact, F.lit(True), _between(start, _shift_year(end, -1)))
+    chosen = lambda shift: F.coalesce(F.col("order_year").isin([y + shift for y in years]), F.lit(False))
+    return _headline(fact, chosen(0), _between(start, end) & chosen(-1))
 
 
 def revenue_by(fact: DataFrame, column: str, with_share: bool = False) -> DataFrame:
@@ -74,7 +76,7 @@ def revenue_by(fact: DataFrame, column: str, with_share: bool = False) -> DataFr
     grouped = fact.groupBy(column).agg(F.sum("revenue").alias("revenue"))
     if not with_share:
         return grouped
-    total = fact.agg(F.sum("revenue")).scalar()
+    total = grouped.agg(F.sum("revenue")).scalar()  # reads the sums above again, not the fact
     return grouped.select(column, "revenue", safe_ratio(F.col("revenue"), total, 100.0).alias("share_pct"))
 
 
@@ -96,7 +98,8 @@ def top_products(fact: DataFrame, n: int = 10) -> DataFrame:
 
 def category_tree(fact: DataFrame) -> DataFrame:
     """Revenue by category and sub-category with category subtotals and a grand total."""
-    rolled = fact.rollup("category", "sub_category").agg(
+    sums = fact.groupBy("category", "sub_category").agg(F.sum("revenue").alias("revenue"))
+    rolled = sums.rollup("category", "sub_category").agg(
         F.sum("revenue").alias("revenue"), F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "sub_category")
              .when(F.col("_gid") == 1, "category").otherwise("total"))
@@ -159,21 +162,13 @@ def category_profit_yoy(fact: DataFrame, start=CALENDAR_START, end=CALENDAR_END)
     Every category with rows in the calendar gets a row for each calendar
     year; null is a category of its own, so keys are matched null-safely.
     """
-    rows = in_calendar(fact, start, end)
-    per_year = rows.groupBy(F.col("category").alias("_cat"), F.year("order_date").alias("_year")).agg(
-        F.sum("profit").alias("profit"))
-    per_year = materialize(per_year)
-    years = F.array(*[F.lit(y) for y in _calendar_years(start, end)])
-    grid = per_year.select(F.col("_cat").alias("category")).distinct().select(
-        "category", F.explode(years).alias("year"))
-    current = grid.join(per_year, grid["category"].eqNullSafe(per_year["_cat"])
-                        & (grid["year"] == per_year["_year"]), "left").select("category", "year", "profit")
-    prior = per_year.select(F.col("_cat"), (F.col("_year") + 1).alias("_year"),
-                            F.col("profit").alias("profit_py"))
-    joined = current.join(prior, current["category"].eqNullSafe(prior["_cat"])
-                          & (current["year"] == prior["_year"]), "left")
-    return joined.select("category", "year", "profit", "profit_py",
-                         growth_pct("profit", "profit_py").alias("yoy_profit_growth_pct"))
+    per_year = in_calendar(fact, start, end).groupBy("category", F.year("order_date").alias("year")).agg(F.sum("profit").alias("profit"))
+    years = F.explode(F.array(*[F.lit(y) for y in _calendar_years(start, end)]))
+    profits = per_year.groupBy("category").agg(F.map_from_entries(F.collect_list(F.struct("year", "profit"))).alias("_profits"))
+    grid = profits.select("category", years.alias("year"), "_profits")
+    return grid.select("category", "year", F.try_element_at("_profits", F.col("year")).alias("profit"),
+                       F.try_element_at("_profits", F.col("year") - 1).alias("profit_py")).withColumn(
+        "yoy_profit_growth_pct", growth_pct("profit", "profit_py"))
 
 
 def yearly_comparison(fact: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
@@ -184,14 +179,13 @@ def profit_kpis(fact: DataFrame, target: float = 30.0, start=CALENDAR_START,
                 end=CALENDAR_END) -> DataFrame:
     """Margin against a target, year-over-year profit growth, and total cost against revenue."""
     totals = fact.agg(F.sum("revenue").alias("total_revenue"), F.sum("total_cost").alias("total_cost"),
-                      F.sum("profit").alias("_profit"))
-    prior = in_calendar(fact, start, _shift_year(end, -1)).agg(F.sum("profit")).scalar()
+                      F.sum("profit").alias("_profit"), F.sum(F.when(_between(start, _shift_year(end, -1)), F.col("profit"))).alias("_prior"))
     margin = safe_ratio("_profit", "total_revenue", 100.0)
     return totals.select(
         margin.alias("avg_profit_margin_pct"),
         F.lit(float(target)).alias("target_pct"),
         (margin - F.lit(float(target))).alias("margin_gap_pct"),
-        growth_pct(F.col("_profit"), prior).alias("yoy_profit_growth_pct"),
+        growth_pct("_profit", "_prior").alias("yoy_profit_growth_pct"),
         "total_cost", "total_revenue")
 
 

@@ -174,20 +174,20 @@ def customer_totals(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+CLV_COLUMNS = ["customer_id", "customer_name", "segment", "city", "state", "gender", "age", "total_orders", "total_revenue",
+               "avg_order_value", "first_order_date", "last_order_date", "customer_lifespan_days", "clv_estimate"]
+RFM_COLUMNS = ["customer_id", "customer_name", "segment", "recency_days", "frequency", "monetary"]
+
+
 def customer_clv(t: Tables) -> DataFrame:
     """Customer lifetime value base: orders, revenue, mean line value, dates, lifespan, revenue per order."""
-    return customer_totals(t).select(
-        "customer_id", "customer_name", "segment", "city", "state", "gender", "age",
-        "total_orders", "total_revenue", "avg_order_value", "first_order_date",
-        "last_order_date", "customer_lifespan_days", "clv_estimate")
+    return customer_totals(t).select(*CLV_COLUMNS)
 
 
 def rfm_base(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Recency (days since the last order as of a date), frequency and net monetary value."""
-    return customer_totals(t, as_of).select(
-        "customer_id", "customer_name", "segment", "recency_days",
-        F.col("total_orders").alias("frequency"),
-        F.col("total_revenue").alias("monetary"))
+    totals = customer_totals(t, as_of)
+    return totals.withColumns({"frequency": F.col("total_orders"), "monetary": F.col("total_revenue")}).select(*RFM_COLUMNS)
 
 
 def rfm_base_gross(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:

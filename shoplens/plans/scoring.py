@@ -10,12 +10,14 @@ then a plain column expression against frozen literals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.materialize import materialize
-from shoplens.operators.order_stats import (SortKey, histogram, position_bin, quartile_edges,
-                                            rank_bin, rows_at)
+from shoplens.operators.order_stats import Ranking, SortKey, edges_of, position_bin, quartile_positions, rank_bin, rows_at_positions
+from shoplens.plans.sales import CLV_COLUMNS, RFM_COLUMNS
 
 CLV_TIERS = ["Bronze", "Silver", "Gold", "Platinum"]
 RFM_SEGMENTS = ["Champions", "Loyal Customers", "Potential Loyalists", "At Risk", "Lost Customers"]
@@ -31,24 +33,34 @@ def _label(bin_col: Column, labels: list[str]) -> Column:
     return expr
 
 
-def value_quartile(df: DataFrame, column: str) -> Column:
-    """Quartile bin 1-4 of a column by minimum rank among its non-null values; null stays null."""
-    hist = materialize(histogram(df, column), reliable=False)
-    n = hist.agg(F.sum("w")).first()[0] or 0
-    edges = quartile_edges(hist, int(n))
-    hist.unpersist()
-    return rank_bin(F.col(column), edges)
-
+def quartile_bins(stored: DataFrame, columns: Sequence[str], order: Sequence[SortKey] = ()) -> list[Column]:
+    """Quartile bins 1-4 of several columns, and of the rows' positions in ``order`` if one is given.
 
-def customer_clv_tiers(clv: DataFrame) -> DataFrame:
-    """CLV table with nulls filled and each customer in a Bronze/Silver/Gold/Platinum quartile."""
-    filled = clv.withColumns({
+    A column's bin follows the minimum rank among its non-null values, and null stays
+    null.  All edges are found together; ``stored`` is read a few times.
+    """
+    rankings = {c: Ranking([SortKey(c)], quartile_positions, F.when(F.col(c).isNotNull(), 1)) for c in columns}
+    if order:
+        rankings["rows in order"] = Ranking(order, quartile_positions)
+    edges = {name: edges_of(*found) for name, found in rows_at_positions(stored, rankings).items()}
+    bins = [rank_bin(F.col(c), [e and e[0] for e in edges[c]]) for c in columns]
+    if order:
+        rows = edges["rows in order"]
+        bins.append(F.lit(None).cast("int") if None in rows else position_bin(order, rows))
+    return bins
+
+
+def _clv_filled(clv: DataFrame) -> DataFrame:
+    return clv.withColumns({
         "clv_estimate": F.coalesce("clv_estimate", F.lit(0).cast("decimal(38,2)")).cast("decimal(38,2)"),
         "customer_lifespan_days": F.coalesce("customer_lifespan_days", F.lit(0)).cast("int"),
     })
-    stored = materialize(filled)
-    tier = value_quartile(stored, "clv_estimate")
-    return stored.withColumn("clv_tier", _label(tier, CLV_TIERS))
+
+
+def customer_clv_tiers(clv: DataFrame) -> DataFrame:
+    """CLV table with nulls filled and each customer in a Bronze/Silver/Gold/Platinum quartile."""
+    stored = materialize(_clv_filled(clv))
+    return stored.withColumn("clv_tier", _label(quartile_bins(stored, ["clv_estimate"])[0], CLV_TIERS))
 
 
 def rfm_segment(score: Column) -> Column:
@@ -58,6 +70,12 @@ def rfm_segment(score: Column) -> Column:
     return F.when(score.isNotNull(), expr.otherwise("Lost Customers"))
 
 
+def _with_rfm(stored: DataFrame, recency: Column, monetary: Column, frequency: Column) -> DataFrame:
+    scored = stored.withColumns({"R_score": (F.lit(5) - recency).cast("int"), "F_score": frequency, "M_score": monetary.cast("int")})
+    total = (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("int")
+    return scored.withColumn("RFM_score", total).withColumn("rfm_segment", rfm_segment(F.col("RFM_score")))
+
+
 def rfm_segmentation(rfm: DataFrame) -> DataFrame:
     """R, F and M scores 1-4, their sum and the segment label for every customer.
 
@@ -66,23 +84,16 @@ def rfm_segmentation(rfm: DataFrame) -> DataFrame:
     then monetary descending (nulls last), then customer_id.
     """
     stored = materialize(rfm)
-    recency_q = value_quartile(stored, "recency_days")
-    monetary_q = value_quartile(stored, "monetary")
-    n = stored.count()
-    if n > 0:
-        wanted = [(k * (n - 1)) // 4 for k in (1, 2, 3)]
-        found = rows_at(stored, FREQUENCY_ORDER, wanted)
-        f_score = position_bin(FREQUENCY_ORDER, [found[p] for p in wanted])
-    else:
-        f_score = F.lit(None).cast("int")
-    scored = stored.select(
-        "*",
-        (F.lit(5) - recency_q).cast("int").alias("R_score"),
-        f_score.alias("F_score"),
-        monetary_q.cast("int").alias("M_score"),
-    )
-    total = (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("int")
-    return scored.withColumn("RFM_score", total).withColumn("rfm_segment", rfm_segment(F.col("RFM_score")))
+    return _with_rfm(stored, *quartile_bins(stored, ["recency_days", "monetary"], FREQUENCY_ORDER))
+
+
+def customer_scores(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """CLV tiers and RFM segmentation from one pass over the customer totals (``sales.customer_totals``)."""
+    totals = totals.withColumns({"frequency": F.col("total_orders"), "monetary": F.col("total_revenue")})
+    stored = materialize(_clv_filled(totals))
+    tier, *rfm = quartile_bins(stored, ["clv_estimate", "recency_days", "monetary"], FREQUENCY_ORDER)
+    tiers = stored.select(*CLV_COLUMNS, _label(tier, CLV_TIERS).alias("clv_tier"))
+    return tiers, _with_rfm(stored.select(*RFM_COLUMNS), *rfm)
 
 
 def label_counts(df: DataFrame, column: str, labels: list[str], spark: SparkSession,

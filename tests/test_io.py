@@ -61,7 +61,8 @@ def test_batch_run_writes_and_replaces(spark, data_dir, scratch):
     assert rows["sales_fact"].written_name == "sales_fact_20240131.csv"
     again, _ = retail_batch_run(spark, t, scratch, run_date)
     assert {r.dataset: r.rows for r in again.collect()} == {k: v.rows for k, v in rows.items()}
-    back = spark.read.option("header", True).csv(os.path.join(scratch, "sales_fact_20240131.csv"))
+    from shoplens.sources.versions import published
+    back = spark.read.option("header", True).csv(published(spark, scratch)["sales_fact_20240131.csv"])
     assert back.count() == rows["sales_fact"].rows
     assert summary.first().total_orders > 0
     from shoplens.plans.pipeline import import_datasets, report_datasets

@@ -7,9 +7,12 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import order_stats
-from shoplens.operators.order_stats import SortKey, histogram, locate, position_bin, rank_bin, rows_at
+from shoplens.operators.order_stats import (Ranking, SortKey, edges_of, histogram, median_of, median_positions, position_bin, quantile_of,
+                                            quantile_positions, quartile_positions, rank_bin, rows_at_positions)
+from shoplens.plans.scoring import quartile_bins
 
 
 def qcut_bins(values):
@@ -30,22 +33,28 @@ def qcut_bins(values):
 
 @pytest.fixture()
 def narrow(monkeypatch):
-    """Force the multi-pass narrowing path even on small inputs."""
-    monkeypatch.setattr(order_stats, "LOCAL_ROWS", 5)
-    monkeypatch.setattr(order_stats, "BUCKETS", 4)
+    """Force many passes even on small inputs."""
+    monkeypatch.setattr(order_stats, "LOCAL_ROWS", 60)
+    monkeypatch.setattr(order_stats, "SAMPLE_ROWS", 64)
+
+
+def located(df, positions, weight=None):
+    return rows_at_positions(df, {"v": Ranking([SortKey("v")], positions, weight)})["v"]
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_locate_matches_sorted_positions(spark, narrow, seed):
+@pytest.mark.parametrize("weighted", [False, True])
+def test_positions_match_a_sort(spark, narrow, seed, weighted):
     random.seed(seed)
     values = [random.choice([random.randint(-50, 50), 7, 7, 7]) for _ in range(400)]
     df = spark.createDataFrame([(v,) for v in values], "v int")
-    hist = histogram(df, "v").cache()
+    df, weight = (histogram(df, "v"), F.col("w")) if weighted else (df, None)
     ordered = sorted(values)
     wanted = [0, 1, 57, 199, 200, 333, 399]
-    found = locate(hist, wanted, buckets=4, local_rows=5)
+    n, found = located(df.cache(), lambda n: wanted, weight)
+    assert n == 400
     for p in wanted:
-        assert found[p].value == ordered[p]
+        assert found[p].value == (ordered[p],)
         assert found[p].below == sum(1 for x in values if x < ordered[p])
         assert found[p].at == values.count(ordered[p])
 
@@ -56,37 +65,48 @@ def test_locate_matches_sorted_positions(spark, narrow, seed):
     [1, 1, 1, 1, 1, 2, 3, 4],
     [5],
     [3, None, 1, None, 2],
+    [None, None],
+    [],
 ])
 def test_rank_bins_follow_rank_formula(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v int")
-    hist = histogram(df, "v").cache()
-    n = sum(1 for v in values if v is not None)
-    edges = order_stats.quartile_edges(hist, n)
-    got = [r.b for r in df.select(rank_bin(df["v"], edges).alias("b")).collect()]
+    got = [r.b for r in df.select(quartile_bins(df, ["v"])[0].alias("b")).collect()]
     assert got == qcut_bins(values)
 
 
 def test_known_bins(spark):
     df = spark.createDataFrame([(v,) for v in [1, 2, 2, 2, 3, 4, 5, 6]], "v int")
-    edges = order_stats.quartile_edges(histogram(df, "v"), 8)
+    edges = [row[0] for row in edges_of(*located(df, quartile_positions))]
     assert [r.b for r in df.select(rank_bin(df["v"], edges).alias("b")).collect()] == [1, 1, 1, 1, 3, 3, 4, 4]
 
 
 def test_median_and_interpolated_quantile(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 100]], "v double")
-    hist = histogram(df, "v")
-    assert order_stats.exact_quantiles(hist, 5, [0.99])[0] == pytest.approx(96.16)
+    assert quantile_of(*located(df, quantile_positions(0.99)), 0.99) == pytest.approx(96.16)
     df2 = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4]], "v double")
-    assert order_stats.exact_median(histogram(df2, "v"), 4) == 2.5
+    assert median_of(*located(df2, median_positions)) == 2.5
 
 
 def test_random_quantiles_match_numpy(spark, narrow):
     rng = np.random.default_rng(5)
     values = np.round(rng.normal(20, 15, 700), 2)
-    df = spark.createDataFrame([(Decimal(str(v)),) for v in values], "v decimal(10,2)")
-    hist = histogram(df, "v").cache()
-    got = order_stats.exact_quantiles(hist, len(values), [0.5, 0.9, 0.99])
-    assert got == pytest.approx(list(np.quantile(values, [0.5, 0.9, 0.99])), rel=1e-12)
+    df = spark.createDataFrame([(Decimal(str(v)),) for v in values], "v decimal(10,2)").cache()
+    wanted = {q: Ranking([SortKey("v")], quantile_positions(q)) for q in (0.5, 0.9, 0.99)}
+    got = [quantile_of(*found, q) for q, found in rows_at_positions(df, wanted).items()]
+    assert got == pytest.approx(list(np.quantile(values, list(wanted))), rel=1e-12)
+
+
+def test_columns_and_positions_share_their_passes(spark):
+    rows = [(i, i * 7919 % 10_007, -i) for i in range(60_000)]
+    df = spark.createDataFrame(rows, "a long, b long, c long").repartition(8).cache()
+    df.count()
+    jobs = lambda: spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+    before = jobs()
+    bins = quartile_bins(df, ["a", "b", "c"], [SortKey("b"), SortKey("a", ascending=False)])
+    assert jobs() - before <= 12
+    got = {r.a: (r.x, r.y, r.z) for r in df.select("a", bins[0].alias("x"), bins[1].alias("y"), bins[2].alias("z")).where("a % 1009 = 0").collect()}
+    expected = list(zip(*(qcut_bins([row[i] for row in rows]) for i in range(3))))
+    assert got == {i: expected[i] for i in range(0, 60_000, 1009)}
 
 
 def test_multi_column_positions_match_a_sort(spark, narrow):
@@ -97,7 +117,7 @@ def test_multi_column_positions_match_a_sort(spark, narrow):
     ordered = sorted(rows, key=lambda r: (r[1], r[2] is None, -(r[2] or 0), r[0]))
     n = len(rows)
     wanted = [(k * (n - 1)) // 4 for k in (1, 2, 3)]
-    found = rows_at(df, keys, wanted)
+    found = {p: row.value for p, row in rows_at_positions(df, {"rows": Ranking(keys, lambda n: wanted)})["rows"][1].items()}
     bins = {r.customer_id: r.b for r in df.select("customer_id", position_bin(keys, [found[p] for p in wanted]).alias("b")).collect()}
     for position, row in enumerate(ordered, start=1):
         expected = max(1, math.ceil(4 * (position - 1) / (n - 1)))
@@ -105,8 +125,6 @@ def test_multi_column_positions_match_a_sort(spark, narrow):
 
 
 def test_ordinal_rank_matches_a_sort(spark):
-    from pyspark.sql import functions as F
-
     from shoplens.operators.order_stats import ordinal_rank
 
     random.seed(21)

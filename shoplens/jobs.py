@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.dates import date_dimension
 from shoplens.operators.materialize import standing_folder, work_folder
-from shoplens.plans import approx, audit, cleaning, groups, kpi_cube, measures, model, orders, pipeline, report_store, reports, sales, scoring
+from shoplens.plans import approx, audit, cleaning, groups, insights, kpi_cube, measures, model, orders, pipeline, report_store, reports, sales, scoring
 from shoplens.sources import conform, load_report
 from shoplens.sources.tables import read_tables, table_path
 from shoplens.sources.versions import data_folder, publish, read_dataset, versions
@@ -246,6 +246,22 @@ def rfm_segment_moves(spark: SparkSession, path: str) -> DataFrame:
     return orders.rfm_segment_moves(_tables(spark, path))
 
 
+def customer_order_rhythm(spark: SparkSession, path: str) -> DataFrame:
+    return insights.customer_order_rhythm(_tables(spark, path))
+
+
+def revenue_concentration(spark: SparkSession, path: str) -> DataFrame:
+    return insights.revenue_concentration(_report_lines(spark, path))
+
+
+def revenue_change_drivers(spark: SparkSession, path: str) -> DataFrame:
+    return insights.revenue_change_drivers(_report_lines(spark, path))
+
+
+def next_product_offers(spark: SparkSession, path: str) -> DataFrame:
+    return insights.next_product_offers(_report_lines(spark, path))
+
+
 # -- report datasets ---------------------------------------------------------------------
 
 def sales_kpis(spark: SparkSession, path: str) -> DataFrame:

@@ -354,3 +354,25 @@ def ordinal_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
         .alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), "_pid")
     return numbered.select(*df.columns, (F.coalesce("_offset", F.lit(0)) + F.col("_pos") + 1).alias(name))
+
+
+def running_sums(df: DataFrame, within: Sequence[str], order: Sequence[Column], columns: Sequence[str],
+                 partitions: int | None = None) -> DataFrame:
+    """Append ``<column>_so_far``: the sum over all rows of the group ``within`` up to this one.
+
+    Rows are range-partitioned on group and order and summed within each partition; the
+    totals of the partitions before are then added, one row for each group and partition.
+    The order should be total within a group, and group values not null.
+    """
+    from shoplens.operators.materialize import materialize
+
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(partitions, *(F.col(c) for c in within), *order)
+    tagged = materialize(ranged.withColumn("_pid", F.spark_partition_id()))
+    before = Window.partitionBy(*within).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy(*within, "_pid").agg(*(F.sum(c).alias(c) for c in columns)).select(
+        *within, "_pid", *(F.sum(c).over(before).alias(f"_before_{c}") for c in columns))
+    here = Window.partitionBy("_pid", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = tagged.select("*", *(F.sum(c).over(here).alias(f"_here_{c}") for c in columns))
+    return summed.join(F.broadcast(offsets), [*within, "_pid"]).select(
+        *df.columns, *((F.col(f"_here_{c}") + F.coalesce(f"_before_{c}", F.lit(0))).alias(f"{c}_so_far") for c in columns))

@@ -42,6 +42,14 @@ TELLING = (
     "artistic", "unlicense",
 )
 
+#: First sentence of the BSD licenses, and their clauses.
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+        "in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+        "this software without specific prior written permission.")
+
 #: Wording of common notices, by SPDX identifier; a license may have several.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -50,13 +58,11 @@ TEMPLATES = (
             "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
-                     "conditions are met"),
+    ("BSD-2-Clause OR BSD-3-Clause", _BSD[0]),  # all that some notices quote, and both begin with it
+    *((license, " ".join([_BSD[0], *(mark.format(n) + clause for n, clause in enumerate(_BSD[1:last], 1))]))
+      for license, last in (("BSD-2-Clause", 3), ("BSD-3-Clause", 4)) for mark in ("", "{}. ")),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
             "the above copyright notice and this permission notice appear in all copies."),
-    ("BSD-2-Clause", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
-                     "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
-                     "in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any "

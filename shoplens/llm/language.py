@@ -8,6 +8,7 @@ longest n-grams that any language knows.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from itertools import chain, count
@@ -26,8 +27,9 @@ MAX_CHARS = 8_000_000
 LONGEST, SHORTEST = 4, 1
 UNKNOWN = "und"
 
-# Words count by their letters: digits, punctuation and case say little about a language.
-_WORD = re.compile(r"[^\W\d_]+")
+# Words count by their letters: digits, other number signs, punctuation and case say little about a language.
+_SIGNS = "".join(sign for sign in map(chr, range(sys.maxunicode + 1)) if sign.isnumeric() and not sign.isalpha())
+_WORD = re.compile(rf"[^\W\d_{_SIGNS}]+")
 _BATCH_TEXTS = 1000
 
 
@@ -135,5 +137,6 @@ def identify(docs: DataFrame, model: LanguageModel, lang: str = "lang_pred", sco
         give_back()
         return pd.DataFrame(out, columns=[lang, score])
 
-    found = docs.select(*(F.col(f"`{name}`") for name in docs.columns if name not in (lang, score)), predicted("text").alias("_found"))
-    return found.select("*", f"_found.{lang}", f"_found.{score}").drop("_found")
+    inner = "_" + max(docs.columns, key=len)  # no column has a longer name
+    found = docs.select(*(F.col(f"`{name}`") for name in docs.columns if name not in (lang, score)), predicted("text").alias(inner))
+    return found.select("*", f"`{inner}`.`{lang}`", f"`{inner}`.`{score}`").drop(inner)

@@ -20,7 +20,7 @@ from shoplens.llm.samples import bounded_sample
 MAX_TEXTS, MAX_CHARS = 3000, 8_000_000  # for each label
 DICTIONARY_BYTES = 400 << 10
 PIECE_BYTES = 500  # compressed alone, so that the dictionary matters more than the text's own repeats
-PIECES_A_TEXT = 6
+PIECES_A_TEXT = 6  # that enter a dictionary, from all parts of the text
 LEVEL = 3
 
 
@@ -40,7 +40,10 @@ def _pieces(text: str) -> list[bytes]:
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    samples = [piece for text in texts for piece in _pieces(text)[:PIECES_A_TEXT]]
+    samples = []
+    for pieces in map(_pieces, texts):
+        places = np.linspace(0, len(pieces) - 1, min(len(pieces), PIECES_A_TEXT)).round().astype(int)
+        samples += [pieces[at] for at in places.tolist()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few samples for a dictionary of their common parts

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -175,6 +176,19 @@ def test_license_notices_tell_similar_licenses_apart(spark):
     assert {(r["doc_id"], r["license"]) for r in found} == {(i, name) for i, name in enumerate(texts.values()) if name}
 
 
+def test_bsd_licenses_are_told_apart_by_their_clauses(spark):
+    opening = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    clauses = ["1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+               "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+               "documentation and/or other materials provided with the distribution.",
+               "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+               "software without specific prior written permission."]
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    texts = [" ".join([opening, *clauses[:2], end]), " ".join([opening, *clauses, end]), opening]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(0, "BSD-2-Clause"), (1, "BSD-3-Clause"), (2, "BSD-2-Clause OR BSD-3-Clause")]
+
+
 def test_nearest_vectors_find_the_true_ones(spark):
     points = np.random.default_rng(4).normal(size=(600, 8))
     points[7] = points[8]
@@ -199,7 +213,7 @@ def test_language_and_quality_on_held_out_rows(spark, data_dir):
     assert np.mean([r["lang"] == r["lang_pred"] for r in found]) > 0.97
     scored = quality.score(docs.where(held), quality.fit(docs, labels.where(~held))).join(labels, "doc_id").collect()
     assert np.mean([(r["score"] >= 0.7) == (r["quality"] == 1) for r in scored]) > 0.9
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ?")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ?"), (4, "\u00bd \u00b2")], "doc_id long, text string").withColumn("_found", F.lit(1))
     assert {r["lang_pred"] for r in language.identify(odd, language.fit(docs)).collect()} == {"und"}
 
 
@@ -208,9 +222,24 @@ def test_main_text_leaves_side_blocks_out(spark, data_dir):
     page = ('<body><nav><a>Home</a></nav><article><h1>Head &amp; line</h1><p>First  para<br>graph.<p>Second one.</article>'
             '<section class="comments"><p>Great post!</p></section><footer>c</footer></body>')
     frame = spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string")
-    found = {r["page_id"]: r["text"] for r in html_text.main_text(frame, html_text.fit(pages)).collect()}
+    model = html_text.fit(pages)
+    found = {r["page_id"]: r["text"] for r in html_text.main_text(frame, model).collect()}
     assert found == {1: "Head & line\n\nFirst para graph.\n\nSecond one.", 2: "", 3: ""}
 
+    # The same articles without markup that names them, and with stray quotes in tags.
+    marked = html_text.main_text(pages, model).select("page_id", F.col("text").alias("marked"))
+    for container in ("div", "div class=content", "div id='post-7' title=it's", "section class=\"entry\" data-x=a\""):
+        plain = F.regexp_replace(F.regexp_replace("html", r"(?i)<(article|main)\b[^>]*", f"<{container}"), r"(?i)</(article|main)>", f"</{container.split()[0]}>")
+        found = html_text.main_text(pages.select("page_id", plain.alias("html")), model).join(marked, "page_id")
+        assert found.where("text = marked").count() >= 0.98 * pages.count()
+
+
+def test_broken_pages_take_linear_time():
+    began = time.process_time()
+    for part in ("<p ", "<! ", "<p a='", "<!-- ", "<script>"):
+        html_text.blocks(part * 100_000)
+    assert time.process_time() - began < 20
+
 
 def test_recurrent_gradients_equal_differences():
     rng = np.random.default_rng(1)

@@ -10,13 +10,14 @@ from __future__ import annotations
 import json
 import os
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,8 +57,8 @@ def split_words(texts: list[str], specials: list[str]) -> tuple[list[str], np.nd
 
 def _by_bucket(words: list[str], buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """Positions of the words that belong to each bucket, in the words' order."""
-    order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
-    bucket = np.fromiter((zlib.crc32(word.encode()) for word in words), np.uint32, len(words)) % buckets
+    order = pc.array_sort_indices(pa.array(words, pa.string())).to_numpy()
+    bucket = pd.util.hash_array(np.array(words, object), categorize=False) % np.uint64(buckets)
     order = order[np.argsort(bucket[order], kind="stable")]
     for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(words) else ():
         yield int(bucket[part[0]]), part
@@ -86,15 +87,18 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str =
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        table: dict[str, list[int]] = {}
-        asked = [expand(body) for body in bodies]
-        words = list({word: None for part in asked for word in part})
-        for at in range(0, len(words), ENCODE_ROWS):
-            part = words[at:at + ENCODE_ROWS]
-            table.update(zip(part, (e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
         kind = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.int32
-        return [squeeze((np.array([len(table[w]) for w in part], np.int32),
-                         np.array([i for w in part for i in table[w]], kind))) for part in asked]
+        number = defaultdict(count().__next__)  # of each distinct word
+        asked = [np.fromiter(map(number.__getitem__, expand(body)), np.int32) for body in bodies]
+        words, many, flat = list(number), [np.zeros(0, np.int32)], [np.zeros(0, kind)]
+        del number
+        for at in range(0, len(words), ENCODE_ROWS):
+            found = [e.ids for e in tokenizer.encode_batch_fast(words[at:at + ENCODE_ROWS], add_special_tokens=False)]
+            many.append(np.fromiter(map(len, found), np.int32, len(found)))
+            flat.append(np.fromiter(chain.from_iterable(found), kind, int(many[-1].sum())))
+        many, flat = np.concatenate(many), np.concatenate(flat)
+        starts = np.cumsum(many, dtype=np.int64) - many
+        return [squeeze((many[part], flat[ragged(starts[part], many[part])])) for part in asked]
 
     def finish(table: pa.Table, replies: dict[int, bytes], buckets: int) -> pa.Table:
         words, codes, counts = split_words(texts(table), specials)

@@ -35,6 +35,7 @@ TOP = 2000  # phrases of a language
 TRIGGER = 32  # one in so many distinct words begins a chunk
 SHARES = 256  # parts of the dictionary, of which one names a phrase
 UNKNOWN = "und"
+PART_BYTES = 2 << 20  # of text that a task counts at once
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -100,7 +101,7 @@ def parse(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     """The dictionary of distinct chunks: ``lang``, ``chunk``, ``own`` (words that n-grams begin at) and ``times``."""
 
     def chunks(batches):
-        for table in cut(batches, "text"):
+        for table in cut(batches, "text", PART_BYTES):
             words = split_pieces(table["text"])
             starts = (words.hashes >> np.uint64(20)) % np.uint64(TRIGGER) == 0
             starts[1:] |= np.diff(words.text) != 0
@@ -151,7 +152,7 @@ def frequent_grams(chunks: DataFrame, lengths: range, least: int, marks: bytes |
     shared = chunks.sparkSession.sparkContext.broadcast(marks)
 
     def counted(batches):
-        for table in cut(batches, "chunk"):
+        for table in cut(batches, "chunk", PART_BYTES):
             words, grams = _ngrams(table, lengths[-1])
             found = []
             for length in lengths:
@@ -183,7 +184,7 @@ def phrase_counts(chunks: DataFrame, least: int = LEAST, longest: int = LONGEST)
     shared = chunks.sparkSession.sparkContext.broadcast(marks_of(in_share, "place"))
 
     def named(batches):
-        for table in cut(batches, "chunk"):
+        for table in cut(batches, "chunk", PART_BYTES):
             words, grams = _ngrams(table, longest)
             share = _share(words).view(np.uint64) << np.uint64(_SHIFT)
             for length, (at, hashes) in enumerate(grams, 1):

@@ -9,6 +9,9 @@ its weight is the share of probability that the context leaves to the shorter on
 
 The last state is the empty context, whose arcs are word frequencies with half a count
 added, for one unseen word too.  Counts come from all training texts.
+
+Each pack of texts builds the part of the automaton that its own n-grams can reach, and one
+traversal from left to right carries the state and adds the weights of the arcs it takes.
 """
 
 from __future__ import annotations
@@ -21,12 +24,16 @@ from pyspark.sql import functions as F
 from shoplens.llm.packs import cut, exchange, expand, squeeze
 from shoplens.llm.tokens import by_bucket, gather, mix, word_hashes
 
-ORDER = 2
+ORDER = 3
 SPREAD = 3.0
 STRENGTH = 2.0
 
+STRETCH = 1 << 16  # tokens whose arcs are unpacked at a time
+
 _END = np.uint64(0x51ED270B0A1F2C3D)
 _STEP = np.uint64(0x2545F4914F6CDD1D)
+#: Longer n-grams are told apart by 56 bits, which takes a sixth less room: two of ten billion are mixed up with a chance of one in seven million.
+_KEPT = np.uint64(0xFFFFFFFFFFFFFF00)
 _OUT = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -47,7 +54,7 @@ def _grams(tokens: np.ndarray, ends: np.ndarray, order: int) -> list[np.ndarray]
     grams = [tokens]
     for n in range(2, order + 1):
         longer = np.zeros(len(tokens), np.uint64)
-        longer[1:] = mix(grams[-1][:-1] * _STEP + tokens[1:])
+        longer[1:] = mix(grams[-1][:-1] * _STEP + tokens[1:]) & _KEPT
         longer[place < n - 1] = 0
         grams.append(longer)
     return grams
@@ -86,6 +93,48 @@ def corpus_size(docs: DataFrame) -> tuple[int, int]:
     return tokens, kinds
 
 
+def automaton(counts: np.ndarray, number: np.ndarray, floor: float, spread: float, strength: float) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the arcs that each token may take from the states of 0, 1, ... words before it.
+
+    ``counts`` has how often each n-gram was seen and ``number[n]`` the n-gram of n + 1 words that
+    ends at each token.  The first result is the arc that reads the token (0 where the state has none),
+    the second the failure arc to the state of one word less.
+    """
+    chance = (counts + 0.5) / floor
+    arcs, falls = np.zeros(number.shape), np.zeros(number.shape)
+    arcs[0] = np.log10(chance[number[0]])
+    for n in range(1, len(number)):
+        at = np.flatnonzero(counts[number[n]])
+        gram, state, shorter = number[n][at], number[n - 1][at - 1], number[n - 1][at]
+        rest = spread * counts[state] + strength
+        chance[gram] = (counts[gram] + rest * chance[shorter]) / (counts[state] + rest)
+        arcs[n][at] = np.log10(chance[gram])
+        states = counts[number[n - 1][:-1]]
+        rest = spread * states + strength
+        falls[n][1:] = np.log10(rest / (states + rest))
+    return arcs, falls
+
+
+def traverse(arcs: np.ndarray, falls: np.ndarray, known: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Log10 probability of every token; the state is the number of words before it that the model knows as a context."""
+    found, state, longest = np.zeros(len(last)), 0, len(arcs) - 1
+    for at in range(0, len(last), STRETCH):
+        here = slice(at, at + STRETCH)
+        arc, fall, weights = arcs[:, here].tolist(), falls[:, here].tolist(), []
+        for i, (seen, end) in enumerate(zip(known[here].tolist(), last[here].tolist(), strict=True)):
+            weight = 0.0
+            while state and not arc[state][i]:
+                weight += fall[state][i]
+                state -= 1
+            weights.append(weight + arc[state][i])
+            if end or not seen:
+                state = 0
+            elif state < longest:
+                state += 1
+        found[here] = weights
+    return found
+
+
 def score(docs: DataFrame, held_out: Column, order: int = ORDER,
           spread: float = SPREAD, strength: float = STRENGTH) -> DataFrame:
     """Log10 probability of every text under a model of the texts that aren't held out.
@@ -116,23 +165,18 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER,
         for bucket, part in by_bucket(keys, buckets):
             counts[part] = expand(replies[bucket])[0]
         counts[keys == 0] = 0  # no n-gram: the text had fewer words so far
-        seen = counts[number]  # by length, how often the n-gram that ends at each token was seen
-        base = (seen[0] + 0.5) / floor
-        arc = base
-        for n in range(1, order):
-            context = np.concatenate([[0], seen[n - 1][:-1]])  # of the state that the last n words led to
-            context[keys[number[n]] == 0] = 0  # a text's first words have no such state
-            rest = spread * context + strength
-            arc = (seen[n] + rest * arc) / (context + rest)
+        known, last = counts[number[0]] > 0, np.zeros(number.shape[1], bool)
+        last[ends - 1] = True
+        arcs, falls = automaton(counts, number, floor, spread, strength)
         begins = np.concatenate([[0], ends[:-1]])
         sums = lambda values: np.add.reduceat(values, begins)
         return pa.table({
             "doc_id": table["doc_id"], "held_out": table["held_out"],
             "n_tokens": pa.array(np.diff(ends, prepend=0), pa.int64()),
-            "n_known": pa.array(sums((seen[0] > 0).astype(np.int64)), pa.int64()),
+            "n_known": pa.array(sums(known.astype(np.int64)), pa.int64()),
             "train_tokens": pa.array(np.full(len(ends), total), pa.int64()),
-            "base_score": pa.array(sums(np.log10(base)), pa.float64()),
-            "score": pa.array(sums(np.log10(arc)), pa.float64()),
+            "base_score": pa.array(sums(arcs[0]), pa.float64()),
+            "score": pa.array(sums(traverse(arcs, falls, known, last)), pa.float64()),
         })
 
     return exchange(rows, "text", ask, answer, finish, _OUT)

@@ -67,18 +67,31 @@ def test_repeated_passages_equal_a_scan_in_order(rows, docs):
     assert all(sum(s["end"] - s["first"] for s in r["removed"]) == r["n_removed"] for r in found)
 
 
-def test_model_scores_equal_counting(rows, docs):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_model_scores_equal_counting(rows, docs, order):
     held = lambda i: i % 5 == 1
     tokens = {i: [w.decode() for w in (t or "").encode().lower().split()] + [None] for i, t in rows}
-    ones = Counter(w for i, ws in tokens.items() if not held(i) for w in ws)
-    twos = Counter(p for i, ws in tokens.items() if not held(i) for p in zip(ws, ws[1:]))
-    floor = sum(ones.values()) + 0.5 * (len(ones) + 1)
-    for row in ngram_lm.score(docs, F.col("doc_id") % 5 == 1).collect():
+    seen = Counter(tuple(ws[at:at + n]) for i, ws in tokens.items() if not held(i) for n in range(1, order + 1) for at in range(len(ws) - n + 1))
+    total, kinds = sum(c for gram, c in seen.items() if len(gram) == 1), sum(len(gram) == 1 for gram in seen)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (seen[gram] + 0.5) / (total + 0.5 * (kinds + 1))
+        rest = 3 * seen[gram[:-1]] + 2
+        return (seen[gram] + rest * chance(gram[1:])) / (seen[gram[:-1]] + rest)
+
+    for row in ngram_lm.score(docs, F.col("doc_id") % 5 == 1, order=order).collect():
         words = tokens[row["doc_id"]]
-        base = [(ones[w] + 0.5) / floor for w in words]
-        full = math.log10(base[0]) + sum(math.log10((twos[a, b] + (3 * ones[a] + 2) * p) / (4 * ones[a] + 2)) for a, b, p in zip(words, words[1:], base[1:]))
-        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(words), sum(ones[w] > 0 for w in words), sum(ones.values()))
-        assert row["base_score"] == pytest.approx(sum(map(math.log10, base))) and row["score"] == pytest.approx(full)
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(words), sum(seen[w,] > 0 for w in words), total)
+        assert row["base_score"] == pytest.approx(sum(math.log10(chance((w,))) for w in words))
+        assert row["score"] == pytest.approx(sum(math.log10(chance(tuple(words[max(0, at - order + 1):at + 1]))) for at in range(len(words))))
+
+
+def test_model_without_training_texts_or_rows(docs):
+    """Every token is unknown without training texts; an empty table gives no rows."""
+    found = ngram_lm.score(docs, F.lit(True)).collect()
+    assert {(r["n_known"], r["train_tokens"], r["score"]) for r in found} == {(0, 0, 0.0)}
+    assert ngram_lm.score(docs.limit(0), F.lit(False)).collect() == []
 
 
 def groups_by_all_pairs(rows):

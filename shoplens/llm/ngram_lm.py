@@ -28,6 +28,7 @@ ORDER = 3
 SPREAD = 3.0
 STRENGTH = 2.0
 
+HELD = 1 << 21  # distinct words that a task gathers before it sends them
 STRETCH = 1 << 16  # tokens whose arcs are unpacked at a time
 
 _END = np.uint64(0x51ED270B0A1F2C3D)
@@ -67,22 +68,29 @@ def _keys(table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     keys, number = np.unique(grams, return_inverse=True)
     train = np.repeat(~table["held_out"].to_numpy(), np.diff(ends, prepend=0))
     counts = np.bincount(number[np.tile(train, order)], minlength=len(keys))
-    return keys, counts.astype(np.uint32), number.reshape(order, -1), ends
+    return keys, counts.astype(np.int64), number.reshape(order, -1), ends
 
 
 def corpus_size(docs: DataFrame) -> tuple[int, int]:
     """Number of training tokens and of distinct ones, over all texts."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def sent(keys: np.ndarray, tokens: int) -> pa.RecordBatch:
+        parts = by_bucket(keys, buckets)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([b for b, _ in parts], pa.int32()), pa.array(([tokens] + [0] * len(parts))[:len(parts)], pa.int64()),
+             pa.array([squeeze((keys[part],), level=1) for _, part in parts], pa.binary())], names=["bucket", "tokens", "body"])
+
     def distinct(batches):
+        keys, count = np.zeros(0, np.uint64), 0
         for table in cut(batches, "text"):
             tokens, ends = _tokens(table)
             train = tokens[np.repeat(~table["held_out"].to_numpy(), np.diff(ends, prepend=0))]
-            keys = np.unique(train)
-            parts = by_bucket(keys, buckets)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _ in parts], pa.int32()), pa.array([len(train)] + [0] * (len(parts) - 1) if parts else [], pa.int64()),
-                 pa.array([squeeze((keys[part],), level=1) for _, part in parts], pa.binary())], names=["bucket", "tokens", "body"])
+            keys, count = np.union1d(keys, train), count + len(train)
+            if len(keys) > HELD:
+                yield sent(keys, count)
+                keys, count = keys[:0], 0
+        yield sent(keys, count)
 
     def counted(table: pa.Table) -> pa.Table:
         keys = np.concatenate([expand(body)[0] for body in table["body"].to_pylist()])
@@ -155,7 +163,7 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER,
     def answer(bodies: list[bytes]) -> list[bytes]:
         asked = [expand(body) for body in bodies]
         order_, begins, group = gather([keys for keys, _ in asked])
-        counts = np.concatenate([part for _, part in asked]).astype(np.int64)
+        counts = np.concatenate([part for _, part in asked])
         counts[order_] = np.add.reduceat(counts[order_], begins)[group]
         return [squeeze((part,), level=1) for part in np.split(counts, np.cumsum([len(k) for k, _ in asked])[:-1])]
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.dates import date_dimension
 from shoplens.operators.materialize import standing_folder, work_folder
-from shoplens.plans import approx, audit, cleaning, groups, insights, kpi_cube, measures, model, orders, pipeline, report_store, reports, sales, scoring
+from shoplens.plans import approx, audit, cleaning, forecasts, groups, insights, kpi_cube, measures, model, orders, pipeline, report_store, reports, sales, scoring
 from shoplens.sources import conform, load_report
 from shoplens.sources.tables import read_tables, table_path
 from shoplens.sources.versions import data_folder, publish, read_dataset, versions
@@ -262,6 +262,14 @@ def next_product_offers(spark: SparkSession, path: str) -> DataFrame:
     return insights.next_product_offers(_report_lines(spark, path))
 
 
+def customer_value_forecast(spark: SparkSession, path: str, as_of: dt.date = forecasts.AS_OF) -> DataFrame:
+    return forecasts.customer_value_forecast(_report_lines(spark, path), as_of)
+
+
+def product_demand_forecast(spark: SparkSession, path: str, start: dt.date = forecasts.START) -> DataFrame:
+    return forecasts.product_demand_forecast(_report_lines(spark, path), start)
+
+
 # -- report datasets ---------------------------------------------------------------------
 
 def sales_kpis(spark: SparkSession, path: str) -> DataFrame:

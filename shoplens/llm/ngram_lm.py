@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.packs import cut, exchange, expand, squeeze
+from shoplens.llm.packs import bucket_count, cut, exchange, expand, squeeze
 from shoplens.llm.tokens import by_bucket, gather, mix, word_hashes
 
 ORDER = 3
@@ -73,7 +73,7 @@ def _keys(table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 def corpus_size(docs: DataFrame) -> tuple[int, int]:
     """Number of training tokens and of distinct ones, over all texts."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(docs, "text")
 
     def sent(keys: np.ndarray, tokens: int) -> pa.RecordBatch:
         parts = by_bucket(keys, buckets)
@@ -96,7 +96,8 @@ def corpus_size(docs: DataFrame) -> tuple[int, int]:
         keys = np.concatenate([expand(body)[0] for body in table["body"].to_pylist()])
         return pa.table({"tokens": pa.array([sum(table["tokens"].to_pylist())], pa.int64()), "kinds": pa.array([len(np.unique(keys))], pa.int64())})
 
-    found = docs.mapInArrow(distinct, "bucket int, tokens long, body binary").groupBy("bucket").applyInArrow(counted, "tokens long, kinds long")
+    found = docs.mapInArrow(distinct, "bucket int, tokens long, body binary").repartition(buckets, "bucket")
+    found = found.groupBy("bucket").applyInArrow(counted, "tokens long, kinds long")
     tokens, kinds = found.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     return tokens, kinds
 

@@ -24,9 +24,11 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PACK_BYTES = 4 << 20
+BUCKET_BYTES = 64 << 20
 LEVEL = 6  # of zstd: a step slower than the default, and a tenth smaller
 
 _KEYED = "pack long, bucket int, body binary"
@@ -102,6 +104,12 @@ def _stored(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def bucket_count(docs: DataFrame, column: str) -> int:
+    """Number of buckets, and of tasks, that the texts are worth."""
+    size = docs.agg(F.sum(F.octet_length(column))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+
+
 def exchange(
     docs: DataFrame,
     column: str,
@@ -115,10 +123,10 @@ def exchange(
     ``ask(pack, buckets)`` yields (bucket, body) for the buckets that the pack has
     keys for, ``answer(bodies)`` takes what a bucket got from all packs and gives one
     reply for each, and ``finish(pack, replies by bucket, buckets)`` makes the pack's result.
-    There are as many buckets as shuffle partitions, so ``spark.sql.shuffle.partitions``
-    bounds what a task holds, as for any other shuffle.
+    There is a bucket for every ``BUCKET_BYTES`` of text, and at least one for each shuffle
+    partition, so more text makes more tasks, not larger ones.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(docs, column)
 
     def asked(batches):
         for pack, table in _numbered(batches, column):
@@ -147,8 +155,9 @@ def exchange(
         give_back()
         return result
 
-    replies = docs.mapInArrow(asked, _KEYED).groupBy("bucket").applyInArrow(answered, _KEYED)
-    packs = docs.mapInArrow(stored, "pack long, body binary")
+    replies = docs.mapInArrow(asked, _KEYED).repartition(buckets, "bucket").groupBy("bucket").applyInArrow(answered, _KEYED)
+    replies = replies.repartition(buckets, "pack")
+    packs = docs.mapInArrow(stored, "pack long, body binary").repartition(buckets, "pack")
     return packs.groupBy("pack").cogroup(replies.groupBy("pack")).applyInArrow(finished, schema)
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplens.llm import bpe, decontaminate, html_text, language, licenses, near_duplicates, neighbours, ngram_lm, quality, recurrent, substrings
+from shoplens.llm import bpe, decontaminate, html_text, language, licenses, near_duplicates, neighbours, ngram_lm, packs, quality, recurrent, substrings
 from shoplens.llm.queries import tokenizer_json
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -280,3 +280,15 @@ def test_operators_take_empty_tables(docs):
 def test_pipeline_ends_with_exact_tokens(spark, data_dir):
     out = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert 100 < out.count() < 200 and out.where("not exact").isEmpty()
+
+
+def test_more_text_makes_more_buckets(spark, docs, monkeypatch):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert packs.bucket_count(docs, "text") == least
+    monkeypatch.setattr(packs, "BUCKET_BYTES", 1000)
+    size = docs.selectExpr("sum(octet_length(text))").first()[0]
+    assert packs.bucket_count(docs, "text") == math.ceil(size / 1000) > least
+    removed = lambda: sorted(tuple(r) for r in substrings.drop_repeats(docs.select("doc_id", "text")).select("doc_id", "n_removed").collect())
+    many = removed()
+    monkeypatch.undo()
+    assert many == removed() and any(n for _, n in many)

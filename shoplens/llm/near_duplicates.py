@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.graphs import components
 from shoplens.llm.packs import exchange, expand, ragged, squeeze
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import stored, written
 from shoplens.llm.tokens import Words, by_bucket, gather, mix, windows, word_hashes
 
 SHINGLE = 5
@@ -183,7 +183,7 @@ def shingled(docs: DataFrame) -> DataFrame:
         })
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return stored(exchange(rows, "text", ask, answer, finish, _OUT))
+    return written(exchange(rows, "text", ask, answer, finish, _OUT))
 
 
 def led_links(sets: DataFrame) -> DataFrame:
@@ -227,10 +227,10 @@ def overlooked_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
     held = sets.where(F.size("shared") > 0).select("doc_id", "least", F.explode("shared").alias("key"))
     held = held.join(groups.toDF("doc_id", "own"), "doc_id", "left").withColumn("own", F.coalesce("own", "doc_id"))
     across = held.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min("doc_id").alias("lead"))
-    held = stored(held.join(across.where("low <> high").select("key", "lead"), "key").select("doc_id", "own", "least", "lead"))
+    held = written(held.join(across.where("low <> high").select("key", "lead"), "key").select("doc_id", "own", "least", "lead"))
     able = held.groupBy("doc_id", "own", "least").count().where("count >= least").select("doc_id", "own")
     clusters = components(held.join(able, ["doc_id", "own"], "left_semi").select("doc_id", "lead"), "doc_id", "lead")
-    docs = stored(able.join(clusters.toDF("doc_id", "cluster"), "doc_id").join(sets.select("doc_id", "shingles"), "doc_id")
+    docs = written(able.join(clusters.toDF("doc_id", "cluster"), "doc_id").join(sets.select("doc_id", "shingles"), "doc_id")
                   .select("cluster", "own", "doc_id", "shingles"))
 
     # The largest group of a cluster need not be compared with itself, so it stands on one side only.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import CALENDAR_END, CALENDAR_START, as_date
@@ -59,22 +59,24 @@ def customer_cohort_retention(t: Tables, start=CALENDAR_START, end=CALENDAR_END)
 
 
 def line_outcomes(t: Tables) -> DataFrame:
-    """Each order line once, with its ``revenue``, how often it was sent (``copies``) and its ``outcome``."""
-    lines = t.items.groupBy(*t.items.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Each order line once, with its ``revenue``, how often it was sent (``copies``) and its ``outcome``.
+
+    Lines are dealt by content, which brings both the copies of a line and the lines that repeat it together.
+    """
+    lines = t.items.repartition(*sales.LINE_CONTENT).groupBy(*t.items.columns).agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min("item_id").over(Window.partitionBy(*sales.LINE_CONTENT))
+    lines = lines.withColumn("_first", F.col("item_id") == first)
     customers = t.customers.select("customer_id", F.lit(True).alias("_customer"))
     orders = t.orders.select("order_id", "customer_id").distinct().join(customers, "customer_id", "left").select(
         "order_id", F.lit(True).alias("_order"), "_customer")
     products = t.products.select("product_id", F.lit(True).alias("_product"))
     joined = lines.join(orders, "order_id", "left").join(products, "product_id", "left")
-    whole = F.col("_order") & F.col("_customer") & F.col("_product")
-    firsts = joined.where(whole).groupBy(*sales.LINE_CONTENT).agg(F.min("item_id").alias("item_id")).select(
-        "item_id", F.lit(True).alias("_first"))
     revenue = r2(net())
     outcome = (F.when(F.col("_order").isNull(), "no_order").when(F.col("_customer").isNull(), "no_customer")
-               .when(F.col("_product").isNull(), "no_product").when(F.col("_first").isNull(), "repeated_line")
+               .when(F.col("_product").isNull(), "no_product").when(~F.col("_first"), "repeated_line")
                .when(F.coalesce(revenue < 0, F.lit(True)), "invalid_revenue")
                .when(F.coalesce(F.col("quantity") <= 0, F.lit(True)), "invalid_quantity").otherwise("kept"))
-    return joined.join(firsts, "item_id", "left").select(
+    return joined.select(
         *t.items.columns, revenue.alias("revenue"), "copies", outcome.alias("outcome"))
 
 

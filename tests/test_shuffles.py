@@ -24,6 +24,12 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_cleaned_fact_is_read_from_storage_without_joins(spark):
+    fact = cleaning.clean_sales_fact(sales.distinct_sales_fact(shop(spark)))
+    assert "Join" not in plan(fact) and "Exchange" not in plan(fact)
+    assert {(r.order_id, r.segment, r.shipping_days) for r in fact.collect()} == {("A", "Consumer", 3.0), ("B", "Consumer", 3.0)}
+
+
 def test_stored_tables_are_compressed_and_keep_their_rows(spark):
     rows = spark.range(50_000).select("id", F.lit("the same text in every row").alias("text"))
     before = set(glob.glob(_checkpoints(spark) + "/shoplens/stored-*"))

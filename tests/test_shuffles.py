@@ -30,6 +30,12 @@ def test_cleaned_fact_is_read_from_storage_without_joins(spark):
     assert {(r.order_id, r.segment, r.shipping_days) for r in fact.collect()} == {("A", "Consumer", 3.0), ("B", "Consumer", 3.0)}
 
 
+def test_scores_travel_with_customers(spark):
+    scores = spark.createDataFrame([(1, "Gold")], "customer_id long, clv_tier string")
+    fact = sales.distinct_sales_fact(shop(spark), scores=scores)
+    assert {(r.order_id, r.clv_tier) for r in fact.collect()} == {("A", "Gold"), ("B", None)}
+
+
 def test_stored_tables_are_compressed_and_keep_their_rows(spark):
     rows = spark.range(50_000).select("id", F.lit("the same text in every row").alias("text"))
     before = set(glob.glob(_checkpoints(spark) + "/shoplens/stored-*"))

@@ -55,3 +55,10 @@ def test_lines_meet_their_copies_and_repeats_in_one_shuffle(spark):
     assert {(r.item_id, r.copies, r.outcome) for r in found.collect()} == {
         (1, 1, "kept"), (2, 2, "repeated_line"), (3, 1, "invalid_revenue"), (4, 1, "no_order"), (5, 1, "no_order"), (6, 1, "kept")}
     assert "item_id" not in "".join(line for line in plan(found).splitlines() if "Join" in line)
+
+
+def test_rows_are_written_by_year_from_where_they_are(spark, scratch):
+    rows = spark.range(0, 40, 1, 4).withColumn("order_year", F.lit(2024))
+    stored = _written_by_year(rows, f"{scratch}/rows")
+    assert len(glob.glob(f"{scratch}/rows/order_year=2024/*.parquet")) == 4
+    assert stored.count() == 40 and stored.columns == ["id", "order_year"]

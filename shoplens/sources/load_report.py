@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.duplicates import row_hashes
 from shoplens.sources.tables import Tables
 
 
@@ -12,7 +13,7 @@ def table_report(name: str, df: DataFrame) -> DataFrame:
     """One row: table_name, rows, null_cells and repeated_rows (rows minus distinct rows)."""
     null_cells = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
     counts = df.agg(F.count(F.lit(1)).alias("rows"), null_cells.cast("bigint").alias("null_cells"))
-    distinct = df.distinct().agg(F.count(F.lit(1))).scalar()
+    distinct = df.select(*row_hashes(df.columns)).distinct().agg(F.count(F.lit(1))).scalar()
     return counts.select(
         F.lit(name).alias("table_name"), "rows", "null_cells",
         (F.col("rows") - distinct).alias("repeated_rows"))

@@ -57,6 +57,12 @@ def test_lines_meet_their_copies_and_repeats_in_one_shuffle(spark):
     assert "item_id" not in "".join(line for line in plan(found).splitlines() if "Join" in line)
 
 
+def test_a_null_moved_to_another_column_makes_another_row(spark):
+    rows = spark.createDataFrame([("x", None), (None, "x"), (None, "x")], "a string, b string")
+    assert table_report("rows", rows).first().repeated_rows == 1
+    assert multiset_mismatch(rows.limit(1), rows.selectExpr("b AS a", "a AS b").limit(1)).first().unmatched == 2
+
+
 def test_rows_are_written_by_year_from_where_they_are(spark, scratch):
     rows = spark.range(0, 40, 1, 4).withColumn("order_year", F.lit(2024))
     stored = _written_by_year(rows, f"{scratch}/rows")

@@ -11,13 +11,15 @@ of the smallest and the largest id among them, which joins most groups at little
 Similar documents that are no leads may still stand in different groups.  They hold keys
 that reach over groups, so all documents with enough such keys are gathered in clusters by
 these keys, and each cluster's groups are compared with each other, block by block.
+Many documents with one passage in common chain to large clusters, which are first split
+by their rare shingles.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.graphs import components
@@ -222,6 +224,26 @@ def _compare_blocks(one: pa.Table, other: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(pairs[:, 0], pa.int64()), "partner": pa.array(pairs[:, 1], pa.int64())})
 
 
+def split_clusters(docs: DataFrame) -> DataFrame:
+    """Deal documents into clusters anew, such that similar ones of different groups still meet; others are left out.
+
+    Put any two similar sets in one common order: the first shingle that they share is among
+    the first quarter of both.  The order begins with the rarest shingles, so a passage that
+    many documents hold joins only those that hold little else.
+    """
+    each = docs.select("doc_id", "own", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count("*").alias("times"), (F.min("own") < F.max("own")).alias("across")).where("times > 1")
+    of_doc = Window.partitionBy("doc_id")
+    # Shingles of one document alone come first and join nothing.
+    place = F.col("size") - F.count("*").over(of_doc) + F.row_number().over(of_doc.orderBy("times", "shingle"))
+    early = each.join(held, "shingle").withColumn("place", place).where(
+        F.col("across") & (F.col("place") <= F.col("size") - F.ceil(F.col("size") * SIMILAR / 100) + 1))
+    early = written(early.select("doc_id", "shingle"))
+    leads = early.groupBy("shingle").agg(F.min("doc_id").alias("lead"))
+    clusters = components(early.join(leads, "shingle").select("doc_id", "lead"), "doc_id", "lead")
+    return docs.drop("cluster").join(clusters.toDF("doc_id", "cluster"), "doc_id").select(*docs.columns)
+
+
 def overlooked_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Links (doc_id, partner) that join different groups, each named by its smallest document."""
     held = sets.where(F.size("shared") > 0).select("doc_id", "least", F.explode("shared").alias("key"))
@@ -232,6 +254,10 @@ def overlooked_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
     clusters = components(held.join(able, ["doc_id", "own"], "left_semi").select("doc_id", "lead"), "doc_id", "lead")
     docs = written(able.join(clusters.toDF("doc_id", "cluster"), "doc_id").join(sets.select("doc_id", "shingles"), "doc_id")
                   .select("cluster", "own", "doc_id", "shingles"))
+    large = stored(docs.groupBy("cluster").agg(F.sum(F.size("shingles")).alias("size")).where(F.col("size") > BLOCK).select("cluster"))
+    if not large.isEmpty():
+        docs = written(docs.join(F.broadcast(large), "cluster", "left_anti").unionByName(
+            split_clusters(docs.join(F.broadcast(large), "cluster", "left_semi"))))
 
     # The largest group of a cluster need not be compared with itself, so it stands on one side only.
     sizes = docs.groupBy("cluster", "own").agg(F.sum(F.size("shingles")).alias("size"))

@@ -114,6 +114,16 @@ def test_near_duplicates_equal_all_pairs(rows, docs):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups_by_all_pairs(rows)
 
 
+def test_clusters_split_where_only_a_passage_is_shared(spark):
+    """Sets of 100 invented shingles: all hold the same 60, and two pairs nearly all."""
+    passage = list(range(60))
+    rows = [(7, i, i, passage + [1000 * (i // 2 if i < 4 else i) + 100 + at for at in range(39)] + [-i - 1]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "cluster long, own long, doc_id long, shingles array<long>")
+    found = near_duplicates.split_clusters(docs)
+    assert found.columns == docs.columns
+    assert {(r.doc_id, r.cluster) for r in found.collect()} == {(0, 0), (1, 0), (2, 2), (3, 2)}
+
+
 @pytest.mark.parametrize("length", [40, 100])
 def test_near_duplicates_that_only_one_text_holds_together(spark, length):
     """Copies with two exchanged words are similar to the original alone, whose id is neither small nor large."""

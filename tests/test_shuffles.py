@@ -2,6 +2,7 @@
 
 import glob
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -68,3 +69,18 @@ def test_rows_are_written_by_year_from_where_they_are(spark, scratch):
     stored = _written_by_year(rows, f"{scratch}/rows")
     assert len(glob.glob(f"{scratch}/rows/order_year=2024/*.parquet")) == 4
     assert stored.count() == 40 and stored.columns == ["id", "order_year"]
+
+
+def test_stored_results_leave_no_shuffle_files(spark):
+    def files():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (found.apply(i).getName() for i in range(found.size())) if name.startswith("shuffle_")}
+
+    before = files()
+    stored = materialize(spark.range(1000).repartition(3).groupBy((F.col("id") % 7).alias("key")).count())
+    until = time.monotonic() + 20
+    while files() - before and time.monotonic() < until:  # Spark deletes them in the background
+        time.sleep(0.2)
+    assert not files() - before
+    assert sum(r["count"] for r in stored.collect()) == 1000
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"

@@ -8,7 +8,6 @@ longest n-grams that any language knows.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from itertools import chain, count
@@ -28,11 +27,19 @@ LONGEST, SHORTEST = 4, 1
 UNKNOWN = "und"
 
 # Words count by their letters: digits, other number signs, punctuation and case say little about a language.
-_SIGNS = "".join(sign for sign in map(chr, range(sys.maxunicode + 1)) if sign.isnumeric() and not sign.isalpha())
-_WORD = re.compile(rf"[^\W\d_{_SIGNS}]+")
+_RUN = re.compile(r"[^\W\d_]+")  # of letters and number signs such as ² or ½
 _BATCH_TEXTS = 1000
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    runs = _RUN.findall(text.lower())
+    if "".join(runs).isalpha():
+        return runs
+    return [word for run in runs for word in (
+        (run,) if run.isalpha() else "".join(sign if sign.isalpha() else " " for sign in run).split())]
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies of words and n-grams; a row has one number per language, in the languages' order."""
@@ -71,7 +78,7 @@ def fit(docs: DataFrame, max_chars: int = MAX_CHARS) -> LanguageModel:
     """
     words: dict[str, Counter] = {}
     for lang, text in bounded_sample(docs.where("lang is not null and text is not null"), ["lang", "text"], max_chars):
-        words.setdefault(lang, Counter()).update(_WORD.findall(text.lower()))
+        words.setdefault(lang, Counter()).update(words_of(text))
     languages, grams = sorted(words), {}
     for size in range(SHORTEST, LONGEST + 1):
         found = []
@@ -109,7 +116,7 @@ def word_scores(model: LanguageModel, words: list[str]) -> np.ndarray:
 
 def _predict(model: LanguageModel, texts: list[str | None]) -> list[tuple[str, float]]:
     code = defaultdict(count().__next__)
-    rows = [list(map(code.__getitem__, _WORD.findall(text.lower()))) if text else [] for text in texts]
+    rows = [list(map(code.__getitem__, words_of(text))) if text else [] for text in texts]
     if not code or not model.languages:
         return [(UNKNOWN, 0.0)] * len(texts)
     scores, ends = word_scores(model, list(code)), np.cumsum([len(row) for row in rows])

@@ -124,6 +124,10 @@ def test_clusters_split_where_only_a_passage_is_shared(spark):
     assert {(r.doc_id, r.cluster) for r in found.collect()} == {(0, 0), (1, 0), (2, 2), (3, 2)}
 
 
+def test_words_for_languages_are_runs_of_letters():
+    assert language.words_of("Über 2½m² x²y d'Été_一 Ⅷa ٣") == ["über", "m", "x", "y", "d", "été", "一", "a"]
+
+
 @pytest.mark.parametrize("length", [40, 100])
 def test_near_duplicates_that_only_one_text_holds_together(spark, length):
     """Copies with two exchanged words are similar to the original alone, whose id is neither small nor large."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from builders import customer, item, order, product, tables
 from shoplens.operators.duplicates import multiset_mismatch
 from shoplens.operators.materialize import materialize
-from shoplens.plans import cleaning, orders, sales
+from shoplens.plans import cleaning, insights, orders, sales
 from shoplens.plans.report_store import _written_by_year
 from shoplens.sources.load_report import table_report
 
@@ -84,3 +84,14 @@ def test_stored_results_leave_no_shuffle_files(spark):
     assert not files() - before
     assert sum(r["count"] for r in stored.collect()) == 1000
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_offers_look_at_the_most_similar_products_only(spark):
+    """Every product sells with every other; three orders of two products each stand out for the customer."""
+    few = [(f"A{i}", 1, p) for i in range(3) for p in ("P00", f"P{i + 1:02}")]
+    many = [(f"B{i}", 2 + i, f"P{p:02}") for i in range(2) for p in range(60)]
+    fact = spark.createDataFrame([*few, *many, ("C", 9, "P00")], "order_id string, customer_id long, product_id string")
+    found = {(r.customer_id, r["rank"]): (r.product_id, r.score, r.because_of) for r in insights.next_product_offers(fact, 3).collect()}
+    assert {k: v for k, v in found.items() if k[0] == 9} == {(9, i): (f"P{i:02}", 3 / 6, "P00") for i in (1, 2, 3)}
+    assert {k: v[0] for k, v in found.items() if k[0] == 1} == {(1, i): f"P{i + 3:02}" for i in (1, 2, 3)}
+    assert {k[0] for k in found} == {1, 9}  # the others have bought everything

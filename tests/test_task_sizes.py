@@ -29,3 +29,10 @@ def plan(df) -> str:
 @pytest.mark.parametrize("fact", [sales.sales_fact, sales.distinct_sales_fact])
 def test_joined_lines_already_lie_by_order(spark, shuffled_joins, fact):
     assert "Exchange" not in plan(fact(shop(spark)).groupBy("order_id").count()).split("Join")[0]
+
+
+def test_known_lines_are_told_by_all_their_values(spark):
+    schema = "order_id string, a string, b string"
+    lines = spark.createDataFrame([("A", "x", None), ("A", None, "x"), ("B", "x", None), ("C", None, None)], schema)
+    known = spark.createDataFrame([("A", "x", None), ("A", "x", None), ("C", None, None), ("D", "x", None)], schema)
+    assert sorted(map(tuple, sales_load._not_among(lines, known).collect())) == [("A", None, "x"), ("B", "x", None)]

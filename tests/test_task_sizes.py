@@ -31,6 +31,14 @@ def test_joined_lines_already_lie_by_order(spark, shuffled_joins, fact):
     assert "Exchange" not in plan(fact(shop(spark)).groupBy("order_id").count()).split("Join")[0]
 
 
+def test_a_summary_stores_only_the_columns_it_reads(spark):
+    fact = sales.distinct_sales_fact(shop(spark))
+    some = cleaning.clean_sales_fact(fact, pipeline.SUMMARY_READS)
+    assert "customer_name" not in spark.read.parquet(*some.inputFiles()).columns
+    every = cleaning.clean_sales_fact(fact).select(*pipeline.SUMMARY_READS)
+    assert some.schema == every.schema and sorted(some.collect()) == sorted(every.collect())
+
+
 def test_known_lines_are_told_by_all_their_values(spark):
     schema = "order_id string, a string, b string"
     lines = spark.createDataFrame([("A", "x", None), ("A", None, "x"), ("B", "x", None), ("C", None, None)], schema)

@@ -101,7 +101,7 @@ def order_line_reconciliation(t: Tables, lost_lines: str) -> DataFrame:
 
 def products_bought_together(fact: DataFrame) -> DataFrame:
     """Pairs of products that share an order, and how much more often than by chance (``lift``)."""
-    baskets = fact.select("order_id", "product_id").distinct()
+    baskets = materialize(fact.select("order_id", "product_id").distinct())
     orders = baskets.agg(F.countDistinct("order_id")).scalar()
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     one = baskets.withColumnRenamed("product_id", "product_a")

@@ -39,6 +39,13 @@ def test_a_summary_stores_only_the_columns_it_reads(spark):
     assert some.schema == every.schema and sorted(some.collect()) == sorted(every.collect())
 
 
+@pytest.mark.parametrize("report", [orders.products_bought_together, insights.revenue_concentration])
+def test_reports_compute_the_fact_once(spark, report):
+    found = report(cleaning.valid_lines(sales.distinct_sales_fact(shop(spark))))
+    assert "ExistingRDD" not in plan(found) and "LocalTableScan" not in plan(found)
+    assert not found.isEmpty()
+
+
 def test_known_lines_are_told_by_all_their_values(spark):
     schema = "order_id string, a string, b string"
     lines = spark.createDataFrame([("A", "x", None), ("A", None, "x"), ("B", "x", None), ("C", None, None)], schema)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_date
 from shoplens.functions.money import net, r2
+from shoplens.operators.dealing import dealt
 from shoplens.streaming.incremental import process_available, read_line_stream
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -24,16 +25,17 @@ DEFAULT_AS_OF = dt.date(2024, 12, 31)
 
 def order_partials(lines: DataFrame) -> DataFrame:
     """Net revenue of one batch of order lines per order."""
-    return lines.groupBy("order_id").agg(F.sum(net()).cast("decimal(38,4)").alias("net"))
+    return dealt(lines, "order_id").groupBy("order_id").agg(F.sum(net()).cast("decimal(38,4)").alias("net"))
 
 
 def rfm_from_partials(partials: DataFrame, customers: DataFrame, orders: DataFrame,
                       as_of=DEFAULT_AS_OF) -> DataFrame:
-    per_order = partials.groupBy("order_id").agg(F.sum("net").alias("net"))
+    per_order = dealt(partials, "order_id").groupBy("order_id").agg(F.sum("net").alias("net"))
     joined = per_order.join(orders.select("order_id", "customer_id", "order_date"), "order_id")
+    # One row per order and customer first: a plain count then replaces a distinct one, which holds all order ids.
+    joined = joined.groupBy("order_id", "customer_id").agg(F.sum("net").alias("net"), F.max("order_date").alias("order_date"))
     per_customer = joined.groupBy("customer_id").agg(
-        F.countDistinct("order_id").alias("frequency"), F.sum("net").alias("net"),
-        F.max("order_date").alias("last_order_date"))
+        F.count("order_id").alias("frequency"), F.sum("net").alias("net"), F.max("order_date").alias("last_order_date"))
     return per_customer.join(customers.select("customer_id", "customer_name", "segment"), "customer_id").select(
         "customer_id", "customer_name", "segment",
         F.datediff(F.lit(as_date(as_of)), F.col("last_order_date")).alias("recency_days"),

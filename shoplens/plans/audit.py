@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.dealing import dealt
 from shoplens.sources.tables import Tables
 
 # Allowed values of the enum-like columns.
@@ -42,16 +43,21 @@ FOREIGN_KEYS = [
 
 
 def _single_table_checks(name: str, df: DataFrame) -> DataFrame:
-    checks: list[tuple[str, str, Column]] = []
+    broken: list[tuple[str, str, Column]] = []
     key = PRIMARY_KEYS[name]
-    checks.append(("primary_key", key, F.count(F.lit(1)) - F.countDistinct(key)))
     for c in NOT_NULL.get(name, []):
-        checks.append(("not_null", c, F.count_if(F.col(c).isNull())))
+        broken.append(("not_null", c, F.col(c).isNull()))
     for c, allowed in ENUMS.get(name, {}).items():
-        checks.append(("enum", c, F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(allowed))))
+        broken.append(("enum", c, F.col(c).isNotNull() & ~F.col(c).isin(allowed)))
     for c, limit in LENGTH_LIMITS.get(name, {}).items():
-        checks.append(("length", c, F.count_if(F.length(c) > limit)))
-    counts = df.agg(*[expr.cast("bigint").alias(f"_c{i}") for i, (_, _, expr) in enumerate(checks)])
+        broken.append(("length", c, F.length(c) > limit))
+    # Rows are dealt by key with a flag for each rule, not with their texts.
+    flags = df.select(F.col(key).alias("_key"), *[rule.alias(f"_b{i}") for i, (_, _, rule) in enumerate(broken, 1)])
+    per_key = dealt(flags, "_key", df).groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(f"_b{i}").alias(f"_b{i}") for i in range(1, len(broken) + 1)])
+    found = [F.sum("_rows") - F.count("_key"), *[F.sum(f"_b{i}") for i in range(1, len(broken) + 1)]]
+    counts = per_key.agg(*[F.coalesce(n, F.lit(0)).cast("bigint").alias(f"_c{i}") for i, n in enumerate(found)])
+    checks = [("primary_key", key, None), *broken]
     rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
                               F.lit(col).alias("column_name"), F.col(f"_c{i}").alias("violations"))
                      for i, (rule, col, _) in enumerate(checks)])

@@ -31,6 +31,17 @@ def test_joined_lines_already_lie_by_order(spark, shuffled_joins, fact):
     assert "Exchange" not in plan(fact(shop(spark)).groupBy("order_id").count()).split("Join")[0]
 
 
+def test_more_rows_make_more_tasks(spark, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 100)
+    rows = spark.range(5000)
+    assert dealing.dealt(rows, "id").rdd.getNumPartitions() == 50
+    monkeypatch.setattr(dealing, "TASK_ROWS", 1)
+    t = tables(spark, [customer(1)], [product("P1")], [order(f"A{n}", 1) for n in range(16)], [item(n, f"A{n}", "P1") for n in range(16)])
+    for df in (audit.integrity_audit(t), order_partials(t.items), insights.customer_order_rhythm(t),
+               groups.yoy_by_group(cleaning.valid_lines(sales.distinct_sales_fact(t)))):
+        assert ", 16), REPARTITION_BY_NUM" in plan(df)
+
+
 def test_a_summary_stores_only_the_columns_it_reads(spark):
     fact = sales.distinct_sales_fact(shop(spark))
     some = cleaning.clean_sales_fact(fact, pipeline.SUMMARY_READS)

@@ -20,6 +20,7 @@ from shoplens.llm.packs import exchange, expand, squeeze
 from shoplens.llm.tokens import Words, by_bucket, gather, raw_bytes, windows, word_hashes
 
 WINDOW = 20
+RANGE_RUNS = 1 << 18  # runs compared at once
 
 _FOUND = T.StructType().add("kept", "string").add("n_words", "long").add("n_removed", "long").add(
     "removed", T.ArrayType(T.StructType().add("first", "integer").add("end", "integer")))
@@ -39,6 +40,31 @@ def _runs(table: pa.Table, window: int) -> tuple[pa.Table, Words, np.ndarray, np
     return table, words, starts, new, hashes[new], ids[words.text[starts[new]]]
 
 
+def _seen_earlier(bodies: list[bytes]) -> list[bytes]:
+    """For each pack's sorted hashes with their first ids, one bit each: does another pack hold it in an earlier document?
+
+    Hashes are compared range by range, so that little more than the packs themselves is in memory.
+    """
+    asked = [expand(body) for body in bodies]
+    longest = max((hashes for hashes, _ in asked), key=len)
+    steps = sum(len(hashes) for hashes, _ in asked) // RANGE_RUNS + 1
+    cuts = longest[np.arange(1, steps) * len(longest) // steps]
+    bounds = [[0, *np.searchsorted(hashes, cuts).tolist(), len(hashes)] for hashes, _ in asked]
+    late = [np.zeros(len(hashes), bool) for hashes, _ in asked]
+    for step in range(steps):
+        parts = [slice(bound[step], bound[step + 1]) for bound in bounds]
+        order, begins, group = gather([hashes[part] for (hashes, _), part in zip(asked, parts, strict=True)])
+        if not len(order):
+            continue
+        first = np.concatenate([ids[part] for (_, ids), part in zip(asked, parts, strict=True)])
+        found = np.zeros(len(first), bool)
+        found[order] = first[order] > np.minimum.reduceat(first[order], begins)[group]
+        ends = np.cumsum([part.stop - part.start for part in parts])
+        for mine, part, bits in zip(late, parts, np.split(found, ends[:-1]), strict=True):
+            mine[part] = bits
+    return [squeeze(np.packbits(mine)) for mine in late]
+
+
 def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add the words that stay (``kept``, joined by one space) and the intervals of words taken out (``removed``).
 
@@ -54,15 +80,6 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for bucket, part in by_bucket(hashes, buckets):
             yield bucket, squeeze((hashes[part], first[part]), level=1)
 
-    def answer(bodies: list[bytes]) -> list[bytes]:
-        asked = [expand(body) for body in bodies]
-        order, begins, group = gather([hashes for hashes, _ in asked])
-        first = np.concatenate([ids for _, ids in asked])
-        late = np.zeros(len(first), bool)
-        late[order] = first[order] > np.minimum.reduceat(first[order], begins)[group]
-        ends = np.cumsum([len(ids) for _, ids in asked])
-        return [squeeze(np.packbits(part)) for part in np.split(late, ends[:-1])]
-
     def finish(table: pa.Table, replies: dict[int, bytes], buckets: int) -> pa.Table:
         table, words, starts, new, hashes, _ = _runs(table, window)
         late = np.zeros(len(hashes), bool)
@@ -90,7 +107,7 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     columns = [name for name in docs.columns if name not in _FOUND.names]
     rows = docs.select(*(f"`{name}`" for name in columns))
-    return exchange(rows, "text", ask, answer, finish, T.StructType([*rows.schema, *_FOUND]))
+    return exchange(rows, "text", ask, _seen_earlier, finish, T.StructType([*rows.schema, *_FOUND]))
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:

@@ -62,3 +62,10 @@ def test_known_lines_are_told_by_all_their_values(spark):
     lines = spark.createDataFrame([("A", "x", None), ("A", None, "x"), ("B", "x", None), ("C", None, None)], schema)
     known = spark.createDataFrame([("A", "x", None), ("A", "x", None), ("C", None, None), ("D", "x", None)], schema)
     assert sorted(map(tuple, sales_load._not_among(lines, known).collect())) == [("A", None, "x"), ("B", "x", None)]
+
+
+def test_the_fact_leaves_out_product_texts_that_nobody_reads(spark):
+    t = shop(spark)
+    some, every = sales.distinct_sales_fact(t, product_texts=["category"]), sales.distinct_sales_fact(t)
+    assert set(every.columns) - set(some.columns) == {"product_name", "sub_category", "brand", "_std_sub_category"}
+    assert sorted(some.collect(), key=str) == sorted(every.select(*some.columns).collect(), key=str)

@@ -69,3 +69,14 @@ def test_the_fact_leaves_out_product_texts_that_nobody_reads(spark):
     some, every = sales.distinct_sales_fact(t, product_texts=["category"]), sales.distinct_sales_fact(t)
     assert set(every.columns) - set(some.columns) == {"product_name", "sub_category", "brand", "_std_sub_category"}
     assert sorted(some.collect(), key=str) == sorted(every.select(*some.columns).collect(), key=str)
+
+
+def test_the_audit_counts_nulls_without_moving_texts(spark, monkeypatch):
+    t = tables(spark, [customer(1, city=None), customer(2)], [product("P1", brand=None), product("P2", category=None)],
+               [order("A", 1), order("B", 2, region=None)], [item(1, "A", "P1"), item(2, "A", "P1"), item(3, "B", "P2"), item(4, "B", "P1", qty=-1)])
+    facts, clean = [], cleaning.clean_with_stats
+    monkeypatch.setattr(cleaning, "clean_with_stats", lambda fact, *columns: facts.append(fact) or clean(fact, *columns))
+    found = {r.dataset: r for r in pipeline.cleaning_audit(spark, t).collect()}["sales_fact"]
+    assert {(r.customer_name, r.product_name) for r in facts[0].collect()} == {("", "")}
+    fact = cleaning.clean_sales_fact(sales.distinct_sales_fact(t))
+    assert tuple(found)[1:] == (4, fact.count(), len(fact.columns), fact.agg(pipeline.null_cells(fact)).first()[0])

@@ -11,6 +11,7 @@ from shoplens.operators.duplicates import multiset_mismatch
 from shoplens.operators.materialize import materialize
 from shoplens.plans import cleaning, insights, orders, sales
 from shoplens.plans.report_store import _written_by_year
+from shoplens.plans.returns_merge import read_stored_fact, store_fact
 from shoplens.sources.load_report import table_report
 
 
@@ -95,3 +96,10 @@ def test_offers_look_at_the_most_similar_products_only(spark):
     assert {k: v for k, v in found.items() if k[0] == 9} == {(9, i): (f"P{i:02}", 3 / 6, "P00") for i in (1, 2, 3)}
     assert {k: v[0] for k, v in found.items() if k[0] == 1} == {(1, i): f"P{i + 3:02}" for i in (1, 2, 3)}
     assert {k[0] for k in found} == {1, 9}  # the others have bought everything
+
+
+def test_stored_fact_is_compressed_and_keeps_its_rows(spark, tmp_path):
+    fact = cleaning.clean_sales_fact(sales.distinct_sales_fact(shop(spark)))
+    store_fact(fact, f"{tmp_path}/fact")
+    assert all(name.endswith(".zstd.parquet") for name in glob.glob(f"{tmp_path}/fact/lines/*.parquet"))
+    assert sorted(read_stored_fact(spark, f"{tmp_path}/fact").collect(), key=str) == sorted(fact.collect(), key=str)
